@@ -1,0 +1,19 @@
+"""Size-checked broadcasts.
+
+A side is broadcast only after a bounded count proves it small; beyond the
+bound the join is left to the planner (sort-merge or, at run time, adaptive
+execution).  Used for dimension tables such as the role catalog and for keep
+lists, whose size does not grow with the data.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
