@@ -30,7 +30,7 @@ def request_step(key: F.Column) -> F.Column:
     return expr
 
 
-def _status(ok: F.Column) -> F.Column:
+def outcome_status(ok: F.Column) -> F.Column:
     return F.when(ok, F.lit("succeeded")).when(~ok, F.lit("failed")).otherwise(F.lit("pending"))
 
 
@@ -48,7 +48,7 @@ def latest_outcomes(outcomes: DataFrame) -> DataFrame:
         F.count("*").alias("attempts"), F.max("attempted_at").alias("last_attempt"),
         F.max_by(decide, "attempted_at").alias("_d"))
     return agg.select("request_key", "attempts", "last_attempt",
-                      _status(F.col("_d.ok")).alias("status"),
+                      outcome_status(F.col("_d.ok")).alias("status"),
                       F.when(F.col("_d.ok") == F.lit(False), F.col("_d.error")).alias("last_error"))
 
 
