@@ -4,6 +4,7 @@ import pytest
 
 from custodian.plans import access as AC
 from custodian.plans import content as CO
+from tests.conftest import data_root
 from tests.oracle import assert_matches
 
 CASES = [
@@ -27,5 +28,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, sf001, job, sql):
-    assert_matches(job(spark, sf001), sf001, sql)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_sql(spark, folder, job, sql):
+    tables = f"{data_root()}/{folder}"
+    assert_matches(job(spark, tables), tables, sql)

@@ -3,6 +3,7 @@
 import pytest
 
 from custodian.plans import retention as R
+from tests.conftest import data_root
 from tests.oracle import assert_matches
 
 CASES = [
@@ -18,5 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,json_cols", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, sf001, job, sql, json_cols):
-    assert_matches(job(spark, sf001), sf001, sql, json_cols)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_sql(spark, folder, job, sql, json_cols):
+    tables = f"{data_root()}/{folder}"
+    assert_matches(job(spark, tables), tables, sql, json_cols)
