@@ -3,8 +3,11 @@
 Identities compare as keys (lower-cased, trailing blanks removed, domains
 kept) and role names compare without case.  Role ids are always looked up in
 the catalog by name, so custom catalogs work.  The catalog is a small
-dimension and is broadcast after a size check; every other join is on
-identity keys that are deduplicated before joining.
+dimension: the planner broadcasts it when its statistics are under
+``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution re-checks the
+real size at run time, so no hint forces a broadcast of unknown size.  The
+keep list comes from the caller and is broadcast explicitly.  Every other
+join is on identity keys that are deduplicated before joining.
 """
 
 from __future__ import annotations
@@ -13,12 +16,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from custodian.functions.identity import identity_key
 from custodian.functions.time import Instant, ts
 from custodian.operators.audit import admin_actions, recent_admin_actors
-from custodian.operators.sizing import broadcast_if_small
 from custodian.schemas import ADMIN_ROLES, BASIC_ROLES, GRANTED_ADMIN_ROLES, KEEP
 
 BUCKETS = ("admins_before", "respondents_before", "keep", "admins_after", "respondents_after")
@@ -30,12 +31,13 @@ def _lower_names(names: Iterable[str]) -> list[str]:
 
 def role_ids(catalog: DataFrame, role_names: Iterable[str]) -> DataFrame:
     """Catalog rows ``(role_id, role_name)`` whose name is listed, without case."""
-    return broadcast_if_small(catalog.filter(F.lower("role_name").isin(*_lower_names(role_names))))
+    return catalog.filter(F.lower("role_name").isin(*_lower_names(role_names)))
 
 
 def keep_keys(spark: SparkSession, keep: Iterable[str] = KEEP) -> DataFrame:
-    rows = [(k,) for k in keep]
-    df = spark.createDataFrame(rows, T.StructType([T.StructField("identity", T.StringType())]))
+    """The keep list as identity keys; built from literals, its size is the argument's."""
+    listed = F.array(*[F.lit(k) for k in keep]).cast("array<string>")
+    df = spark.range(1).select(F.explode(listed).alias("identity"))
     return F.broadcast(df.select(identity_key("identity").alias("identity_key"))
                        .filter(F.col("identity_key").isNotNull()).distinct())
 
@@ -84,37 +86,45 @@ def target_respondents(accounts: DataFrame, admins_after: DataFrame, keep: DataF
 
 class RoleChange:
     """The id sets of a role reassignment, computed once and shared by the
-    preview, the new role table and the grant and revoke lists."""
+    preview, the new role table and the grant and revoke lists.
+
+    Every identity source (role rows, accounts, recent sign-ins, all-time
+    actors, the keep list) is reduced to tagged keys and combined in **one**
+    aggregation into a per-key status table; each of the five sets is then a
+    filter of that table.  One shuffle replaces a chain of semi- and
+    anti-joins, and partial aggregation absorbs keys that hold a large share
+    of the rows.
+    """
 
     def __init__(self, spark: SparkSession, identity_roles: DataFrame, catalog: DataFrame,
                  logins: DataFrame, accounts: DataFrame, content: DataFrame,
-                 cutoff: Instant, keep: Iterable[str] = KEEP):
+                 cutoff: Instant, keep: Iterable[str] = KEEP,
+                 admin_roles: Iterable[str] = ADMIN_ROLES, basic_roles: Iterable[str] = BASIC_ROLES):
         self.identity_roles = identity_roles
         self.catalog = catalog
         self.keep = keep_keys(spark, keep)
-        actor_keys = admin_actions(content, accounts).select(
-            F.col("actor_key").alias("identity_key")).distinct()
-        self.admins_before = current_admins(identity_roles, catalog)
-        self.respondents_before = current_respondents(identity_roles, catalog)
+        self.status = role_status(identity_roles, catalog, logins, accounts, content, cutoff, self.keep,
+                                  admin_roles, basic_roles)
+        st = self.status
+        self.admins_before = st.filter("has_admin_role").select("identity_key")
+        self.respondents_before = st.filter("has_basic_role AND NOT has_admin_role").select("identity_key")
         # The targets use the original keep list; admins are protected afterwards.
-        self.admins_after = target_admins(logins, actor_keys, self.keep, cutoff)
-        self.respondents_after = target_respondents(accounts, self.admins_after, self.keep)
+        self.admins_after = st.filter(_ADMIN_AFTER).select("identity_key")
+        self.respondents_after = st.filter(_RESPONDENT_AFTER).select("identity_key")
 
     def preview(self) -> DataFrame:
-        """``(bucket, identity_key)`` over the five sets."""
-        sets = [self.admins_before, self.respondents_before, self.keep,
-                self.admins_after, self.respondents_after]
-        out = None
-        for name, df in zip(BUCKETS, sets):
-            part = df.select(F.lit(name).alias("bucket"), "identity_key")
-            out = part if out is None else out.unionByName(part)
-        return out
+        """``(bucket, identity_key)`` over the five sets, from one pass over the status table."""
+        buckets = F.array_compact(F.array(
+            F.when(F.col("has_admin_role"), F.lit("admins_before")),
+            F.when(F.col("has_basic_role") & ~F.col("has_admin_role"), F.lit("respondents_before")),
+            F.when(F.col("kept"), F.lit("keep")),
+            F.when(F.expr(_ADMIN_AFTER), F.lit("admins_after")),
+            F.when(F.expr(_RESPONDENT_AFTER), F.lit("respondents_after"))))
+        return self.status.select(F.explode(buckets).alias("bucket"), "identity_key")
 
     def protected(self, protect_admins: bool = True) -> DataFrame:
-        prot = self.keep
-        if protect_admins:
-            prot = prot.unionByName(self.admins_before)
-        return prot.distinct()
+        cond = "kept OR has_admin_role" if protect_admins else "kept"
+        return self.status.filter(cond).select("identity_key")
 
     def new_roles(self, protect_admins: bool = True,
                   admin_grant: Iterable[str] = GRANTED_ADMIN_ROLES,
@@ -123,8 +133,12 @@ class RoleChange:
         ir = self.identity_roles.select(identity_key("unique_identifier").alias("identity_key"), "role_id")
         kept = ir.join(self.protected(protect_admins), "identity_key", "left_semi")
         null_rows = ir.filter(F.col("identity_key").isNull())
-        grants = grant_roles(self.admins_after, self.catalog, admin_grant).unionByName(
-            grant_roles(self.respondents_after, self.catalog, basic_grant))
+        admin_ids = _role_id_array(self.catalog, admin_grant)
+        basic_ids = _role_id_array(self.catalog, basic_grant)
+        grants = self.status.select("identity_key", F.explode(
+            F.when(F.expr(_ADMIN_AFTER), admin_ids)
+             .when(F.expr(_RESPONDENT_AFTER), basic_ids)
+             .otherwise(F.array().cast("array<int>"))).alias("role_id"))
         return kept.unionByName(null_rows).unionByName(grants).distinct()
 
     def rows_to_revoke(self, new_roles: DataFrame) -> DataFrame:
@@ -140,17 +154,54 @@ class RoleChange:
         return _with_role_name(added, self.catalog)
 
 
+_ADMIN_AFTER = "recent_login AND is_actor AND NOT kept"
+_RESPONDENT_AFTER = "has_account AND NOT (recent_login AND is_actor) AND NOT kept"
+_FLAGS = ("has_admin_role", "has_basic_role", "has_account", "recent_login", "is_actor", "kept")
+
+
+def _tagged(df: DataFrame, key: F.Column, **flags: F.Column) -> DataFrame:
+    cols = [F.coalesce(flags[f], F.lit(False)).alias(f) if f in flags else F.lit(False).alias(f) for f in _FLAGS]
+    return df.select(key.alias("identity_key"), *cols)
+
+
+def role_status(identity_roles: DataFrame, catalog: DataFrame, logins: DataFrame, accounts: DataFrame,
+                content: DataFrame, cutoff: Instant, keep: DataFrame,
+                admin_roles: Iterable[str] = ADMIN_ROLES, basic_roles: Iterable[str] = BASIC_ROLES) -> DataFrame:
+    """One row per identity key with the flags the reassignment needs."""
+    names = catalog.select("role_id", F.lower("role_name").alias("_name"))
+    ir = identity_roles.join(names, "role_id", "left")
+    parts = [
+        _tagged(ir, identity_key("unique_identifier"),
+                has_admin_role=F.col("_name").isin(*_lower_names(admin_roles)),
+                has_basic_role=F.col("_name").isin(*_lower_names(basic_roles))),
+        _tagged(accounts, identity_key("unique_identifier"), has_account=F.lit(True)),
+        _tagged(logins.filter(F.col("last_login") > ts(cutoff)), identity_key("unique_identifier"),
+                recent_login=F.lit(True)),
+        _tagged(admin_actions(content, accounts), F.col("actor_key"), is_actor=F.lit(True)),
+        _tagged(keep, F.col("identity_key"), kept=F.lit(True)),
+    ]
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    return (tagged.filter(F.col("identity_key").isNotNull())
+            .groupBy("identity_key").agg(*[F.max(f).alias(f) for f in _FLAGS]))
+
+
+def _role_id_array(catalog: DataFrame, role_names: Iterable[str]) -> F.Column:
+    """The sorted ids of the named roles as a scalar subquery (bounded by the catalog)."""
+    ids = role_ids(catalog, role_names).agg(F.sort_array(F.collect_set("role_id")).alias("_ids"))
+    return ids.select(F.coalesce(F.col("_ids"), F.array().cast("array<int>"))).scalar()
+
+
 def _with_role_name(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
-    names = broadcast_if_small(catalog.select("role_id", "role_name").distinct())
+    names = catalog.select("role_id", "role_name").distinct()
     return pairs.join(names, "role_id", "left").select("identity_key", "role_id", "role_name")
 
 
 def grant_roles(keys: DataFrame, catalog: DataFrame, role_names: Iterable[str]) -> DataFrame:
     """One row per key and named role.  The role ids are gathered into one
     array per catalog (bounded by the catalog size) and exploded per key."""
-    ids = role_ids(catalog, role_names).agg(F.sort_array(F.collect_set("role_id")).alias("_ids"))
-    arr = ids.select(F.coalesce(F.col("_ids"), F.array().cast("array<int>"))).scalar()
-    return keys.select("identity_key", F.explode(arr).alias("role_id"))
+    return keys.select("identity_key", F.explode(_role_id_array(catalog, role_names)).alias("role_id"))
 
 
 def revoke_roles(identity_roles: DataFrame, protected: DataFrame) -> DataFrame:
@@ -273,7 +324,7 @@ def role_holder_counts(catalog: DataFrame, identity_roles: DataFrame, accounts:
 
 def role_source_drift(accounts: DataFrame, identity_roles: DataFrame, catalog: DataFrame) -> DataFrame:
     """Accounts whose contact-side role names differ from the role table's."""
-    names = broadcast_if_small(catalog.select("role_id", F.lower("role_name").alias("name")))
+    names = catalog.select("role_id", F.lower("role_name").alias("name"))
     table_side = (_key_roles(identity_roles).join(names, "role_id")
                   .groupBy("identity_key").agg(F.collect_set("name").alias("_table")))
     acc = accounts.filter(F.col("roles").isNotNull()).select(
@@ -292,7 +343,7 @@ def orphan_role_assignments(identity_roles: DataFrame, accounts: DataFrame, cata
     pairs = identity_roles.groupBy("unique_identifier", "role_id").agg(F.count("*").alias("n_rows"))
     acc_keys = accounts.select(identity_key("unique_identifier").alias("_key")).distinct() \
         .withColumn("_has_account", F.lit(True))
-    cat = broadcast_if_small(catalog.select("role_id").distinct().withColumn("_known_role", F.lit(True)))
+    cat = catalog.select("role_id").distinct().withColumn("_known_role", F.lit(True))
     j = (pairs.withColumn("_key", identity_key("unique_identifier"))
          .join(acc_keys, "_key", "left").join(cat, "role_id", "left"))
     problem = (F.when(F.col("unique_identifier").isNull(), F.lit("null_identity"))
