@@ -18,6 +18,7 @@ map-side, so a hot key never gathers its rows in one task.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,28 +73,37 @@ def table_report(name: str, classified: DataFrame) -> DataFrame:
                for x in ("n_rows", "n_repeated", "n_null_key", "n_key_conflicts", "n_accepted")])
 
 
+def load_table(spark: SparkSession, tables_dir: str, out_dir: str, name: str) -> DataFrame:
+    """Check, split and write one table; returns its one-row report."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    declared = TABLE_SCHEMAS[name]
+    check_schema(spark, path, declared)
+    raw = spark.read.schema(declared).parquet(path)
+    # The classification is written once and every output is read from it.
+    classified_path = f"{out_dir}/_classified/{name}"
+    classify_rows(raw, name in UNIQUE_KEY_TABLES).write.mode("errorifexists").parquet(classified_path)
+    classified = spark.read.parquet(classified_path)
+    cols = raw.columns
+    classified.filter(F.col("_reason").isNull()).select(*cols).write.mode("errorifexists").parquet(
+        f"{out_dir}/clean/{name}")
+    rejects = classified.filter(F.col("_reason").isNotNull()).select(
+        *cols, F.col("_reason").alias("reason"), F.col("_copies").alias("copies"))
+    repeats = classified.filter(F.col("_copies") > 1).select(
+        *cols, F.lit("repeated").alias("reason"), (F.col("_copies") - 1).alias("copies"))
+    rejects.unionByName(repeats).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{name}")
+    return table_report(name, classified)
+
+
 def load_governance_tables(spark: SparkSession, tables_dir: str, out_dir: str,
-                           names: Iterable[str] | None = None) -> DataFrame:
-    """Check, split and write every table; returns the per-table report."""
+                           names: Iterable[str] | None = None, parallelism: int = 4) -> DataFrame:
+    """Check, split and write every table; returns the per-table report.
+
+    Tables are independent, so up to ``parallelism`` of them are loaded at
+    once as concurrent Spark jobs of one session.
+    """
     names = list(names or [n for n in TABLE_SCHEMAS if n != "documents"])
-    reports = []
-    for name in names:
-        path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-        declared = TABLE_SCHEMAS[name]
-        check_schema(spark, path, declared)
-        raw = spark.read.schema(declared).parquet(path)
-        classified = classify_rows(raw, name in UNIQUE_KEY_TABLES)
-        classified.write.mode("errorifexists").parquet(f"{out_dir}/_classified/{name}")
-        classified = spark.read.parquet(f"{out_dir}/_classified/{name}")
-        cols = raw.columns
-        classified.filter(F.col("_reason").isNull()).select(*cols).write.mode("errorifexists").parquet(
-            f"{out_dir}/clean/{name}")
-        rejects = classified.filter(F.col("_reason").isNotNull()).select(
-            *cols, F.col("_reason").alias("reason"), F.col("_copies").alias("copies"))
-        repeats = classified.filter(F.col("_copies") > 1).select(
-            *cols, F.lit("repeated").alias("reason"), (F.col("_copies") - 1).alias("copies"))
-        rejects.unionByName(repeats).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{name}")
-        reports.append(table_report(name, classified))
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        reports = list(pool.map(lambda n: load_table(spark, tables_dir, out_dir, n), names))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
