@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from custodian.functions.identity import identity_key
 from custodian.functions.time import Instant, ts
-from custodian.operators.audit import admin_actions, recent_admin_actors
+from custodian.operators.audit import RECENT_ACTION_SOURCES, admin_actions, recent_admin_actors
 from custodian.schemas import ADMIN_ROLES, BASIC_ROLES, GRANTED_ADMIN_ROLES, KEEP
 
 BUCKETS = ("admins_before", "respondents_before", "keep", "admins_after", "respondents_after")
@@ -88,12 +88,12 @@ class RoleChange:
     """The id sets of a role reassignment, computed once and shared by the
     preview, the new role table and the grant and revoke lists.
 
-    Every identity source (role rows, accounts, recent sign-ins, all-time
-    actors, the keep list) is reduced to tagged keys and combined in **one**
-    aggregation into a per-key status table; each of the five sets is then a
-    filter of that table.  One shuffle replaces a chain of semi- and
-    anti-joins, and partial aggregation absorbs keys that hold a large share
-    of the rows.
+    Every identity source (role rows, accounts, sign-ins, all-time actors,
+    the keep list) is reduced to tagged keys and combined in **one**
+    aggregation into a per-key status table that also holds each key's role
+    ids (bounded by the catalog) and last sign-in.  Each of the five sets is
+    a filter of that table, and the new, granted and revoked role rows are
+    array differences on it, so no join on identities is needed at all.
     """
 
     def __init__(self, spark: SparkSession, identity_roles: DataFrame, catalog: DataFrame,
@@ -122,35 +122,53 @@ class RoleChange:
             F.when(F.expr(_RESPONDENT_AFTER), F.lit("respondents_after"))))
         return self.status.select(F.explode(buckets).alias("bucket"), "identity_key")
 
+    def promotions(self) -> DataFrame:
+        """Target admins holding no admin role today, with their last sign-in."""
+        return self.status.filter(f"({_ADMIN_AFTER}) AND NOT has_admin_role").select("identity_key", "last_login")
+
+    def inactive_admins_kept(self, admin_role_ids: tuple[int, ...] = (1, 2, 3, 4, 5)) -> DataFrame:
+        """Current admins listed as respondents after, with their admin role ids."""
+        ids = F.array(*[F.lit(i) for i in admin_role_ids])
+        return self.status.filter(f"has_admin_role AND ({_RESPONDENT_AFTER})").select(
+            "identity_key", F.array_sort(F.array_intersect("role_ids", ids)).alias("admin_role_ids"))
+
     def protected(self, protect_admins: bool = True) -> DataFrame:
         cond = "kept OR has_admin_role" if protect_admins else "kept"
         return self.status.filter(cond).select("identity_key")
 
+    def _with_new_ids(self, protect_admins: bool, admin_grant: Iterable[str],
+                      basic_grant: Iterable[str]) -> DataFrame:
+        empty = F.array().cast("array<int>")
+        protected = F.col("kept") | F.col("has_admin_role") if protect_admins else F.col("kept")
+        grants = (F.when(F.expr(_ADMIN_AFTER), _role_id_array(self.catalog, admin_grant))
+                  .when(F.expr(_RESPONDENT_AFTER), _role_id_array(self.catalog, basic_grant))
+                  .otherwise(empty))
+        kept = F.when(protected, F.col("role_ids")).otherwise(empty)
+        return self.status.withColumn("new_ids", F.array_union(kept, grants))
+
     def new_roles(self, protect_admins: bool = True,
                   admin_grant: Iterable[str] = GRANTED_ADMIN_ROLES,
                   basic_grant: Iterable[str] = BASIC_ROLES) -> DataFrame:
-        """Distinct ``(identity_key, role_id)`` after the reassignment."""
-        ir = self.identity_roles.select(identity_key("unique_identifier").alias("identity_key"), "role_id")
-        kept = ir.join(self.protected(protect_admins), "identity_key", "left_semi")
-        null_rows = ir.filter(F.col("identity_key").isNull())
-        admin_ids = _role_id_array(self.catalog, admin_grant)
-        basic_ids = _role_id_array(self.catalog, basic_grant)
-        grants = self.status.select("identity_key", F.explode(
-            F.when(F.expr(_ADMIN_AFTER), admin_ids)
-             .when(F.expr(_RESPONDENT_AFTER), basic_ids)
-             .otherwise(F.array().cast("array<int>"))).alias("role_id"))
-        return kept.unionByName(null_rows).unionByName(grants).distinct()
-
-    def rows_to_revoke(self, new_roles: DataFrame) -> DataFrame:
-        current = (self.identity_roles.select(identity_key("unique_identifier").alias("identity_key"), "role_id")
-                   .filter(F.col("identity_key").isNotNull()).distinct())
-        gone = current.join(new_roles, ["identity_key", "role_id"], "left_anti")
+        """Distinct ``(identity_key, role_id)`` after the reassignment; rows with
+        a NULL identity are kept as they are."""
+        keyed = self._with_new_ids(protect_admins, admin_grant, basic_grant).select(
+            "identity_key", F.explode("new_ids").alias("role_id"))
+        null_rows = (self.identity_roles.filter(F.col("unique_identifier").isNull())
+                     .select(F.lit(None).cast("string").alias("identity_key"), "role_id").distinct())
+        return keyed.unionByName(null_rows)
+
+    def rows_to_revoke(self, protect_admins: bool = True,
+                       admin_grant: Iterable[str] = GRANTED_ADMIN_ROLES,
+                       basic_grant: Iterable[str] = BASIC_ROLES) -> DataFrame:
+        s = self._with_new_ids(protect_admins, admin_grant, basic_grant)
+        gone = s.select("identity_key", F.explode(F.array_except("role_ids", "new_ids")).alias("role_id"))
         return _with_role_name(gone, self.catalog)
 
-    def rows_to_grant(self, new_roles: DataFrame) -> DataFrame:
-        current = self.identity_roles.select(identity_key("unique_identifier").alias("identity_key"), "role_id")
-        added = new_roles.filter(F.col("identity_key").isNotNull()).join(
-            current, ["identity_key", "role_id"], "left_anti")
+    def rows_to_grant(self, protect_admins: bool = True,
+                      admin_grant: Iterable[str] = GRANTED_ADMIN_ROLES,
+                      basic_grant: Iterable[str] = BASIC_ROLES) -> DataFrame:
+        s = self._with_new_ids(protect_admins, admin_grant, basic_grant)
+        added = s.select("identity_key", F.explode(F.array_except("new_ids", "role_ids")).alias("role_id"))
         return _with_role_name(added, self.catalog)
 
 
@@ -159,24 +177,28 @@ _RESPONDENT_AFTER = "has_account AND NOT (recent_login AND is_actor) AND NOT kep
 _FLAGS = ("has_admin_role", "has_basic_role", "has_account", "recent_login", "is_actor", "kept")
 
 
-def _tagged(df: DataFrame, key: F.Column, **flags: F.Column) -> DataFrame:
+def _tagged(df: DataFrame, key: F.Column, role_id: F.Column | None = None,
+            last_login: F.Column | None = None, **flags: F.Column) -> DataFrame:
     cols = [F.coalesce(flags[f], F.lit(False)).alias(f) if f in flags else F.lit(False).alias(f) for f in _FLAGS]
-    return df.select(key.alias("identity_key"), *cols)
+    role = role_id if role_id is not None else F.lit(None).cast("int")
+    login = last_login if last_login is not None else F.lit(None).cast("timestamp_ntz")
+    return df.select(key.alias("identity_key"), *cols, role.alias("role_id"), login.alias("last_login"))
 
 
 def role_status(identity_roles: DataFrame, catalog: DataFrame, logins: DataFrame, accounts: DataFrame,
                 content: DataFrame, cutoff: Instant, keep: DataFrame,
                 admin_roles: Iterable[str] = ADMIN_ROLES, basic_roles: Iterable[str] = BASIC_ROLES) -> DataFrame:
-    """One row per identity key with the flags the reassignment needs."""
+    """One row per identity key with the flags the reassignment needs, the
+    role ids the key holds and its last sign-in."""
     names = catalog.select("role_id", F.lower("role_name").alias("_name"))
     ir = identity_roles.join(names, "role_id", "left")
     parts = [
-        _tagged(ir, identity_key("unique_identifier"),
+        _tagged(ir, identity_key("unique_identifier"), role_id=F.col("role_id"),
                 has_admin_role=F.col("_name").isin(*_lower_names(admin_roles)),
                 has_basic_role=F.col("_name").isin(*_lower_names(basic_roles))),
         _tagged(accounts, identity_key("unique_identifier"), has_account=F.lit(True)),
-        _tagged(logins.filter(F.col("last_login") > ts(cutoff)), identity_key("unique_identifier"),
-                recent_login=F.lit(True)),
+        _tagged(logins, identity_key("unique_identifier"), last_login=F.col("last_login"),
+                recent_login=F.col("last_login") > ts(cutoff)),
         _tagged(admin_actions(content, accounts), F.col("actor_key"), is_actor=F.lit(True)),
         _tagged(keep, F.col("identity_key"), kept=F.lit(True)),
     ]
@@ -184,7 +206,9 @@ def role_status(identity_roles: DataFrame, catalog: DataFrame, logins: DataFrame
     for p in parts[1:]:
         tagged = tagged.unionByName(p)
     return (tagged.filter(F.col("identity_key").isNotNull())
-            .groupBy("identity_key").agg(*[F.max(f).alias(f) for f in _FLAGS]))
+            .groupBy("identity_key").agg(*[F.max(f).alias(f) for f in _FLAGS],
+                                         F.sort_array(F.collect_set("role_id")).alias("role_ids"),
+                                         F.max("last_login").alias("last_login")))
 
 
 def _role_id_array(catalog: DataFrame, role_names: Iterable[str]) -> F.Column:
@@ -268,46 +292,62 @@ def _key_roles(identity_roles: DataFrame) -> DataFrame:
             .filter(F.col("identity_key").isNotNull()))
 
 
-def access_review(accounts: DataFrame, identity_roles: DataFrame, logins: DataFrame,
-                  last_actions: DataFrame, recent_actors: DataFrame,
+def identity_facts(identity_roles: DataFrame, logins: DataFrame, content: DataFrame, accounts: DataFrame,
+                   cutoff: Instant, recent_sources=None) -> DataFrame:
+    """Per identity key, in one aggregation over a tagged union of all sources:
+    held role ids, last sign-in, whether one is after the cutoff, last
+    admin-like action of any date, and whether one is recent.
+
+    Role id sets are bounded by the catalog; every other fact is a max, so a
+    key that holds a large share of the sign-ins is reduced map-side.
+    """
+    c = ts(cutoff)
+    null_int, null_ts = F.lit(None).cast("int"), F.lit(None).cast("timestamp_ntz")
+    no = F.lit(False)
+
+    def part(df, key, role=null_int, login=null_ts, recent_login=no, action=null_ts, recent_action=no):
+        return df.select(key.alias("identity_key"), role.alias("role_id"), login.alias("last_login"),
+                         recent_login.alias("recent_login"), action.alias("last_action_at"),
+                         recent_action.alias("recent_actor"))
+
+    recent = admin_actions(content, accounts, recent_sources or RECENT_ACTION_SOURCES).filter(F.col("at") > c)
+    tagged = (part(identity_roles, identity_key("unique_identifier"), role=F.col("role_id"))
+              .unionByName(part(logins, identity_key("unique_identifier"), login=F.col("last_login"),
+                                recent_login=F.coalesce(F.col("last_login") > c, no)))
+              .unionByName(part(admin_actions(content, accounts), F.col("actor_key"), action=F.col("at")))
+              .unionByName(part(recent, F.col("actor_key"), recent_action=F.lit(True))))
+    return tagged.filter(F.col("identity_key").isNotNull()).groupBy("identity_key").agg(
+        F.sort_array(F.collect_set("role_id")).alias("role_ids"),
+        F.max("last_login").alias("last_login"), F.max("recent_login").alias("recent_login"),
+        F.max("last_action_at").alias("last_action_at"), F.max("recent_actor").alias("recent_actor"))
+
+
+def _accounts_with_facts(accounts: DataFrame, facts: DataFrame) -> DataFrame:
+    acc = accounts.select("unique_identifier", identity_key("unique_identifier").alias("identity_key"))
+    return acc.join(facts, "identity_key", "left")
+
+
+def access_review(accounts: DataFrame, facts: DataFrame,
                   admin_role_ids: tuple[int, ...] = (1, 2, 3, 4, 5)) -> DataFrame:
     """One line per account: role ids, admin status, last sign-in, last action."""
-    acc = accounts.select("unique_identifier", identity_key("unique_identifier").alias("identity_key"))
-    roles = _key_roles(identity_roles).groupBy("identity_key").agg(
-        F.sort_array(F.collect_set("role_id")).alias("role_ids"))
-    last_login = (logins.select(identity_key("unique_identifier").alias("identity_key"), "last_login")
-                  .filter(F.col("identity_key").isNotNull())
-                  .groupBy("identity_key").agg(F.max("last_login").alias("last_login")))
-    acts = last_actions.select(F.col("actor_key").alias("identity_key"), "last_action_at")
-    recent = recent_actors.select(F.col("actor_key").alias("identity_key"), F.lit(True).alias("_recent"))
-    admin_ids = F.array(*[F.lit(i) for i in admin_role_ids])
-    out = (acc.join(roles, "identity_key", "left").join(last_login, "identity_key", "left")
-           .join(acts, "identity_key", "left").join(recent, "identity_key", "left"))
+    out = _accounts_with_facts(accounts, facts)
     role_arr = F.coalesce(F.col("role_ids"), F.array().cast("array<int>"))
+    admin_ids = F.array(*[F.lit(i) for i in admin_role_ids])
     return out.select(
         "unique_identifier", role_arr.alias("role_ids"),
         F.arrays_overlap(role_arr, admin_ids).alias("is_admin"),
-        "last_login", "last_action_at", F.coalesce(F.col("_recent"), F.lit(False)).alias("recent_actor"))
+        "last_login", "last_action_at", F.coalesce(F.col("recent_actor"), F.lit(False)).alias("recent_actor"))
 
 
-def dormant_accounts(accounts: DataFrame, logins: DataFrame, identity_roles: DataFrame,
-                     recent_actors: DataFrame, cutoff: Instant,
+def dormant_accounts(accounts: DataFrame, facts: DataFrame,
                      admin_role_ids: tuple[int, ...] = (1, 2, 3, 4, 5)) -> DataFrame:
     """Accounts with no sign-in and no admin-like action after the cutoff."""
-    acc = accounts.select("unique_identifier", identity_key("unique_identifier").alias("identity_key"))
-    logins_k = (logins.select(identity_key("unique_identifier").alias("identity_key"), "last_login")
-                .filter(F.col("identity_key").isNotNull())
-                .groupBy("identity_key").agg(
-                    F.max("last_login").alias("last_login"),
-                    F.max(F.coalesce(F.col("last_login") > ts(cutoff), F.lit(False))).alias("_recent_login")))
-    admins = (_key_roles(identity_roles).filter(F.col("role_id").isin(*admin_role_ids))
-              .select("identity_key").distinct().withColumn("_admin", F.lit(True)))
-    actors = recent_actors.select(F.col("actor_key").alias("identity_key"))
-    out = (acc.join(actors, "identity_key", "left_anti").join(logins_k, "identity_key", "left")
-           .filter(~F.coalesce(F.col("_recent_login"), F.lit(False)))
-           .join(admins, "identity_key", "left"))
+    out = _accounts_with_facts(accounts, facts).filter(
+        ~F.coalesce(F.col("recent_login"), F.lit(False)) & ~F.coalesce(F.col("recent_actor"), F.lit(False)))
+    role_arr = F.coalesce(F.col("role_ids"), F.array().cast("array<int>"))
+    admin_ids = F.array(*[F.lit(i) for i in admin_role_ids])
     return out.select("unique_identifier", "last_login",
-                      F.coalesce(F.col("_admin"), F.lit(False)).alias("holds_admin_role"))
+                      F.arrays_overlap(role_arr, admin_ids).alias("holds_admin_role"))
 
 
 def role_holder_counts(catalog: DataFrame, identity_roles: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -53,21 +53,28 @@ def email_domains_by_survey(matches: DataFrame) -> DataFrame:
 
 def survey_pii_exposure(content: DataFrame, exports: DataFrame, responses: DataFrame,
                         answers: DataFrame, pattern: str = SCAN_PATTERN) -> DataFrame:
-    """Per listed survey: export matches, answer matches and distinct addresses."""
-    surveys = listed_surveys(content)
-    export_matches = extract_emails(exports, "survey_id", "content", pattern)
-    export_counts = exports.select("survey_id").join(
-        export_matches.groupBy("survey_id").agg(F.count("*").alias("_n")), "survey_id", "left"
-    ).select("survey_id", F.coalesce("_n", F.lit(0)).alias("n_export_matches"))
+    """Per listed survey: export matches, answer matches and distinct addresses.
+
+    Export and answer matches are tagged and unioned, so one aggregation per
+    survey yields all three figures; only answers holding an '@' are joined
+    to their responses.
+    """
+    export_rows = exports.select("survey_id", "content")
+    export_matches = (export_rows.select("survey_id", F.explode_outer(
+        F.when(may_hold_address("content"), email_matches("content", pattern))
+         .otherwise(F.array().cast("array<string>"))).alias("email"))
+        .select("survey_id", "email", F.lit(True).alias("_export")))
     answer_matches = (extract_emails(answers, "response_id", "answer_text", pattern)
-                      .join(unique_responses(responses, "survey_id"), "response_id"))
-    answer_counts = answer_matches.groupBy("survey_id").agg(F.count("*").alias("n_answer_matches"))
-    addresses = (export_matches.select("survey_id", F.lower("email").alias("a"))
-                 .unionByName(answer_matches.select("survey_id", F.lower("email").alias("a")))
-                 .groupBy("survey_id").agg(F.count_distinct("a").alias("n_addresses")))
-    out = (surveys.join(export_counts, "survey_id", "left").join(answer_counts, "survey_id", "left")
-           .join(addresses, "survey_id", "left"))
-    return out.select("survey_id", "n_export_matches",
+                      .join(unique_responses(responses, "survey_id"), "response_id")
+                      .select("survey_id", "email", F.lit(False).alias("_export")))
+    per_survey = export_matches.unionByName(answer_matches).groupBy("survey_id").agg(
+        F.max(F.col("_export")).alias("_has_export"),
+        F.count_if(F.col("_export") & F.col("email").isNotNull()).alias("_n_export"),
+        F.count_if(~F.col("_export")).alias("n_answer_matches"),
+        F.count_distinct(F.lower("email")).alias("n_addresses"))
+    out = listed_surveys(content).join(per_survey, "survey_id", "left")
+    return out.select("survey_id",
+                      F.when(F.col("_has_export"), F.col("_n_export")).alias("n_export_matches"),
                       F.coalesce("n_answer_matches", F.lit(0)).alias("n_answer_matches"),
                       F.coalesce("n_addresses", F.lit(0)).alias("n_addresses"))
 
@@ -100,15 +107,22 @@ def backfill_device_answers(answers: DataFrame, responses: DataFrame,
 
 def device_capture_coverage(answers: DataFrame, responses: DataFrame,
                             item_id: int = DEVICE_ITEM_ID) -> DataFrame:
-    """Per survey: responses, those with a captured device answer, and those agreeing."""
-    r = unique_responses(responses, "survey_id", "user_agent")
-    captured = (answers.filter((F.col("item_id") == item_id) & (F.length("answer_text") > 0))
-                .select("response_id", "answer_text"))
-    per_response = (captured.join(r.select("response_id", "user_agent"), "response_id")
-                    .groupBy("response_id").agg(
-                        F.max(F.coalesce(F.col("answer_text") == F.col("user_agent"), F.lit(False))).alias("_agree")))
-    j = r.join(per_response, "response_id", "left")
-    return j.groupBy("survey_id").agg(
-        F.count("*").alias("n_responses"),
-        F.count_if(F.col("_agree").isNotNull()).alias("n_captured"),
-        F.count_if(F.coalesce("_agree", F.lit(False))).alias("n_agreeing"))
+    """Per survey: responses, those with a captured device answer, and those agreeing.
+
+    Responses and their captured device answers are unioned and grouped per
+    response once (a response holds a handful of device answers at most),
+    then counted per survey with map-side partial aggregation.
+    """
+    resp = responses.select("response_id", "survey_id", "user_agent", F.lit(None).cast("string").alias("_answer"))
+    device = (answers.filter((F.col("item_id") == item_id) & (F.length("answer_text") > 0))
+              .select("response_id", F.lit(None).cast("long").alias("survey_id"),
+                      F.lit(None).cast("string").alias("user_agent"), F.col("answer_text").alias("_answer")))
+    per_response = resp.unionByName(device).groupBy("response_id").agg(
+        F.max("survey_id").alias("survey_id"), F.max("user_agent").alias("user_agent"),
+        F.collect_set("_answer").alias("_answers"), F.count("survey_id").alias("_rows"))
+    per_response = per_response.filter(F.col("_rows") > 0)
+    captured = F.size("_answers") > 0
+    agreeing = captured & F.coalesce(F.array_contains("_answers", F.col("user_agent")), F.lit(False))
+    return per_response.groupBy("survey_id").agg(
+        F.count("*").alias("n_responses"), F.count_if(captured).alias("n_captured"),
+        F.count_if(agreeing).alias("n_agreeing"))

@@ -83,8 +83,8 @@ FROM all_actions WHERE actor IS NOT NULL AND act_at IS NOT NULL GROUP BY 1, 2
 def dormant_accounts(spark: SparkSession, tables_dir: str, cutoff: Instant = ADMIN_ACTION_CUTOFF) -> DataFrame:
     """Accounts with no sign-in and no admin-like action after the cutoff."""
     t = Tables(spark, tables_dir)
-    recent = A.recent_admin_actors(t.content_items, t.accounts, cutoff)
-    return RO.dormant_accounts(t.accounts, t.login_activity, t.identity_roles, recent, cutoff)
+    facts = RO.identity_facts(t.identity_roles, t.login_activity, t.content_items, t.accounts, cutoff)
+    return RO.dormant_accounts(t.accounts, facts)
 
 
 DORMANT_ACCOUNTS_SQL = "WITH " + RECENT_ACTIONS_SQL + """,
@@ -104,10 +104,8 @@ WHERE NOT coalesce(lk.recent, false)
 def access_review(spark: SparkSession, tables_dir: str, cutoff: Instant = ADMIN_ACTION_CUTOFF) -> DataFrame:
     """One line per account: roles, admin status, last sign-in and last action."""
     t = Tables(spark, tables_dir)
-    return RO.access_review(
-        t.accounts, t.identity_roles, t.login_activity,
-        A.last_admin_action(t.content_items, t.accounts),
-        A.recent_admin_actors(t.content_items, t.accounts, cutoff))
+    facts = RO.identity_facts(t.identity_roles, t.login_activity, t.content_items, t.accounts, cutoff)
+    return RO.access_review(t.accounts, facts)
 
 
 ACCESS_REVIEW_SQL = "WITH " + RECENT_ACTIONS_SQL + "," + ALL_ACTIONS_SQL + """,

@@ -8,7 +8,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodian.functions.identity import identity_key
 from custodian.functions.time import Instant
 from custodian.operators import roles as RO
 from custodian.operators.requests import group_membership
@@ -75,13 +74,7 @@ UNION ALL SELECT 'respondents_after', k FROM respondents_after
 def role_promotions(spark: SparkSession, tables_dir: str, cutoff: Instant = ROLE_LOGIN_CUTOFF,
                     keep=KEEP) -> DataFrame:
     """Target admins who hold no admin role today, with their last sign-in."""
-    t = Tables(spark, tables_dir)
-    rc = _role_change(spark, tables_dir, cutoff, keep)
-    promoted = rc.admins_after.join(rc.admins_before, "identity_key", "left_anti")
-    last = (t.login_activity.select(identity_key("unique_identifier").alias("identity_key"), "last_login")
-            .join(promoted, "identity_key", "left_semi")
-            .groupBy("identity_key").agg(F.max("last_login").alias("last_login")))
-    return promoted.join(last, "identity_key", "left")
+    return _role_change(spark, tables_dir, cutoff, keep).promotions()
 
 
 ROLE_PROMOTIONS_SQL = ROLE_SETS_SQL + """
@@ -94,15 +87,7 @@ FROM admins_after a WHERE a.k NOT IN (SELECT k FROM admins_before)
 def inactive_admins_kept(spark: SparkSession, tables_dir: str, cutoff: Instant = ROLE_LOGIN_CUTOFF,
                          keep=KEEP) -> DataFrame:
     """Current admins previewed as respondents, who keep their admin roles."""
-    t = Tables(spark, tables_dir)
-    rc = _role_change(spark, tables_dir, cutoff, keep)
-    kept = rc.admins_before.join(rc.respondents_after, "identity_key", "left_semi")
-    roles = (t.identity_roles.filter(F.col("role_id").between(1, 5))
-             .select(identity_key("unique_identifier").alias("identity_key"), "role_id")
-             .join(kept, "identity_key", "left_semi")
-             .groupBy("identity_key").agg(F.sort_array(F.collect_set("role_id")).alias("admin_role_ids")))
-    return kept.join(roles, "identity_key", "left").select(
-        "identity_key", F.coalesce("admin_role_ids", F.array().cast("array<int>")).alias("admin_role_ids"))
+    return _role_change(spark, tables_dir, cutoff, keep).inactive_admins_kept()
 
 
 INACTIVE_ADMINS_KEPT_SQL = ROLE_SETS_SQL + """
@@ -135,8 +120,7 @@ REASSIGN_ROLES_SQL = ROLE_SETS_SQL + "SELECT k AS identity_key, role_id FROM new
 def role_rows_to_revoke(spark: SparkSession, tables_dir: str, cutoff: Instant = ROLE_LOGIN_CUTOFF,
                         keep=KEEP, protect_admins: bool = True) -> DataFrame:
     """Role assignments the reassignment would remove."""
-    rc = _role_change(spark, tables_dir, cutoff, keep)
-    return rc.rows_to_revoke(rc.new_roles(protect_admins))
+    return _role_change(spark, tables_dir, cutoff, keep).rows_to_revoke(protect_admins)
 
 
 ROLE_ROWS_TO_REVOKE_SQL = ROLE_SETS_SQL + """
@@ -149,8 +133,7 @@ WHERE ir.k IS NOT NULL AND NOT EXISTS (SELECT 1 FROM new_roles n WHERE n.k = ir.
 def role_rows_to_grant(spark: SparkSession, tables_dir: str, cutoff: Instant = ROLE_LOGIN_CUTOFF,
                        keep=KEEP, protect_admins: bool = True) -> DataFrame:
     """Role assignments the reassignment would add."""
-    rc = _role_change(spark, tables_dir, cutoff, keep)
-    return rc.rows_to_grant(rc.new_roles(protect_admins))
+    return _role_change(spark, tables_dir, cutoff, keep).rows_to_grant(protect_admins)
 
 
 ROLE_ROWS_TO_GRANT_SQL = ROLE_SETS_SQL + """

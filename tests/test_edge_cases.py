@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
 
 from custodian.operators import content as C
 from custodian.operators import retention as R

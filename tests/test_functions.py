@@ -9,7 +9,6 @@ import urllib.parse
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from custodian.functions.emails import EMAIL_PATTERN, email_matches
 from custodian.functions.identity import identity_key, person_key, strip_domain
