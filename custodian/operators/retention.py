@@ -68,36 +68,35 @@ def answers_of_stale_responses(responses: DataFrame, answers: DataFrame, cutoff:
 
 
 def retention_summary(content: DataFrame, responses: DataFrame, cutoff: Instant) -> DataFrame:
-    """One row: surveys, distinct responses and distinct stale live responses."""
+    """One row: surveys, distinct responses and distinct stale live responses.
+
+    Copies of a response are identical, so one ``distinct`` over the needed
+    columns replaces two distinct aggregates (which would double the shuffle).
+    """
     n_surveys = content.filter(F.lower("kind") == "survey").select(F.count("*")).scalar()
-    return responses.agg(
-        F.count_distinct("response_id").alias("n_responses"),
-        F.count_distinct(F.when(stale_predicate(cutoff), F.col("response_id"))).alias("n_stale"),
-    ).select(n_surveys.alias("n_surveys"), "n_responses", "n_stale")
+    r = unique_responses(responses, "last_edit", "deleted")
+    return r.agg(F.count("*").alias("n_responses"), F.count_if(stale_predicate(cutoff)).alias("n_stale")) \
+        .select(n_surveys.alias("n_surveys"), "n_responses", "n_stale")
 
 
 def bulk_delete_batches(stale: DataFrame, max_batch: int | None = None) -> DataFrame:
     """Per survey, its distinct stale response ids ascending and their count.
 
-    With ``max_batch`` a survey's ids are cut into batches of at most that many
-    ids (column ``batch``), so no single request or row grows with the data.
+    With ``max_batch`` the ids are cut by ``response_id div max_batch`` into
+    batches (column ``batch``): ids of one batch lie in a range of that width,
+    so no batch holds more than ``max_batch`` ids, and the cut needs no
+    per-survey sort that would gather a hot survey in one task.
     """
     ids = stale.select("survey_id", "response_id").distinct()
     keys = ["survey_id"]
     if max_batch:
-        ids = ids.withColumn("batch", F.floor(
-            (F.row_number().over(_by_survey_id()) - 1) / F.lit(max_batch)).cast("int"))
+        ids = ids.withColumn("batch", F.floor(F.col("response_id") / F.lit(max_batch)).cast("long"))
         keys.append("batch")
     return ids.groupBy(*keys).agg(
         F.count("*").alias("n_responses"),
         F.sort_array(F.collect_list("response_id")).alias("response_ids"))
 
 
-def _by_survey_id():
-    from pyspark.sql import Window
-    return Window.partitionBy("survey_id").orderBy("response_id")
-
-
 def stale_responses_by_survey(responses: DataFrame, cutoff: Instant) -> DataFrame:
     """Per survey with live responses: live and stale counts, stale edit range, share."""
     live = unique_responses(responses, "survey_id", "last_edit", "deleted").filter(is_live())

@@ -119,10 +119,12 @@ def expire_responses(spark: SparkSession, tables_dir: str, cutoff: Instant = RET
     t = Tables(spark, tables_dir)
     responses, answers = t.survey_responses, t.response_answers
     out = out_dir or new_run_folder(spark, "expire_responses")
-    stale_ids = ret.stale_responses(responses, cutoff).select("response_id").distinct()
+    # The stale ids are written first: the cascade and the count read them,
+    # and they are taken before the soft delete, which would hide them.
+    write_snapshot(ret.stale_responses(responses, cutoff).select("response_id").distinct(), f"{out}/stale_ids")
+    stale_ids = spark.read.parquet(f"{out}/stale_ids")
     write_snapshot(ret.cascade_soft_delete(answers, stale_ids), f"{out}/answers")
-    new_responses = ret.soft_delete_responses(responses, cutoff, now)
-    write_snapshot(new_responses, f"{out}/responses")
+    write_snapshot(ret.soft_delete_responses(responses, cutoff, now), f"{out}/responses")
     affected = stale_ids.count()
     log.info("expire_responses: %d responses soft-deleted", affected)
     mark_complete(spark, out, affected_responses=affected, cutoff=cutoff, now=now)
@@ -165,7 +167,7 @@ def response_retention_requests(spark: SparkSession, tables_dir: str, cutoff: In
 
 
 def _outbox_schema(batched: bool) -> str:
-    cols = "survey_id bigint, " + ("batch int, " if batched else "")
+    cols = "survey_id bigint, " + ("batch bigint, " if batched else "")
     return cols + "n_responses bigint, response_ids array<bigint>, method string, resource string, body string, step string"
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from custodian.functions.identity import identity_key
-from custodian.sources.sinks import path_exists
+from custodian.sources.sinks import one_row, path_exists
 
 ROW_COLUMNS = ("unique_identifier", "last_login", "token")
 SUMMARY_SCHEMA = T.StructType([
@@ -79,6 +79,6 @@ class LastLoginTable:
                           (F.coalesce("n_logins", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("long")
                           .alias("n_logins")))
         merged.write.mode("errorifexists").parquet(f"{self.root}/summary/{attempt}")
-        self.spark.createDataFrame([(f"{new} {attempt}",)], "value string").coalesce(1).write.mode(
-            "errorifexists").text(f"{self.root}/_commits/{new}")
+        one_row(self.spark, {"value": f"{new} {attempt}"}).write.mode("errorifexists").text(
+            f"{self.root}/_commits/{new}")
         return new

@@ -72,9 +72,14 @@ def mark_complete(spark: SparkSession, folder: str, **facts) -> str:
     row = {"completed_at": _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat()}
     row.update({k: (None if v is None else str(v)) for k, v in facts.items()})
     marker = f"{folder.rstrip('/')}/{COMPLETE_MARKER}"
-    spark.createDataFrame([row]).coalesce(1).write.mode("errorifexists").json(marker)
+    one_row(spark, row).write.mode("errorifexists").json(marker)
     return marker
 
 
+def one_row(spark: SparkSession, values: dict[str, str | None]) -> DataFrame:
+    """A one-row frame of text literals, built on the JVM side."""
+    return spark.range(1).select(*[F.lit(v).cast("string").alias(k) for k, v in values.items()])
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder.rstrip('/')}/{COMPLETE_MARKER}")

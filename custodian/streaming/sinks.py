@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodian.sources.sinks import path_exists
+from custodian.sources.sinks import one_row, path_exists
 
 
 class UpsertLog:
@@ -32,8 +32,7 @@ class UpsertLog:
             return
         part = f"{self.root}/deltas/{batch_id}-{uuid.uuid4().hex[:12]}"
         df.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(part)
-        self.spark.createDataFrame([(part,)], "value string").coalesce(1).write.mode(
-            "errorifexists").text(self._commit_path(batch_id))
+        one_row(self.spark, {"value": part}).write.mode("errorifexists").text(self._commit_path(batch_id))
 
     def read(self, schema: str | None = None) -> DataFrame:
         if not path_exists(self.spark, f"{self.root}/_commits"):
