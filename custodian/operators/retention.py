@@ -143,3 +143,26 @@ def responses_by_respondent(responses: DataFrame) -> DataFrame:
         F.count_distinct("survey_id").alias("n_surveys"),
         F.max("last_edit").alias("last_edit"),
     )
+
+
+def retention_forecast(responses: DataFrame) -> DataFrame:
+    """Per survey and calendar month of last edit: live responses edited that
+    month and the running total up to it, i.e. how many a cutoff at the start
+    of the next month would make stale.  The running total is a window over
+    one survey's months, a few hundred rows at most."""
+    from pyspark.sql import Window
+    live = unique_responses(responses, "survey_id", "last_edit", "deleted").filter(
+        is_live() & F.col("last_edit").isNotNull())
+    monthly = live.groupBy("survey_id", F.trunc(F.col("last_edit").cast("date"), "month").alias("month")).agg(
+        F.count("*").alias("n_live_edited"))
+    running = Window.partitionBy("survey_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.withColumn("n_stale_at_month_end", F.sum("n_live_edited").over(running))
+
+
+def stale_answer_volume(responses: DataFrame, answers: DataFrame, cutoff: Instant) -> DataFrame:
+    """Per survey: answers of stale live responses and the characters of text
+    they hold, which is what expiry flags deleted."""
+    stale = stale_responses(responses, cutoff).select("response_id", "survey_id").distinct()
+    a = answers.select("response_id", F.length("answer_text").alias("_chars")).join(stale, "response_id")
+    return a.groupBy("survey_id").agg(
+        F.count("*").alias("n_answers"), F.coalesce(F.sum("_chars"), F.lit(0)).cast("long").alias("n_chars"))

@@ -179,3 +179,35 @@ SELECT survey_id, count(*) AS n_responses, list_sort(list(response_id)) AS respo
        '{"survey_id":' || survey_id || ',"response_ids":[' || array_to_string(list_sort(list(response_id)), ',') || ']}' AS body
 FROM s GROUP BY survey_id
 """
+
+
+def retention_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per survey and month: live responses last edited then, and how many a
+    cutoff at the end of that month would make stale."""
+    return ret.retention_forecast(Tables(spark, tables_dir).survey_responses)
+
+
+RETENTION_FORECAST_SQL = """
+WITH r AS (SELECT DISTINCT response_id, survey_id, last_edit, deleted FROM survey_responses
+           WHERE (deleted IS NULL OR NOT deleted) AND last_edit IS NOT NULL),
+m AS (SELECT survey_id, CAST(date_trunc('month', last_edit) AS DATE) AS month, count(*) AS n_live_edited
+      FROM r GROUP BY 1, 2)
+SELECT survey_id, month, n_live_edited,
+       CAST(sum(n_live_edited) OVER (PARTITION BY survey_id ORDER BY month
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS n_stale_at_month_end
+FROM m
+"""
+
+
+def stale_answer_volume(spark: SparkSession, tables_dir: str, cutoff: Instant = RETENTION_CUTOFF) -> DataFrame:
+    """Per survey: answers of stale live responses and their characters of text."""
+    t = Tables(spark, tables_dir)
+    return ret.stale_answer_volume(t.survey_responses, t.response_answers, cutoff)
+
+
+STALE_ANSWER_VOLUME_SQL = """
+WITH s AS (SELECT DISTINCT response_id, survey_id FROM survey_responses
+           WHERE last_edit < TIMESTAMP '2023-01-01 00:00:00' AND (deleted IS NULL OR NOT deleted))
+SELECT s.survey_id, count(*) AS n_answers, CAST(coalesce(sum(length(a.answer_text)), 0) AS BIGINT) AS n_chars
+FROM response_answers a JOIN s USING (response_id) GROUP BY 1
+"""

@@ -4,6 +4,7 @@ inactive users, and groups built from role holders."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,17 +99,31 @@ FROM admins_before b WHERE b.k IN (SELECT k FROM respondents_after)
 """
 
 
+def approve_all(*_facts) -> bool:
+    return True
+
+
 def reassign_roles(spark: SparkSession, tables_dir: str, cutoff: Instant = ROLE_LOGIN_CUTOFF,
-                   keep=KEEP, protect_admins: bool = True, out_dir: str | None = None) -> DataFrame:
+                   keep=KEEP, protect_admins: bool = True, out_dir: str | None = None,
+                   approve: Callable[[dict[str, int]], bool] = approve_all) -> DataFrame:
     """Recompute role assignments and write the new role table.
 
-    The preview is written first for review, then the new table; the marker
-    comes last, so a stopped run leaves an unmarked folder and can be rerun
-    into a fresh one.
+    The preview is written first and its bucket sizes are shown to
+    ``approve``; only then is the new table written.  The marker comes last,
+    so a stopped run leaves an unmarked folder and can be rerun into a fresh
+    one.  Without approval the preview is returned and nothing else written.
     """
     rc = _role_change(spark, tables_dir, cutoff, keep)
     out = out_dir or new_run_folder(spark, "reassign_roles")
+    write_snapshot(rc.status, f"{out}/status")
+    status = spark.read.parquet(f"{out}/status")
+    rc.status = status
     write_snapshot(rc.preview(), f"{out}/preview")
+    preview = spark.read.parquet(f"{out}/preview")
+    sizes = {r["bucket"]: r["n"] for r in preview.groupBy("bucket").agg(F.count("*").alias("n")).collect()}
+    log.info("role change preview: %s", sizes)
+    if not approve(sizes):
+        return preview
     write_snapshot(rc.new_roles(protect_admins), f"{out}/identity_roles")
     mark_complete(spark, out, cutoff=cutoff, protect_admins=protect_admins)
     return spark.read.parquet(f"{out}/identity_roles")
@@ -170,17 +185,22 @@ SELECT unique_identifier, email, phone_sms, status, is_email_verified FROM candi
 
 
 def demote_inactive(spark: SparkSession, tables_dir: str, cutoff: Instant = ADMIN_ACTION_CUTOFF,
-                    keep=KEEP, new_roles=("Respondent",), out_dir: str | None = None) -> DataFrame:
+                    keep=KEEP, new_roles=("Respondent",), out_dir: str | None = None,
+                    approve: Callable[[int], bool] = approve_all) -> DataFrame:
     """Replace every demotion candidate's roles by ``new_roles``.
 
-    Writes the candidates (for approval), one role-replacement request per
-    candidate to the outbox, and the new role table to a new path.
+    Writes the candidates and asks ``approve`` with their number; after
+    approval it writes one role-replacement request per candidate to the
+    outbox and the new role table to a new path.  Without approval the
+    candidates are returned and nothing else is written.
     """
     t = Tables(spark, tables_dir)
     out = out_dir or new_run_folder(spark, "demote_inactive")
     write_snapshot(RO.demotion_candidates(t.accounts, t.content_items, cutoff, RO.keep_keys(spark, keep)),
                    f"{out}/candidates")
     candidates = spark.read.parquet(f"{out}/candidates")
+    if not approve(candidates.count()):
+        return candidates
     write_outbox(RO.role_replacement_requests(candidates, new_roles), f"{out}/outbox")
     write_snapshot(RO.replace_roles(t.identity_roles, candidates, t.role_catalog, new_roles),
                    f"{out}/identity_roles")

@@ -15,6 +15,8 @@ CASES = [
     (R.responses_by_respondent, R.RESPONSES_BY_RESPONDENT_SQL, ()),
     (R.expire_responses, R.EXPIRE_RESPONSES_SQL, ()),
     (R.response_retention_requests, R.RESPONSE_RETENTION_REQUESTS_SQL, ("body",)),
+    (R.retention_forecast, R.RETENTION_FORECAST_SQL, ()),
+    (R.stale_answer_volume, R.STALE_ANSWER_VOLUME_SQL, ()),
 ]
 
 
