@@ -66,8 +66,17 @@ ALL_TIME_ACTION_SOURCES = (
 NO_EDIT_ACTION_KINDS = ("invitation", "folder")
 
 
-def _unpivot(df: DataFrame, sources: tuple[ActionSource, ...], kind_sources: bool) -> DataFrame:
+def _unpivot(df: DataFrame, sources: tuple[ActionSource, ...], kind_sources: bool,
+             since: Instant | None = None) -> DataFrame:
     kind = F.lower(F.col("kind")) if kind_sources else None
+    if since is not None:
+        # Only rows with some action date after ``since`` can qualify; this
+        # disjunction of plain comparisons is pushed into the Parquet scan.
+        dates = sorted({s.date_col for s in sources})
+        recent = F.col(dates[0]) > ts(since)
+        for d in dates[1:]:
+            recent = recent | (F.col(d) > ts(since))
+        df = df.filter(recent)
     structs = []
     for s in sources:
         name = F.lit(s.name)
@@ -91,15 +100,20 @@ def _unpivot(df: DataFrame, sources: tuple[ActionSource, ...], kind_sources: boo
 
 
 def admin_actions(content: DataFrame, accounts: DataFrame,
-                  sources: tuple[ActionSource, ...] = ALL_TIME_ACTION_SOURCES) -> DataFrame:
-    """All actions ``(source, actor, at, actor_key)`` with a non-NULL actor."""
+                  sources: tuple[ActionSource, ...] = ALL_TIME_ACTION_SOURCES,
+                  since: Instant | None = None) -> DataFrame:
+    """All actions ``(source, actor, at, actor_key)`` with a non-NULL actor.
+
+    With ``since``, rows without any date after it are skipped in the scan;
+    the caller still filters the actions themselves by date.
+    """
     content_src = tuple(s for s in sources if s.table == "content_items")
     account_src = tuple(s for s in sources if s.table == "accounts")
     parts = []
     if content_src:
-        parts.append(_unpivot(content, content_src, True))
+        parts.append(_unpivot(content, content_src, True, since))
     if account_src:
-        parts.append(_unpivot(accounts, account_src, False))
+        parts.append(_unpivot(accounts, account_src, False, since))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -114,7 +128,7 @@ def distinct_actors(actions: DataFrame) -> DataFrame:
 def recent_admin_actors(content: DataFrame, accounts: DataFrame, cutoff: Instant,
                         credit_style_editor: bool = False) -> DataFrame:
     """Actors with an action dated strictly after the cutoff (ten sources)."""
-    acts = admin_actions(content, accounts, _recent_sources(credit_style_editor))
+    acts = admin_actions(content, accounts, _recent_sources(credit_style_editor), since=cutoff)
     return distinct_actors(acts.filter(F.col("at") > ts(cutoff)))
 
 

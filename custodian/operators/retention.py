@@ -16,13 +16,19 @@ from custodian.functions.time import Instant, ts
 
 
 def is_live(deleted: Column | str = "deleted") -> Column:
+    """NULL or false, written so that Parquet can evaluate it in the scan."""
     c = F.col(deleted) if isinstance(deleted, str) else deleted
-    return ~F.coalesce(c, F.lit(False))
+    return c.isNull() | (c == F.lit(False))
 
 
 def stale_predicate(cutoff: Instant, live_only: bool = True) -> Column:
-    """``last_edit < cutoff`` and, by default, live.  NULL dates give false."""
-    pred = F.coalesce(F.col("last_edit") < ts(cutoff), F.lit(False))
+    """``last_edit < cutoff`` and, by default, live.
+
+    A NULL date makes the predicate NULL, which filters, ``when`` and
+    ``count_if`` all treat as false; keeping it a plain comparison lets the
+    date test reach the Parquet scan as a pushed filter.  Never negate it.
+    """
+    pred = F.col("last_edit") < ts(cutoff)
     return pred & is_live() if live_only else pred
 
 

@@ -310,7 +310,8 @@ def identity_facts(identity_roles: DataFrame, logins: DataFrame, content: DataFr
                          recent_login.alias("recent_login"), action.alias("last_action_at"),
                          recent_action.alias("recent_actor"))
 
-    recent = admin_actions(content, accounts, recent_sources or RECENT_ACTION_SOURCES).filter(F.col("at") > c)
+    recent = admin_actions(content, accounts, recent_sources or RECENT_ACTION_SOURCES, since=cutoff).filter(
+        F.col("at") > c)
     tagged = (part(identity_roles, identity_key("unique_identifier"), role=F.col("role_id"))
               .unionByName(part(logins, identity_key("unique_identifier"), login=F.col("last_login"),
                                 recent_login=F.coalesce(F.col("last_login") > c, no)))

@@ -97,7 +97,7 @@ def start_request_status(spark: SparkSession, outcomes: DataFrame, out: str,
 def start_recent_admin_actors(spark: SparkSession, content: DataFrame, accounts: DataFrame, out: str,
                               cutoff: Instant, available_now: bool = True) -> StreamingQuery:
     """Recent admin-like actors per key, with the least spelling seen so far."""
-    acts = A.admin_actions(content, accounts, A.RECENT_ACTION_SOURCES)
+    acts = A.admin_actions(content, accounts, A.RECENT_ACTION_SOURCES, since=cutoff)
     recent = (acts.filter(F.col("at") > ts(cutoff))
               .groupBy("actor_key").agg(F.min("actor").alias("actor")))
     return _upsert(recent, UpsertLog(spark, f"{out}/table", ["actor_key"]), out, "recent_admin_actors",
