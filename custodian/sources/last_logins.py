@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from custodian.functions.identity import identity_key
-from custodian.sources.sinks import one_row, path_exists
+from custodian.sources.sinks import list_names, one_row
 
 ROW_COLUMNS = ("unique_identifier", "last_login", "token")
 SUMMARY_SCHEMA = T.StructType([
@@ -36,12 +36,18 @@ class LastLoginTable:
         self.root = root.rstrip("/")
 
     def _commits(self) -> list[tuple[int, str]]:
-        """``(version, attempt)`` of every committed merge, in version order."""
-        if not path_exists(self.spark, f"{self.root}/_commits"):
-            return []
-        rows = self.spark.read.text(f"{self.root}/_commits/*").collect()
-        pairs = [tuple(r["value"].split(" ", 1)) for r in rows]
-        return sorted((int(v), a) for v, a in pairs)
+        """``(version, attempt)`` of every committed merge, in version order.
+
+        A commit is a folder ``_commits/<version>=<attempt>``; listing the
+        folder needs no Spark job, and a version has at most one commit
+        because the marker is written with ``errorifexists`` under the
+        version's own name."""
+        pairs = []
+        for name in list_names(self.spark, f"{self.root}/_commits"):
+            version, _, attempt = name.partition("=")
+            if version.isdigit() and attempt:
+                pairs.append((int(version), attempt))
+        return sorted(pairs)
 
     def version(self) -> int:
         done = self._commits()
@@ -79,6 +85,8 @@ class LastLoginTable:
                           (F.coalesce("n_logins", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("long")
                           .alias("n_logins")))
         merged.write.mode("errorifexists").parquet(f"{self.root}/summary/{attempt}")
-        one_row(self.spark, {"value": f"{new} {attempt}"}).write.mode("errorifexists").text(
-            f"{self.root}/_commits/{new}")
+        if any(v == new for v, _ in self._commits()):
+            raise RuntimeError(f"version {new} was committed by a concurrent merge")
+        one_row(self.spark, {"value": attempt}).write.mode("errorifexists").text(
+            f"{self.root}/_commits/{new}={attempt}")
         return new

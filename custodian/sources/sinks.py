@@ -29,6 +29,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` (empty when it does not exist), read
+    from the file system without a Spark job."""
+    fs, hpath = _fs_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as Parquet to a new path; an existing path is refused."""
     writer = df.write.mode("errorifexists")

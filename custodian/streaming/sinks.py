@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodian.sources.sinks import one_row, path_exists
+from custodian.sources.sinks import list_names, one_row
 
 
 class UpsertLog:
@@ -24,22 +24,30 @@ class UpsertLog:
         self.root = root.rstrip("/")
         self.keys = list(keys)
 
-    def _commit_path(self, batch_id: int) -> str:
-        return f"{self.root}/_commits/{batch_id}"
+    def _committed(self) -> dict[int, str]:
+        """Batch id -> committed delta folder, from the names under ``_commits``."""
+        out = {}
+        for name in list_names(self.spark, f"{self.root}/_commits"):
+            batch, _, attempt = name.partition("=")
+            if batch.isdigit() and attempt:
+                out[int(batch)] = f"{self.root}/deltas/{attempt}"
+        return out
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        if path_exists(self.spark, self._commit_path(batch_id)):
+        if batch_id in self._committed():
             return
-        part = f"{self.root}/deltas/{batch_id}-{uuid.uuid4().hex[:12]}"
-        df.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(part)
-        one_row(self.spark, {"value": part}).write.mode("errorifexists").text(self._commit_path(batch_id))
+        attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        df.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(
+            f"{self.root}/deltas/{attempt}")
+        one_row(self.spark, {"value": attempt}).write.mode("errorifexists").text(
+            f"{self.root}/_commits/{batch_id}={attempt}")
 
     def read(self, schema: str | None = None) -> DataFrame:
-        if not path_exists(self.spark, f"{self.root}/_commits"):
+        parts = list(self._committed().values())
+        if not parts:
             if schema is None:
                 raise FileNotFoundError(self.root)
             return self.spark.createDataFrame([], schema)
-        parts = [r["value"] for r in self.spark.read.text(f"{self.root}/_commits/*").collect()]
         deltas = self.spark.read.parquet(*parts)
         values = [c for c in deltas.columns if c not in self.keys and c != "_batch"]
         latest = deltas.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
