@@ -53,6 +53,30 @@ def with_purge_step(content: DataFrame, cutoff: Instant) -> DataFrame:
     return df.withColumns({"purge_step": step.cast("int"), "purge_mode": mode}).drop("_parent_listed")
 
 
+def _planned(content: DataFrame, cutoff: Instant, step: int) -> DataFrame:
+    return with_purge_step(content, cutoff).filter(F.col("purge_step") == step).drop("purge_step", "purge_mode")
+
+
+def stale_invitations(content: DataFrame, cutoff: Instant) -> DataFrame:
+    """Invitations last sent before the cutoff whose survey is listed (never-sent ones stay)."""
+    return _planned(content, cutoff, 1)
+
+
+def stale_reports(content: DataFrame, cutoff: Instant) -> DataFrame:
+    """Dashboard reports last edited before the cutoff."""
+    return _planned(content, cutoff, 2)
+
+
+def stale_surveys(content: DataFrame, cutoff: Instant) -> DataFrame:
+    """Surveys created before the cutoff, however recently edited."""
+    return _planned(content, cutoff, 3)
+
+
+def stale_style_templates(content: DataFrame, cutoff: Instant) -> DataFrame:
+    """Unused, editable style templates created before the cutoff and not named Default."""
+    return _planned(content, cutoff, 4)
+
+
 def _step_kind(step: Column) -> Column:
     expr = F.lit(None).cast("string")
     for number, name in sorted(STEPS.items(), reverse=True):

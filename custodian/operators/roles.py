@@ -62,6 +62,14 @@ def current_respondents(identity_roles: DataFrame, catalog: DataFrame,
         current_admins(identity_roles, catalog, admin_roles), "identity_key", "left_anti")
 
 
+def recent_logins(logins: DataFrame, ids: DataFrame, cutoff: Instant) -> DataFrame:
+    """Sign-in rows after the cutoff of the given identities, not deduplicated."""
+    keys = ids.select(identity_key("unique_identifier").alias("_key")).distinct()
+    return (logins.filter(F.col("last_login") > ts(cutoff))
+            .withColumn("_key", identity_key("unique_identifier"))
+            .join(keys, "_key", "left_semi").drop("_key"))
+
+
 def recent_login_keys(logins: DataFrame, cutoff: Instant) -> DataFrame:
     return (logins.filter(F.col("last_login") > ts(cutoff))
             .select(identity_key("unique_identifier").alias("identity_key"))

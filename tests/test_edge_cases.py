@@ -225,3 +225,20 @@ def test_campaign_requests_defaults(spark):
     assert reqs[2].resource == "/api/v1/surveys/5/invitations/{invitation_id}/message"
     assert json.loads(reqs[2].body)["invitation_type"] == "Email"
     assert {r.position for r in invalid_recipients(recipients).collect()} == {1, 2}
+
+
+def test_per_kind_stale_filters(spark):
+    content = _content(spark)
+    assert [r.item_id for r in C.stale_invitations(content, C0).collect()] == [3]
+    assert [r.item_id for r in C.stale_reports(content, C0).collect()] == [6]
+    assert [r.item_id for r in C.stale_surveys(content, C0).collect()] == [1]
+    assert sorted(r.item_id for r in C.stale_style_templates(content, C0).collect()) == [9, 10]
+
+
+def test_recent_logins_keep_repeats(spark):
+    logins = table(spark, "login_activity", [
+        dict(unique_identifier="Ann ", last_login=d("2024-03-01")), dict(unique_identifier="ann", last_login=d("2024-03-01")),
+        dict(unique_identifier="ann", last_login=d("2024-01-29")), dict(unique_identifier="bo", last_login=d("2024-03-01")),
+        dict(unique_identifier="ann", last_login=None)])
+    ids = table(spark, "accounts", [dict(unique_identifier="ANN")])
+    assert RO.recent_logins(logins, ids, "2024-01-29 00:00:00").count() == 2
