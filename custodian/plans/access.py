@@ -8,8 +8,8 @@ from custodian.functions.time import Instant
 from custodian.operators import audit as A
 from custodian.operators import roles as RO
 from custodian.plans.policy import ACTIVE_LOGIN_CUTOFF, ADMIN_ACTION_CUTOFF
-from custodian.session import new_run_folder
-from custodian.sources import Tables, mark_complete, write_id_lists, write_snapshot
+from custodian.sources import Tables, write_id_lists, write_snapshot
+from custodian.sources.runs import Run
 
 # Actions of the recent-activity audit (ten sources), as SQL.
 RECENT_ACTIONS_SQL = """
@@ -130,12 +130,13 @@ def active_users_by_status(spark: SparkSession, tables_dir: str, cutoff: Instant
     """Recent sign-in rows of contacts with their admin status; writes the admin
     and other id lists (one id per row) under a new run folder."""
     t = Tables(spark, tables_dir)
-    out = out_dir or new_run_folder(spark, "active_users_by_status")
+    run = Run(spark, out_dir, "active_users_by_status")
+    out = run.path
     rows = RO.active_users_by_status(t.accounts, t.login_activity, cutoff)
     write_snapshot(rows, f"{out}/rows")
     written = spark.read.parquet(f"{out}/rows")
     write_id_lists(written, "unique_identifier", "is_admin", f"{out}/admins", f"{out}/others")
-    mark_complete(spark, out, cutoff=cutoff)
+    run.complete(cutoff=cutoff)
     return written
 
 

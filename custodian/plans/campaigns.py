@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from custodian.functions.time import Instant
 from custodian.operators import campaigns as CA
 from custodian.plans.policy import NOW
-from custodian.session import new_run_folder
-from custodian.sources import Tables, mark_complete, write_outbox, write_snapshot
+from custodian.sources import Tables, write_outbox, write_snapshot
+from custodian.sources.runs import Run
 
 log = logging.getLogger(__name__)
 
@@ -23,14 +23,15 @@ def invitation_campaign_requests(spark: SparkSession, tables_dir: str, now: Inst
     warnings folder and logged; scheduling goes ahead.  Nothing is sent.
     """
     t = Tables(spark, tables_dir)
-    out = out_dir or new_run_folder(spark, "invitation_campaign_requests")
+    run = Run(spark, out_dir, "invitation_campaign_requests")
+    out = run.path
     write_snapshot(CA.invalid_recipients(t.invitation_recipients), f"{out}/warnings/invalid_recipients")
     n_invalid = spark.read.parquet(f"{out}/warnings/invalid_recipients").count()
     if n_invalid:
         log.warning("%d recipients are not Valid; scheduling goes ahead", n_invalid)
     requests = CA.invitation_campaign_requests(t.invitation_campaigns, t.invitation_recipients, now)
     write_outbox(requests.repartition("campaign_id"), f"{out}/outbox", order_by=("campaign_id",))
-    mark_complete(spark, out, invalid_recipients=n_invalid)
+    run.complete(invalid_recipients=n_invalid)
     return spark.read.schema(
         "campaign_id bigint, method string, resource string, body string, step int").json(
         f"{out}/outbox").select("campaign_id", "step", "method", "resource", "body")

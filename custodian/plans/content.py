@@ -13,8 +13,8 @@ from custodian.operators import content as C
 from custodian.operators.requests import reconcile_outcomes
 from custodian.plans.policy import PURGE_CUTOFF
 from custodian.schemas import TABLE_SCHEMAS
-from custodian.session import new_run_folder
-from custodian.sources import Tables, mark_complete, write_outbox, write_snapshot
+from custodian.sources import Tables, write_outbox, write_snapshot
+from custodian.sources.runs import Run
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,8 @@ def purge_content(spark: SparkSession, tables_dir: str, cutoff: Instant = PURGE_
     and the run is marked complete.
     """
     content = Tables(spark, tables_dir).content_items
-    out = out_dir or new_run_folder(spark, "purge_content")
+    run = Run(spark, out_dir, "purge_content")
+    out = run.path
     write_snapshot(C.content_purge_plan(content, cutoff), f"{out}/plan")
     plan = spark.read.parquet(f"{out}/plan")
     sizes = {r["kind"]: r["n"] for r in plan.groupBy("kind").agg(F.count("*").alias("n")).collect()}
@@ -69,7 +70,7 @@ def purge_content(spark: SparkSession, tables_dir: str, cutoff: Instant = PURGE_
     write_snapshot(C.purge_content(content, cutoff, approved), f"{out}/content_items")
     hard = plan.filter(F.col("kind").isin(*approved) & (F.col("mode") == "hard"))
     write_outbox(C.purge_requests(hard), f"{out}/outbox", order_by=("item_id",))
-    mark_complete(spark, out, approved=",".join(approved))
+    run.complete(approved=",".join(approved))
     return spark.read.schema(TABLE_SCHEMAS["content_items"]).parquet(f"{out}/content_items")
 
 

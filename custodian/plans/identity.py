@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custodian.operators import identity as ID
-from custodian.session import new_run_folder
-from custodian.sources import Tables, mark_complete, write_lines, write_snapshot
+from custodian.sources import Tables, write_lines, write_snapshot
+from custodian.sources.runs import Run
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -23,14 +23,15 @@ def migrate_identities(spark: SparkSession, tables_dir: str, out_dir: str | None
     Migrating the output again changes nothing.
     """
     tables = _tables(spark, tables_dir)
-    out = out_dir or new_run_folder(spark, "migrate_identities")
+    run = Run(spark, out_dir, "migrate_identities")
+    out = run.path
     for name, df in tables.items():
         specs = tuple(c for c in ID.MIGRATED_COLUMNS if c.table == name)
         write_snapshot(ID.migrate_table(df, specs), f"{out}/tables/{name}")
     write_snapshot(ID.rewritten_values(tables), f"{out}/rewritten_values")
     report = spark.read.parquet(f"{out}/rewritten_values")
     write_lines(ID.converted_usernames(report), "username", f"{out}/usernames")
-    mark_complete(spark, out)
+    run.complete()
     return report
 
 
@@ -53,11 +54,12 @@ FROM rw GROUP BY 1, 2, 3
 def converted_usernames(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct plain user names the migration produces; written one per line."""
     tables = _tables(spark, tables_dir)
-    out = out_dir or new_run_folder(spark, "converted_usernames")
+    run = Run(spark, out_dir, "converted_usernames")
+    out = run.path
     write_snapshot(ID.converted_usernames(ID.rewritten_values(tables)), f"{out}/usernames_table")
     names = spark.read.parquet(f"{out}/usernames_table")
     write_lines(names, "username", f"{out}/usernames")
-    mark_complete(spark, out)
+    run.complete()
     return names
 
 

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custodian.schemas import TABLE_SCHEMAS, UNIQUE_KEY_TABLES
-from custodian.session import new_run_folder
 from custodian.sources.loader import load_governance_tables as _load
-from custodian.sources.sinks import mark_complete
+from custodian.sources.runs import Run
 
 
 def load_governance_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per table: rows read, repeats, NULL keys, key conflicts and accepted rows."""
-    out = out_dir or new_run_folder(spark, "load_governance_tables")
+    run = Run(spark, out_dir, "load_governance_tables")
+    out = run.path
     report = _load(spark, tables_dir, out)
-    mark_complete(spark, out)
+    run.complete()
     return report
 
 

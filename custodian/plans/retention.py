@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from custodian.functions.time import Instant
 from custodian.operators import retention as ret
 from custodian.plans.policy import NOW, PURGE_CUTOFF, RETENTION_CUTOFF
-from custodian.session import new_run_folder
-from custodian.sources import Tables, mark_complete, write_outbox, write_snapshot
+from custodian.sources import Tables, write_outbox, write_snapshot
+from custodian.sources.runs import Run
 
 log = logging.getLogger(__name__)
 
@@ -118,7 +118,8 @@ def expire_responses(spark: SparkSession, tables_dir: str, cutoff: Instant = RET
     """
     t = Tables(spark, tables_dir)
     responses, answers = t.survey_responses, t.response_answers
-    out = out_dir or new_run_folder(spark, "expire_responses")
+    run = Run(spark, out_dir, "expire_responses")
+    out = run.path
     # The stale ids are written first: the cascade and the count read them,
     # and they are taken before the soft delete, which would hide them.
     write_snapshot(ret.stale_responses(responses, cutoff).select("response_id").distinct(), f"{out}/stale_ids")
@@ -127,7 +128,7 @@ def expire_responses(spark: SparkSession, tables_dir: str, cutoff: Instant = RET
     write_snapshot(ret.soft_delete_responses(responses, cutoff, now), f"{out}/responses")
     affected = stale_ids.count()
     log.info("expire_responses: %d responses soft-deleted", affected)
-    mark_complete(spark, out, affected_responses=affected, cutoff=cutoff, now=now)
+    run.complete(affected_responses=affected, cutoff=cutoff, now=now)
     return spark.read.parquet(f"{out}/responses")
 
 
@@ -156,12 +157,13 @@ def response_retention_requests(spark: SparkSession, tables_dir: str, cutoff: In
         *keys, "n_responses", "response_ids", F.lit("POST").alias("method"),
         F.format_string("/api/v1/surveys/%d/responses/bulk-delete", "survey_id").alias("resource"),
         F.to_json(F.struct("survey_id", "response_ids")).alias("body"))
-    out = out_dir or new_run_folder(spark, "response_retention_requests")
+    run = Run(spark, out_dir, "response_retention_requests")
+    out = run.path
     summary = ret.retention_summary(t.content_items, responses, cutoff).first()
     log.info("response retention: %s", summary.asDict())
     write_outbox(requests.withColumn("step", F.lit("bulk_delete_responses")), f"{out}/outbox",
                  order_by=tuple(keys))
-    mark_complete(spark, out, **summary.asDict())
+    run.complete(**summary.asDict())
     return spark.read.json(f"{out}/outbox", schema=_outbox_schema(bool(max_batch))).select(
         *keys, "n_responses", "response_ids", "method", "resource", "body")
 

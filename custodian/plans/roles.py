@@ -14,8 +14,8 @@ from custodian.operators import roles as RO
 from custodian.operators.requests import group_membership
 from custodian.plans.policy import ADMIN_ACTION_CUTOFF, GROUP_NAME, GROUP_ROLE, ROLE_LOGIN_CUTOFF
 from custodian.schemas import KEEP
-from custodian.session import new_run_folder
-from custodian.sources import Tables, mark_complete, write_outbox, write_snapshot
+from custodian.sources import Tables, write_outbox, write_snapshot
+from custodian.sources.runs import Run
 
 log = logging.getLogger(__name__)
 
@@ -114,7 +114,8 @@ def reassign_roles(spark: SparkSession, tables_dir: str, cutoff: Instant = ROLE_
     one.  Without approval the preview is returned and nothing else written.
     """
     rc = _role_change(spark, tables_dir, cutoff, keep)
-    out = out_dir or new_run_folder(spark, "reassign_roles")
+    run = Run(spark, out_dir, "reassign_roles")
+    out = run.path
     write_snapshot(rc.status, f"{out}/status")
     status = spark.read.parquet(f"{out}/status")
     rc.status = status
@@ -125,7 +126,7 @@ def reassign_roles(spark: SparkSession, tables_dir: str, cutoff: Instant = ROLE_
     if not approve(sizes):
         return preview
     write_snapshot(rc.new_roles(protect_admins), f"{out}/identity_roles")
-    mark_complete(spark, out, cutoff=cutoff, protect_admins=protect_admins)
+    run.complete(cutoff=cutoff, protect_admins=protect_admins)
     return spark.read.parquet(f"{out}/identity_roles")
 
 
@@ -195,7 +196,8 @@ def demote_inactive(spark: SparkSession, tables_dir: str, cutoff: Instant = ADMI
     candidates are returned and nothing else is written.
     """
     t = Tables(spark, tables_dir)
-    out = out_dir or new_run_folder(spark, "demote_inactive")
+    run = Run(spark, out_dir, "demote_inactive")
+    out = run.path
     write_snapshot(RO.demotion_candidates(t.accounts, t.content_items, cutoff, RO.keep_keys(spark, keep)),
                    f"{out}/candidates")
     candidates = spark.read.parquet(f"{out}/candidates")
@@ -204,7 +206,7 @@ def demote_inactive(spark: SparkSession, tables_dir: str, cutoff: Instant = ADMI
     write_outbox(RO.role_replacement_requests(candidates, new_roles), f"{out}/outbox")
     write_snapshot(RO.replace_roles(t.identity_roles, candidates, t.role_catalog, new_roles),
                    f"{out}/identity_roles")
-    mark_complete(spark, out, cutoff=cutoff)
+    run.complete(cutoff=cutoff)
     return spark.read.parquet(f"{out}/identity_roles")
 
 
@@ -228,7 +230,8 @@ def create_role_group(spark: SparkSession, tables_dir: str, role_name: str = GRO
     reply log.
     """
     t = Tables(spark, tables_dir)
-    out = out_dir or new_run_folder(spark, "create_role_group")
+    run = Run(spark, out_dir, "create_role_group")
+    out = run.path
     write_snapshot(RO.role_group_members(t.identity_roles, t.role_catalog, role_name, group_name),
                    f"{out}/members")
     members = spark.read.parquet(f"{out}/members")
@@ -249,7 +252,7 @@ def create_role_group(spark: SparkSession, tables_dir: str, role_name: str = GRO
     outbox = (create.unionByName(adds.select("step", "method", "resource", "body"))
               .unionByName(final_req))
     write_outbox(outbox, f"{out}/outbox")
-    mark_complete(spark, out, role=role_name, group=group_name)
+    run.complete(role=role_name, group=group_name)
     return members
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from custodian.operators import approx as AP
 from custodian.operators import scan as SC
 from custodian.plans.policy import EDIT_LINK_BASE
-from custodian.session import new_run_folder
-from custodian.sources import Tables, mark_complete, write_snapshot
+from custodian.sources import Tables, write_snapshot
+from custodian.sources.runs import Run
 
 _P = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
 
@@ -104,10 +104,11 @@ def backfill_device_info(spark: SparkSession, tables_dir: str, out_dir: str | No
     path; the device answers with their ``changed`` flag are returned.
     """
     t = Tables(spark, tables_dir)
-    out = out_dir or new_run_folder(spark, "backfill_device_info")
+    run = Run(spark, out_dir, "backfill_device_info")
+    out = run.path
     full = SC.backfill_device_answers(t.response_answers, t.survey_responses)
     write_snapshot(full, f"{out}/response_answers")
-    mark_complete(spark, out)
+    run.complete()
     written = spark.read.parquet(f"{out}/response_answers")
     return written.filter(F.col("item_id") == SC.DEVICE_ITEM_ID).select(
         "answer_id", "response_id", "answer_text", "changed")

@@ -76,11 +76,11 @@ def write_outbox(requests: DataFrame, path: str, order_by: tuple[str, ...] = ())
     return path
 
 
-def mark_complete(spark: SparkSession, folder: str, **facts) -> str:
+def mark_complete(spark: SparkSession, folder: str, marker: str = COMPLETE_MARKER, **facts) -> str:
     """Write the completion marker of a version folder, with a few facts about the run."""
     row = {"completed_at": _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat()}
     row.update({k: (None if v is None else str(v)) for k, v in facts.items()})
-    marker = f"{folder.rstrip('/')}/{COMPLETE_MARKER}"
+    marker = f"{folder.rstrip('/')}/{marker}"
     one_row(spark, row).write.mode("errorifexists").json(marker)
     return marker
 

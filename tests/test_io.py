@@ -176,3 +176,26 @@ def test_stream_latest_login_never_lowers(spark, scratch):
     J.start_latest_login(spark, src, f"{scratch}/out").awaitTermination()
     got = UpsertLog(spark, f"{scratch}/out/table", ["identity_key"]).read().collect()
     assert [(r.identity_key, r.last_login) for r in got] == [("ann", _d("2024-05-01"))]
+
+
+def test_writing_job_reruns_after_a_stop_and_refuses_a_finished_output(spark, scratch):
+    from custodian.plans.retention import expire_responses
+    from custodian.sources.runs import completed_path
+    tables = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    out = f"{scratch}/expiry"
+    # A stopped earlier attempt: outputs without a completion marker.
+    spark.range(1).write.parquet(f"{out}/attempt-stopped/responses")
+    first = expire_responses(spark, tables, out_dir=out)
+    assert first.count() == spark.read.parquet(f"{tables}/survey_responses.parquet").count()
+    assert completed_path(spark, out) != f"{out}/attempt-stopped"
+    with pytest.raises(FileExistsError):
+        expire_responses(spark, tables, out_dir=out)
+    # Expiring the output again changes nothing and affects no response.
+    done = completed_path(spark, out)
+    os.makedirs(f"{scratch}/again_in")
+    os.symlink(f"{done.removeprefix('file:')}/responses", f"{scratch}/again_in/survey_responses.parquet")
+    os.symlink(f"{done.removeprefix('file:')}/answers", f"{scratch}/again_in/response_answers.parquet")
+    second = expire_responses(spark, f"{scratch}/again_in", out_dir=f"{scratch}/again_out")
+    assert sorted(map(tuple, second.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
+    marker = spark.read.json(f"{scratch}/again_out/_complete=*").first()
+    assert marker.affected_responses == "0"
