@@ -32,11 +32,12 @@ def email_scan_report(content: DataFrame, exports: DataFrame, base_url: str,
 
     A survey without an export gets NULL matches and count; a clean one 0.
     """
-    ex = exports.select("survey_id", F.lit(True).alias("_has_export"), "content")
-    j = listed_surveys(content).join(ex, "survey_id", "left")
-    emails = F.when(F.col("_has_export"), F.when(may_hold_address("content"), email_matches("content", pattern))
-                    .otherwise(F.array().cast("array<string>")))
-    out = j.select("survey_id", emails.alias("emails"))
+    # Matches are found on the export side before the join, so only the
+    # (small) match arrays move, never the export texts.
+    emails = F.when(may_hold_address("content"), email_matches("content", pattern)).otherwise(
+        F.array().cast("array<string>"))
+    ex = exports.select("survey_id", emails.alias("emails"))
+    out = listed_surveys(content).join(ex, "survey_id", "left")
     n = F.when(F.col("emails").isNotNull(), F.size("emails"))
     return out.select(
         "survey_id", n.cast("long").alias("n_matches"), "emails",
