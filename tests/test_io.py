@@ -5,6 +5,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from custodian.schemas import TABLE_SCHEMAS
@@ -199,3 +200,34 @@ def test_writing_job_reruns_after_a_stop_and_refuses_a_finished_output(spark, sc
     assert sorted(map(tuple, second.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
     marker = spark.read.json(f"{scratch}/again_out/_complete=*").first()
     assert marker.affected_responses == "0"
+
+
+def test_sender_retries_and_logs_every_attempt(spark):
+    from custodian.operators.requests import reconcile_outcomes
+    from custodian.operators.sender import send_requests
+
+    def make_transport():
+        # A made-up transport for the test: reports fail once, contacts never answer.
+        seen = {}
+
+        def send(method, resource, body):
+            seen[resource] = seen.get(resource, 0) + 1
+            if resource.startswith("/api/v1/reports/"):
+                return (500, "boom") if seen[resource] == 1 else (204, None)
+            if resource.startswith("/api/v1/contacts/"):
+                return None, "timeout"
+            return 200, None
+        return send
+
+    reqs = spark.createDataFrame(
+        [("DELETE", "/api/v1/reports/1", None), ("DELETE", "/api/v1/surveys/2", None),
+         ("PUT", "/api/v1/contacts/bo/roles", '["Respondent"]')],
+        "method string, resource string, body string").repartition(1)
+    log = send_requests(reqs, make_transport, max_attempts=3).cache()
+    attempts = {r[0]: r[1] for r in log.groupBy("request_key").count().collect()}
+    assert attempts == {"DELETE /api/v1/reports/1": 2, "DELETE /api/v1/surveys/2": 1,
+                        "PUT /api/v1/contacts/bo/roles": 3}
+    keyed = reqs.select(F.concat_ws(" ", "method", "resource").alias("request_key"))
+    status = {r.request_key: r.status for r in reconcile_outcomes(keyed, log).collect()}
+    assert status == {"DELETE /api/v1/reports/1": "succeeded", "DELETE /api/v1/surveys/2": "succeeded",
+                      "PUT /api/v1/contacts/bo/roles": "pending"}
