@@ -231,3 +231,32 @@ def test_sender_retries_and_logs_every_attempt(spark):
     status = {r.request_key: r.status for r in reconcile_outcomes(keyed, log).collect()}
     assert status == {"DELETE /api/v1/reports/1": "succeeded", "DELETE /api/v1/surveys/2": "succeeded",
                       "PUT /api/v1/contacts/bo/roles": "pending"}
+
+
+def test_stream_request_status_and_email_scan_across_restarts(spark, scratch):
+    outcomes_in, exports_in = f"{scratch}/outcomes", f"{scratch}/exports"
+    os.makedirs(outcomes_in)
+    os.makedirs(exports_in)
+    o_schema, e_schema = TABLE_SCHEMAS["api_outcomes"], TABLE_SCHEMAS["survey_exports"]
+    k = "DELETE /api/v1/reports/1"
+    _flat_file(spark.createDataFrame([(k, _d("2024-01-02"), True, 204, None)], o_schema), f"{outcomes_in}/a.parquet")
+    _flat_file(spark.createDataFrame([(1, _d("2024-01-01"), "x a@b.io y")], e_schema), f"{exports_in}/a.parquet")
+
+    def run():
+        J.start_request_status(spark, J.read_stream(spark, outcomes_in, "api_outcomes", "*.parquet"),
+                               f"{scratch}/status").awaitTermination()
+        J.start_email_scan(spark, J.read_stream(spark, exports_in, "survey_exports", "*.parquet"),
+                           f"{scratch}/emails").awaitTermination()
+
+    run()
+    # An older failed reply arrives late, the newer reply is repeated, and a late export arrives.
+    _flat_file(spark.createDataFrame([(k, _d("2024-01-01"), False, 500, "boom"), (k, _d("2024-01-02"), True, 204, None)],
+                                     o_schema), f"{outcomes_in}/b.parquet")
+    _flat_file(spark.createDataFrame([(2, _d("2020-01-01"), "c@d.org,c@d.org")], e_schema), f"{exports_in}/b.parquet")
+    run()
+    run()
+    status = UpsertLog(spark, f"{scratch}/status/table", ["request_key"]).read().collect()
+    assert [(r.request_key, r.attempts, r.last_attempt, r.status) for r in status] == [
+        (k, 2, _d("2024-01-02"), "succeeded")]
+    emails = sorted((r.survey_id, r.position, r.email) for r in spark.read.parquet(f"{scratch}/emails/table").collect())
+    assert emails == [(1, 0, "a@b.io"), (2, 0, "c@d.org"), (2, 1, "c@d.org")]
