@@ -4,7 +4,9 @@
 mode) and appends them, tagged with the batch id, to a folder of its own; a
 commit marker per batch is written last, and a batch whose marker exists is
 skipped when replayed after a restart.  The current table is the newest
-committed row per key (merge-on-read, one aggregation).
+committed row per key (merge-on-read, one aggregation).  ``compact`` folds
+the committed deltas into a base snapshot, so reads of a long-running stream
+touch the base plus the deltas committed after it.
 """
 
 from __future__ import annotations
@@ -33,6 +35,34 @@ class UpsertLog:
                 out[int(batch)] = f"{self.root}/deltas/{attempt}"
         return out
 
+    def _base(self) -> tuple[int, str] | None:
+        """The newest compacted base: (last batch folded in, folder)."""
+        bases = []
+        for name in list_names(self.spark, f"{self.root}/_bases"):
+            batch, _, attempt = name.partition("=")
+            if batch.isdigit() and attempt:
+                bases.append((int(batch), f"{self.root}/bases/{attempt}"))
+        return max(bases) if bases else None
+
+    def _parts(self) -> list[str]:
+        base = self._base()
+        upto = base[0] if base else -1
+        parts = [path for batch, path in sorted(self._committed().items()) if batch > upto]
+        return ([base[1]] if base else []) + parts
+
+    def compact(self) -> None:
+        """Fold every committed delta into a new base snapshot."""
+        committed = self._committed()
+        if not committed:
+            return
+        last = max(committed)
+        current = self.read()
+        attempt = f"{last}-{uuid.uuid4().hex[:12]}"
+        current.withColumn("_batch", F.lit(last).cast("long")).write.mode("errorifexists").parquet(
+            f"{self.root}/bases/{attempt}")
+        one_row(self.spark, {"value": attempt}).write.mode("errorifexists").text(
+            f"{self.root}/_bases/{last}={attempt}")
+
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         if batch_id in self._committed():
             return
@@ -43,7 +73,7 @@ class UpsertLog:
             f"{self.root}/_commits/{batch_id}={attempt}")
 
     def read(self, schema: str | None = None) -> DataFrame:
-        parts = list(self._committed().values())
+        parts = self._parts()
         if not parts:
             if schema is None:
                 raise FileNotFoundError(self.root)

@@ -164,6 +164,10 @@ def test_upsert_log_skips_committed_batches(spark, scratch):
     log.write_batch(spark.createDataFrame([("a", 2)], "k string, v int"), 1)
     log.write_batch(spark.createDataFrame([("a", 99)], "k string, v int"), 1)
     assert {r.k: r.v for r in log.read().collect()} == {"a": 2, "b": 1}
+    log.compact()
+    log.write_batch(spark.createDataFrame([("b", 3)], "k string, v int"), 2)
+    assert {r.k: r.v for r in log.read().collect()} == {"a": 2, "b": 3}
+    assert len(log._parts()) == 2
 
 
 def test_stream_latest_login_never_lowers(spark, scratch):
