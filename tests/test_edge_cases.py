@@ -3,6 +3,8 @@
 import datetime as dt
 
 
+from pyspark.sql import functions as F
+
 from custodian.operators import content as C
 from custodian.operators import retention as R
 from custodian.operators import roles as RO
@@ -242,3 +244,25 @@ def test_recent_logins_keep_repeats(spark):
         dict(unique_identifier="ann", last_login=None)])
     ids = table(spark, "accounts", [dict(unique_identifier="ANN")])
     assert RO.recent_logins(logins, ids, "2024-01-29 00:00:00").count() == 2
+
+
+def test_group_membership_keeps_only_accepted_adds(spark):
+    from custodian.operators.requests import group_membership, reconcile_outcomes
+    members = spark.createDataFrame(
+        [("G", "ann", "PUT g/ann"), ("G", "bo", "PUT g/bo"), ("G", "cy", "PUT g/cy")],
+        "group_name string, member_key string, request_key string")
+    # Made-up replies: ann's add succeeded, bo's failed, cy's has no reply.
+    outcomes = spark.createDataFrame(
+        [("PUT g/ann", d("2024-01-01"), True, 200, None), ("PUT g/bo", d("2024-01-01"), False, 500, "x")],
+        TABLE_SCHEMAS["api_outcomes"])
+    status = {r.member_key: r.status for r in reconcile_outcomes(members, outcomes).collect()}
+    assert status == {"ann": "succeeded", "bo": "failed", "cy": "pending"}
+    g = group_membership(members, outcomes).first()
+    assert (g.group_name, g.n_members, g.body) == ("G", 1, '["ann"]')
+
+
+def test_one_id_batch_is_an_array(spark):
+    import json
+    stale = table(spark, "survey_responses", [dict(response_id=7, survey_id=3, last_edit=d("2020-01-01"))])
+    b = R.bulk_delete_batches(stale).select(F.to_json(F.struct("survey_id", "response_ids")).alias("j")).first()
+    assert json.loads(b.j) == {"survey_id": 3, "response_ids": [7]}
