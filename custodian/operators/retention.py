@@ -133,9 +133,9 @@ def responses_of_deleted_surveys(content: DataFrame, responses: DataFrame) -> Da
     deleted_surveys = content.filter(
         (F.lower("kind") == "survey") & F.coalesce(F.col("deleted"), F.lit(False))
     ).select(F.col("item_id").alias("survey_id"))
-    live = unique_responses(responses, "survey_id", "last_edit", "deleted").filter(is_live())
-    return live.join(deleted_surveys, "survey_id", "left_semi").select(
-        "response_id", "survey_id", "last_edit")
+    # Filter and semi-join first, so only responses of deleted surveys are deduplicated.
+    live = responses.filter(is_live()).join(deleted_surveys, "survey_id", "left_semi")
+    return live.select("response_id", "survey_id", "last_edit").distinct()
 
 
 def responses_by_respondent(responses: DataFrame) -> DataFrame:

@@ -65,8 +65,12 @@ def survey_pii_exposure(content: DataFrame, exports: DataFrame, responses: DataF
         F.when(may_hold_address("content"), email_matches("content", pattern))
          .otherwise(F.array().cast("array<string>"))).alias("email"))
         .select("survey_id", "email", F.lit(True).alias("_export")))
-    answer_matches = (extract_emails(answers, "response_id", "answer_text", pattern)
-                      .join(unique_responses(responses, "survey_id"), "response_id")
+    found = extract_emails(answers, "response_id", "answer_text", pattern)
+    # Addresses in answers are rare: reduce the responses to those holding a
+    # match before deduplicating them, so the response table is not shuffled.
+    owners = (responses.select("response_id", "survey_id")
+              .join(found.select("response_id").distinct(), "response_id", "left_semi").distinct())
+    answer_matches = (found.join(owners, "response_id")
                       .select("survey_id", "email", F.lit(False).alias("_export")))
     per_survey = export_matches.unionByName(answer_matches).groupBy("survey_id").agg(
         F.max(F.col("_export")).alias("_has_export"),

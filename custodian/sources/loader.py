@@ -31,15 +31,15 @@ class SchemaMismatch(ValueError):
     pass
 
 
-def _strip_nullability(dt: T.DataType) -> str:
+def _type_name(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
 def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
     """Fail when the file's column names or types differ from the declaration."""
     found = spark.read.parquet(path).schema
-    want = [(f.name, _strip_nullability(f.dataType)) for f in declared.fields]
-    got = [(f.name, _strip_nullability(f.dataType)) for f in found.fields]
+    want = [(f.name, _type_name(f.dataType)) for f in declared.fields]
+    got = [(f.name, _type_name(f.dataType)) for f in found.fields]
     if want != got:
         raise SchemaMismatch(f"{path}: expected {want}, found {got}")
 
