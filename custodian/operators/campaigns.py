@@ -132,11 +132,12 @@ def validate_recipient_addresses(recipients: DataFrame) -> DataFrame:
     Per recipient: ``Invalid`` when the address is missing or not one
     well-formed address after trimming (``x at y``, ``name@``), ``Duplicate``
     when an earlier position of the campaign holds the same address ignoring
-    case and blanks, else ``Valid``; ``reason`` says why.  The first position
-    of an address is found by aggregation, not by a window, so a hot campaign
-    or address is pre-aggregated map-side.
+    case and blanks, else ``Valid``; ``reason`` says why, and
+    ``reported_status`` keeps the status the platform returned, for
+    comparison.  The first position of an address is found by aggregation,
+    not by a window, so a hot campaign or address is pre-aggregated map-side.
     """
-    r = recipients.select("campaign_id", "position", "email",
+    r = recipients.select("campaign_id", "position", "email", "status",
                           recipient_email_key().alias("email_key"))
     shaped = F.coalesce(F.col("email_key").rlike(ADDRESS_SHAPE), F.lit(False))
     first = (r.filter(shaped).groupBy("campaign_id", "email_key")
@@ -148,4 +149,4 @@ def validate_recipient_addresses(recipients: DataFrame) -> DataFrame:
     status = (F.when(reason.isin("missing", "malformed"), F.lit("Invalid"))
               .when(reason == "duplicate", F.lit("Duplicate")).otherwise(F.lit("Valid")))
     return j.select("campaign_id", "position", "email", "email_key",
-                    status.alias("status"), reason.alias("reason"))
+                    status.alias("status"), reason.alias("reason"), F.col("status").alias("reported_status"))
