@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from custodian.functions.time import Instant
 from custodian.plans.policy import ADMIN_ACTION_CUTOFF, RETENTION_CUTOFF
 from custodian.session import new_run_folder
+from custodian.sources.sinks import is_dir
 from custodian.streaming import jobs as J
 from custodian.streaming.sinks import UpsertLog
 
 
 def _src(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """The table as a stream: the files of its folder, or the single file itself."""
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    if is_dir(spark, path):
+        return J.read_stream(spark, path, table, file_glob="*.parquet")
     return J.read_stream(spark, tables_dir, table, file_glob=f"{table}.parquet")
 
 

@@ -29,6 +29,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of ``folder`` (empty when it does not exist), read
     from the file system without a Spark job."""
