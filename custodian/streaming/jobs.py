@@ -25,10 +25,13 @@ from custodian.streaming.sinks import UpsertLog
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Files of ``folder`` (matching ``file_glob``) as a stream with the table's declared schema."""
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[table])
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+                max_files_per_trigger: int | None = 64) -> DataFrame:
+    """Files of ``folder`` (matching ``file_glob``) as a stream with the table's
+    declared schema, oldest first, at most ``max_files_per_trigger`` per
+    micro-batch (``None``: all available)."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("latestFirst", False)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
