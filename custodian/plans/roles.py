@@ -26,7 +26,7 @@ def _role_change(spark: SparkSession, tables_dir: str, cutoff: Instant, keep) ->
                          t.content_items, cutoff, keep)
 
 
-# The id sets of the reassignment, as SQL shared by its reference queries.
+# The id sets of the reassignment, as SQL shared by the SQL statements below.
 ROLE_SETS_SQL = """
 WITH ir AS (SELECT lower(rtrim(i.unique_identifier)) AS k, i.role_id, lower(c.role_name) AS name
             FROM identity_roles i LEFT JOIN role_catalog c USING (role_id)),

@@ -67,7 +67,7 @@ def _b64url(obj) -> str:
     return base64.urlsafe_b64encode(raw).decode().rstrip("=")
 
 
-def reference_claim(token, claim="contactId"):
+def expected_claim(token, claim="contactId"):
     """Plain-Python reading of a token claim, used to check the Spark expression."""
     if token is None:
         return None
@@ -109,13 +109,13 @@ TOKENS = [
 def test_token_claim_made_up_tokens(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(TOKENS)], "i int, t string")
     got = {r.i: r.c for r in df.select("i", token_claim("t").alias("c")).collect()}
-    assert got == {i: reference_claim(t) for i, t in enumerate(TOKENS)}
+    assert got == {i: expected_claim(t) for i, t in enumerate(TOKENS)}
     assert got[0] == "ann" and got[1] is None and got[2] is None
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_token_claim_matches_reference_on_tables(spark, folder):
+def test_token_claim_matches_plain_python_on_tables(spark, folder):
     logins = Tables(spark, f"{data_root()}/{folder}").login_activity
     rows = logins.select("token", token_claim("token").alias("c")).distinct().collect()
-    bad = [(r.token, r.c, reference_claim(r.token)) for r in rows if r.c != reference_claim(r.token)]
+    bad = [(r.token, r.c, expected_claim(r.token)) for r in rows if r.c != expected_claim(r.token)]
     assert not bad, bad[:5]

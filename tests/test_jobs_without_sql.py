@@ -17,12 +17,12 @@ from custodian.plans import scan as SC
 from custodian.sources import Tables
 from custodian.sources.last_logins import LastLoginTable
 from tests.conftest import data_root
-from tests.test_functions import reference_claim
+from tests.test_functions import expected_claim
 
 FOLDERS = ["sf0.01", "odd"]
 
 
-def _merge_groups_reference(rows):
+def _merge_groups_expected(rows):
     parent = {}
 
     def find(x):
@@ -56,7 +56,7 @@ def _merge_groups_reference(rows):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_identity_merge_groups_match_union_find(spark, folder):
     acc = Tables(spark, f"{data_root()}/{folder}").accounts
-    want = _merge_groups_reference([(r[0], r[1]) for r in acc.select("unique_identifier", "email").collect()])
+    want = _merge_groups_expected([(r[0], r[1]) for r in acc.select("unique_identifier", "email").collect()])
     got = {r[0]: (r[1], r[2]) for r in ID.identity_merge_groups(spark, f"{data_root()}/{folder}").collect()}
     assert got == want
 
@@ -105,7 +105,7 @@ def test_login_token_mismatches_brute_force(spark, folder):
     rows = Tables(spark, tables).login_activity.collect()
     want = defaultdict(lambda: [0, None])
     for r in rows:
-        c = reference_claim(r.token)
+        c = expected_claim(r.token)
         if r.unique_identifier is None or c is None:
             continue
         ik = r.unique_identifier.split("\\")[-1].lower().rstrip(" ")
