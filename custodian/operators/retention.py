@@ -73,15 +73,18 @@ def answers_of_stale_responses(responses: DataFrame, answers: DataFrame, cutoff:
         "answer_id", "response_id", "item_id", "deleted")
 
 
-def retention_summary(content: DataFrame, responses: DataFrame, cutoff: Instant) -> DataFrame:
-    """One row: surveys, distinct responses and distinct stale live responses.
+def retention_summary(content: DataFrame, responses: DataFrame, cutoff: Instant,
+                      live_only: bool = True) -> DataFrame:
+    """One row: surveys, distinct responses and distinct stale responses (live
+    ones only, unless ``live_only=False`` as for the REST deletion).
 
     Copies of a response are identical, so one ``distinct`` over the needed
     columns replaces two distinct aggregates (which would double the shuffle).
     """
     n_surveys = content.filter(F.lower("kind") == "survey").select(F.count("*")).scalar()
     r = unique_responses(responses, "last_edit", "deleted")
-    return r.agg(F.count("*").alias("n_responses"), F.count_if(stale_predicate(cutoff)).alias("n_stale")) \
+    stale = stale_predicate(cutoff, live_only)
+    return r.agg(F.count("*").alias("n_responses"), F.count_if(stale).alias("n_stale")) \
         .select(n_surveys.alias("n_surveys"), "n_responses", "n_stale")
 
 

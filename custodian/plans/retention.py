@@ -159,7 +159,7 @@ def response_retention_requests(spark: SparkSession, tables_dir: str, cutoff: In
         F.to_json(F.struct("survey_id", "response_ids")).alias("body"))
     run = Run(spark, out_dir, "response_retention_requests")
     out = run.path
-    summary = ret.retention_summary(t.content_items, responses, cutoff).first()
+    summary = ret.retention_summary(t.content_items, responses, cutoff, live_only=False).first()
     log.info("response retention: %s", summary.asDict())
     write_outbox(requests.withColumn("step", F.lit("bulk_delete_responses")), f"{out}/outbox",
                  order_by=tuple(keys))
