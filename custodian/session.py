@@ -64,3 +64,26 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, never-used folder for one run of ``job`` under the shared root."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{ensure_checkpoint_dir(spark)}/custodian-runs/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_conf(input_bytes: int, total_cores: int,
+                 partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of tables.
+
+    The initial shuffle width gives every partition about ``partition_bytes``
+    of the input (never fewer than three tasks per core); adaptive execution
+    then coalesces small partitions and splits skewed ones at run time, so
+    the width only has to be large enough, not exact.  Scan splits use the
+    same size.
+    """
+    width = max(3 * total_cores, -(-input_bytes // partition_bytes))
+    size = f"{partition_bytes // (1024 * 1024)}m"
+    return {
+        **DEFAULT_CONF,
+        "spark.ui.enabled": "true",
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{4 * partition_bytes // (1024 * 1024)}m",
+    }
