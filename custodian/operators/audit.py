@@ -16,7 +16,7 @@ unpacked with ``inline``, instead of one scan per union branch.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,13 @@ class ActionSource:
     date_col: str
     guard_col: str | None = None
     table: str = "content_items"
+    action_set: str = ""
+
+
+def tag_sources(**sets: tuple[ActionSource, ...]) -> tuple[ActionSource, ...]:
+    """Several action definitions in one list, each action tagged with the
+    name of its definition (column ``action_set``), so one scan serves all."""
+    return tuple(replace(s, action_set=name) for name, sources in sets.items() for s in sources)
 
 
 def _recent_sources(credit_style_editor: bool) -> tuple[ActionSource, ...]:
@@ -91,7 +98,8 @@ def _unpivot(df: DataFrame, sources: tuple[ActionSource, ...], kind_sources: boo
         if s.guard_col:
             cond = cond & F.col(s.guard_col).isNotNull()
         structs.append(F.when(cond, F.struct(
-            name.alias("source"), F.col(s.actor_col).alias("actor"), F.col(s.date_col).alias("at"))))
+            name.alias("source"), F.col(s.actor_col).alias("actor"), F.col(s.date_col).alias("at"),
+            F.lit(s.action_set).alias("action_set"))))
     cols = sorted({c for s in sources for c in (s.actor_col, s.date_col, s.guard_col) if c}
                   | ({"kind"} if kind_sources else set()))
     return (df.select(*cols)
@@ -102,7 +110,7 @@ def _unpivot(df: DataFrame, sources: tuple[ActionSource, ...], kind_sources: boo
 def admin_actions(content: DataFrame, accounts: DataFrame,
                   sources: tuple[ActionSource, ...] = ALL_TIME_ACTION_SOURCES,
                   since: Instant | None = None) -> DataFrame:
-    """All actions ``(source, actor, at, actor_key)`` with a non-NULL actor.
+    """All actions ``(source, actor, at, action_set, actor_key)`` with a non-NULL actor.
 
     With ``since``, rows without any date after it are skipped in the scan;
     the caller still filters the actions themselves by date.

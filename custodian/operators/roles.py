@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from custodian.functions.identity import identity_key
 from custodian.functions.time import Instant, ts
-from custodian.operators.audit import RECENT_ACTION_SOURCES, admin_actions, recent_admin_actors
+from custodian.operators.audit import (
+    ALL_TIME_ACTION_SOURCES, RECENT_ACTION_SOURCES, admin_actions, recent_admin_actors, tag_sources,
+)
 from custodian.schemas import ADMIN_ROLES, BASIC_ROLES, GRANTED_ADMIN_ROLES, KEEP
 
 BUCKETS = ("admins_before", "respondents_before", "keep", "admins_after", "respondents_after")
@@ -318,13 +320,15 @@ def identity_facts(identity_roles: DataFrame, logins: DataFrame, content: DataFr
                          recent_login.alias("recent_login"), action.alias("last_action_at"),
                          recent_action.alias("recent_actor"))
 
-    recent = admin_actions(content, accounts, recent_sources or RECENT_ACTION_SOURCES, since=cutoff).filter(
-        F.col("at") > c)
+    # One scan of the content and account tables serves both definitions.
+    acts = admin_actions(content, accounts, tag_sources(
+        all=ALL_TIME_ACTION_SOURCES, recent=recent_sources or RECENT_ACTION_SOURCES))
+    is_all, is_recent = F.col("action_set") == "all", F.col("action_set") == "recent"
     tagged = (part(identity_roles, identity_key("unique_identifier"), role=F.col("role_id"))
               .unionByName(part(logins, identity_key("unique_identifier"), login=F.col("last_login"),
                                 recent_login=F.coalesce(F.col("last_login") > c, no)))
-              .unionByName(part(admin_actions(content, accounts), F.col("actor_key"), action=F.col("at")))
-              .unionByName(part(recent, F.col("actor_key"), recent_action=F.lit(True))))
+              .unionByName(part(acts, F.col("actor_key"), action=F.when(is_all, F.col("at")),
+                                recent_action=F.coalesce(is_recent & (F.col("at") > c), no))))
     return tagged.filter(F.col("identity_key").isNotNull()).groupBy("identity_key").agg(
         F.sort_array(F.collect_set("role_id")).alias("role_ids"),
         F.max("last_login").alias("last_login"), F.max("recent_login").alias("recent_login"),
