@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custodian.functions.identity import has_domain, identity_key, person_key, strip_domain
+from custodian.operators.components import connected_components
 
 
 @dataclass(frozen=True)
@@ -81,41 +82,23 @@ def email_key(c: Column | str) -> Column:
     return F.when(F.instr(e, "@") > 0, e)
 
 
-def identity_merge_groups(accounts: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_merge_groups(accounts: DataFrame) -> DataFrame:
     """Connected components of accounts linked by user name or e-mail address.
 
-    The links form a bipartite graph of accounts and keys.  Labels start as
-    each account's id and the least label is propagated account -> key ->
-    account until nothing changes; the number of rounds is the component
-    diameter.  Each round is two aggregations (hot keys are pre-aggregated
-    map-side) and one join; lineage is cut by checkpoints in the shared
-    checkpoint folder.
+    Accounts that share a key are linked to the least account with that key,
+    so a key shared by very many accounts makes one link each, and chains of
+    any length are followed.
     """
     ids = accounts.select("unique_identifier").distinct()
-    links = (accounts.select("unique_identifier",
-                             F.array_compact(F.array(
-                                 F.concat(F.lit("u:"), person_key("unique_identifier")),
-                                 F.concat(F.lit("e:"), email_key("email")))).alias("_keys"))
-             .select("unique_identifier", F.explode("_keys").alias("link"))
-             .distinct())
-    links = links.checkpoint()
-    labels = ids.select("unique_identifier", F.col("unique_identifier").alias("label"))
-    for _ in range(max_rounds):
-        key_label = (links.join(labels, "unique_identifier")
-                     .groupBy("link").agg(F.min("label").alias("key_label")))
-        proposed = (links.join(key_label, "link")
-                    .groupBy("unique_identifier").agg(F.min("key_label").alias("proposed")))
-        new_labels = (labels.join(proposed, "unique_identifier", "left")
-                      .select("unique_identifier",
-                              F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                              (F.col("proposed") < F.col("label")).alias("_changed")))
-        new_labels = new_labels.checkpoint()
-        changed = new_labels.filter(F.coalesce("_changed", F.lit(False))).limit(1).count()
-        labels = new_labels.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity groups did not converge")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "unique_identifier", F.col("label").alias("group_id"), "group_size")
+    keys = (accounts.select("unique_identifier",
+                            F.array_compact(F.array(
+                                F.concat(F.lit("u:"), person_key("unique_identifier")),
+                                F.concat(F.lit("e:"), email_key("email")))).alias("_keys"))
+            .select("unique_identifier", F.explode("_keys").alias("key"))
+            .distinct())
+    first = keys.groupBy("key").agg(F.min("unique_identifier").alias("v"))
+    links = keys.join(first, "key").select(F.col("unique_identifier").alias("u"), "v")
+    labels = (ids.join(connected_components(links), F.col("unique_identifier") == F.col("id"), "left")
+              .select("unique_identifier", F.coalesce("component", "unique_identifier").alias("group_id")))
+    sizes = labels.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return labels.join(sizes, "group_id").select("unique_identifier", "group_id", "group_size")
