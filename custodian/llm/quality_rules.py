@@ -37,7 +37,7 @@ RULES = (
     Rule("few_words", 0, "n_words < 50"),
     Rule("repeated_words", 1, "100 * n_repeat_words > 50 * n_words"),
     Rule("symbols", 2, "10 * n_symbols > 3 * n_words"),
-    Rule("duplicate_lines", 3, "n_lines >= 4 and 100 * n_dup_lines > 30 * n_lines"),
+    Rule("duplicate_lines", 3, "n_lines >= 10 and 100 * n_dup_lines > 30 * n_lines"),
     Rule("word_length", 4, "word_chars < 2 * n_words or word_chars > 20 * n_words"),
     Rule("capitals", 5, "n_letters >= 100 and 100 * n_upper > 60 * n_letters"),
 )
