@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodian.llm.forest import Forest
 from custodian.llm.staging import staged
 from custodian.llm.words import blocks, mix, span_keys, window_keys
 from custodian.operators.components import connected_components
@@ -169,18 +170,11 @@ class _Sets:
 
 def linking_pairs(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect the same documents as all links among ``sets`` do."""
-    index, root, out = _Sets(sets), np.arange(len(sets)), []
+    index, forest, out = _Sets(sets), Forest(len(sets)), []
     for query in range(len(sets)):
         partners = index.earlier_partners(query, percent)
-        if not len(partners):
-            continue
-        tops = root[partners]
-        while (up := root[tops] != tops).any():
-            tops[up] = root[tops[up]]
-        root[partners] = tops
-        for top in np.unique(tops):
-            root[top] = query
-            out.append((int(ids[query]), int(ids[partners[np.argmax(tops == top)]])))
+        if len(partners):
+            out += [(int(ids[query]), int(ids[p])) for p in forest.connect(query, partners)]
     return out
 
 
