@@ -8,6 +8,7 @@ reading a text again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -107,6 +108,28 @@ def _measure(texts: pa.Array | pa.ChunkedArray) -> dict[str, np.ndarray]:
     return dict(zip(MEASURES, table, strict=True))
 
 
+def passing_documents(docs: DataFrame, policy: Policy, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs`` that pass ``policy``, with all their columns."""
+    fields = ",".join(f"{m}:bigint" for m in MEASURES)
+
+    @F.arrow_udf(f"struct<{fields}>")
+    def measured(texts: pa.Array) -> pa.Array:
+        found = _measure(texts)
+        return pa.StructArray.from_arrays([pa.array(v) for v in found.values()], names=list(found))
+
+    # The marker column keeps the measurements apart from columns of the same names.
+    measures = docs.withColumn("_measured", measured("text"))
+    return measures.filter(_failed_bits(rules, "_measured.").bitwiseAND(F.lit(policy.mask)) == 0).select(docs.columns)
+
+
+def _failed_bits(rules: tuple[Rule, ...], prefix: str = "") -> Column:
+    bits = F.lit(0).cast("long")
+    for rule in rules:
+        fails = re.sub("|".join(MEASURES), lambda m: prefix + m[0], rule.fails)
+        bits = bits.bitwiseOR(F.when(F.expr(fails), F.lit(1 << rule.bit).cast("long")).otherwise(F.lit(0)))
+    return bits
+
+
 def rule_ledger(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """All columns of ``docs`` but its text, the measurements, and ``failed_bits``.
 
@@ -133,10 +156,7 @@ def rule_ledger(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
                 columns + [pa.array(v) for v in measured.values()], names=[f.name for f in kept] + list(measured))
 
     measured = docs.select(*[_quoted(f.name) for f in kept], "text").mapInArrow(measure, schema)
-    bits = F.lit(0).cast("long")
-    for rule in rules:
-        bits = bits.bitwiseOR(F.when(F.expr(rule.fails), F.lit(1 << rule.bit).cast("long")).otherwise(F.lit(0)))
-    return measured.withColumn("failed_bits", bits)
+    return measured.withColumn("failed_bits", _failed_bits(rules))
 
 
 def _quoted(name: str) -> Column:
