@@ -5,7 +5,8 @@
     python -m custodian scan.extract_emails /data/governance --out /data/reports/emails
 
 The job is ``<module>.<function>`` of ``custodian.plans``; ``--param`` passes
-keyword arguments as text.  With ``--out`` the result is written as Parquet
+keyword arguments: JSON where the value is JSON, else text.  Where a job takes
+a list of names, a single name is a list of one.  With ``--out`` the result is written as Parquet
 to that new path; with ``--show`` the first rows are printed.
 """
 
@@ -13,11 +14,34 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
+import json
+from collections.abc import Callable
 
 from custodian.session import local_session
 from custodian.sources import write_snapshot
 
 
+def job_params(job: Callable, given: list[str]) -> dict[str, object]:
+    """Keyword arguments of ``job`` from ``keyword=value`` texts."""
+    known, params = inspect.signature(job).parameters, {}
+    for text in given:
+        name, _, value = text.partition("=")
+        if name not in known:
+            raise SystemExit(f"{job.__name__} has no parameter {name}")
+        default = known[name].default
+        if isinstance(default, str):
+            params[name] = value
+            continue
+        try:
+            params[name] = json.loads(value)
+        except ValueError:
+            params[name] = value
+        if isinstance(default, (tuple, list, set, frozenset)) and not isinstance(params[name], list):
+            params[name] = [value]
+    return params
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="custodian", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="<module>.<function> of custodian.plans, e.g. retention.expire_responses")
@@ -30,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
 
     module_name, _, func_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"custodian.plans.{module_name}"), func_name)
-    params = dict(p.split("=", 1) for p in args.param)
+    params = job_params(job, args.param)
     if args.master:
         spark = local_session(cores=args.master.removeprefix("local[").rstrip("]"))
     else:

@@ -73,12 +73,12 @@ def failed_requests_by_step(outcomes: DataFrame) -> DataFrame:
         F.count_if(F.col("attempts") >= 2).alias("n_retried"))
 
 
-def retry_queue(outcomes: DataFrame, max_attempts: int = 3) -> DataFrame:
-    """Per request key the next action of a sender: ``done`` after success,
-    ``retry`` while failed or pending and under ``max_attempts``, else ``give_up``."""
+def retry_queue(outcomes: DataFrame) -> DataFrame:
+    """Per request key the next action of a sender: ``done`` after success, else ``retry``.
+
+    The number of attempts is returned beside it, so the caller decides when to stop."""
     latest = latest_outcomes(outcomes)
-    action = (F.when(F.col("status") == "succeeded", F.lit("done"))
-              .when(F.col("attempts") < max_attempts, F.lit("retry")).otherwise(F.lit("give_up")))
+    action = F.when(F.col("status") == "succeeded", F.lit("done")).otherwise(F.lit("retry"))
     method = F.substring_index("request_key", " ", 1)
     resource = F.expr("substr(request_key, length(substring_index(request_key, ' ', 1)) + 2)")
     return latest.select("request_key", method.alias("method"), resource.alias("resource"),

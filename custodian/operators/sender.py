@@ -39,18 +39,20 @@ def http_transport(base_url: str, token: str | None = None, timeout: float = 30.
             with urllib.request.urlopen(req, timeout=timeout) as resp:
                 return resp.status, None
         except urllib.error.HTTPError as exc:
-            return exc.code, exc.read().decode("utf-8", "replace")[:10_000]
+            return exc.code, exc.read().decode("utf-8", "replace")
         except (urllib.error.URLError, TimeoutError) as exc:
             return None, str(exc)
     return send
 
 
-def send_requests(requests: DataFrame, make_transport: Callable[[], Transport], max_attempts: int = 3,
-                  backoff_seconds: float = 0.0) -> DataFrame:
-    """Send ``(request_key, method, resource, body)`` rows; returns the outcome log.
+def send_requests(requests: DataFrame, make_transport: Callable[[], Transport], log_path: str,
+                  max_attempts: int = 3, backoff_seconds: float = 0.0) -> DataFrame:
+    """Send ``(request_key, method, resource, body)`` rows once and return the saved outcome log.
 
-    ``make_transport`` is called once per task, on the executor.  A request
-    is retried while it fails (non-2xx or no reply), up to ``max_attempts``.
+    The log is written to ``log_path``, which must be new; reading the result
+    reads the log and sends nothing.  ``make_transport`` is called once per
+    task, on the executor.  A request is retried while it fails (non-2xx or
+    no reply), up to ``max_attempts``.  Rows of a partition are sent in order.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         send = make_transport()
@@ -72,9 +74,10 @@ def send_requests(requests: DataFrame, make_transport: Callable[[], Transport],
     if "request_key" in requests.columns:
         key = F.coalesce(F.col("request_key"), key)
     cols = requests.select(key.alias("request_key"), "method", "resource", F.col("body").cast("string").alias("body"))
-    return cols.mapInPandas(run, OUTCOME_SCHEMA)
+    cols.mapInPandas(run, OUTCOME_SCHEMA).write.mode("errorifexists").parquet(log_path)
+    return requests.sparkSession.read.parquet(log_path)
 
 
 def read_outbox(spark, path: str) -> DataFrame:
     """The requests of an outbox folder written by ``write_outbox``."""
-    return spark.read.schema("method string, resource string, body string, step string").json(path)
+    return spark.read.schema("request_key string, method string, resource string, body string, step string").json(path)

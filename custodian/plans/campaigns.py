@@ -30,7 +30,7 @@ def invitation_campaign_requests(spark: SparkSession, tables_dir: str, now: Inst
     if n_invalid:
         log.warning("%d recipients are not Valid; scheduling goes ahead", n_invalid)
     requests = CA.invitation_campaign_requests(t.invitation_campaigns, t.invitation_recipients, now)
-    write_outbox(requests.repartition("campaign_id"), f"{out}/outbox", order_by=("campaign_id",))
+    write_outbox(requests, f"{out}/outbox", together="campaign_id")
     run.complete(invalid_recipients=n_invalid)
     return spark.read.schema(
         "campaign_id bigint, method string, resource string, body string, step int").json(

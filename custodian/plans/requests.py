@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from custodian.operators import requests as RQ
 from custodian.sources import Tables
 
-MAX_ATTEMPTS = 3
 
 
 def failed_requests_by_step(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +32,7 @@ FROM s GROUP BY 1
 """
 
 
-def send_outbox_requests(spark: SparkSession, tables_dir: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def send_outbox_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sender's log condensed to one outcome per request, with the next
-    action: done, retry (failed or unanswered, under ``max_attempts``) or give up."""
-    return RQ.retry_queue(Tables(spark, tables_dir).api_outcomes, max_attempts)
+    action: done, or retry when failed or unanswered."""
+    return RQ.retry_queue(Tables(spark, tables_dir).api_outcomes)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodian.functions.time import Instant
@@ -220,14 +220,35 @@ WHERE lower(r.role_name) = 'respondent'
 """
 
 
+def add_request_key() -> Column:
+    """The key of the request that adds ``member_key`` to ``group_name``; its reply carries the same."""
+    return F.concat(F.lit("PUT /api/v1/contact-groups/"), F.col("group_name"), F.lit("/members/"), F.col("member_key"))
+
+
+def finish_role_group(members: DataFrame, replies: DataFrame) -> DataFrame:
+    """The final membership request of each group of ``members(group_name, member_key)``.
+
+    It lists exactly the members whose own add request succeeded in
+    ``replies``.  A group without any has no row and so is never emptied.
+    """
+    requested = members.groupBy("group_name").agg(F.count("*").alias("n_requested"))
+    accepted = group_membership(members.withColumn("request_key", add_request_key()), replies)
+    return requested.join(accepted, "group_name").select(
+        "group_name", "n_requested", F.col("n_members").cast("long").alias("n_accepted"), F.lit("PUT").alias("method"),
+        F.lit("/api/v1/contact-groups/{group_id}/members").alias("resource"), "body")
+
+
 def create_role_group(spark: SparkSession, tables_dir: str, role_name: str = GROUP_ROLE,
                       group_name: str = GROUP_NAME, out_dir: str | None = None) -> DataFrame:
     """A contact group of every holder of ``role_name``, with its requests.
 
     The outbox holds the group creation (step ``create_group``), one
-    add-member request per member (``add_member``) and the final membership
-    request (``set_members``) listing only members whose add succeeded in the
-    reply log.
+    add-member request per member (``add_member``), each with a
+    ``request_key`` of its own, and the final membership request
+    (``set_members``) of the members whose add succeeded in the reply log.
+    While no add has succeeded there is no final request, so sending the
+    outbox never empties the group; ``finish_role_group`` makes it from later
+    replies.
     """
     t = Tables(spark, tables_dir)
     run = Run(spark, out_dir, "create_role_group")
@@ -242,15 +263,11 @@ def create_role_group(spark: SparkSession, tables_dir: str, role_name: str = GRO
     resource = F.lit("/api/v1/contact-groups/{group_id}/members")
     adds = members.select(
         F.lit("add_member").alias("step"), F.lit("PUT").alias("method"), resource.alias("resource"),
-        F.to_json(F.array("member_key")).alias("body"), "group_name", "member_key",
-        F.concat(F.lit("PUT /api/v1/contact-groups/"), F.col("group_name"), F.lit("/members/"),
-                 F.col("member_key")).alias("request_key"))
-    final = group_membership(adds.select("group_name", "member_key", "request_key"), t.api_outcomes)
-    final_req = members.select("group_name").distinct().join(final, "group_name", "left").select(
-        F.lit("set_members").alias("step"), F.lit("PUT").alias("method"), resource.alias("resource"),
-        F.coalesce("body", F.lit("[]")).alias("body"))
-    outbox = (create.unionByName(adds.select("step", "method", "resource", "body"))
-              .unionByName(final_req))
+        F.to_json(F.array("member_key")).alias("body"), add_request_key().alias("request_key"))
+    final_req = finish_role_group(members, t.api_outcomes).select(
+        F.lit("set_members").alias("step"), "method", "resource", "body")
+    outbox = (create.unionByName(adds, allowMissingColumns=True)
+              .unionByName(final_req, allowMissingColumns=True))
     write_outbox(outbox, f"{out}/outbox")
     run.complete(role=role_name, group=group_name)
     return members

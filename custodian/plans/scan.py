@@ -101,17 +101,18 @@ def backfill_device_info(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Overwrite device answers with the observed user agent.
 
     The full answer table, other answers unchanged, is written to a new
-    path; the device answers with their ``changed`` flag are returned.
+    path with its own columns only; the device answers with their ``changed``
+    flag go to a table beside it and are returned.
     """
     t = Tables(spark, tables_dir)
     run = Run(spark, out_dir, "backfill_device_info")
     out = run.path
     full = SC.backfill_device_answers(t.response_answers, t.survey_responses)
-    write_snapshot(full, f"{out}/response_answers")
+    write_snapshot(full.drop("changed"), f"{out}/response_answers.parquet")
+    write_snapshot(full.filter(F.col("item_id") == SC.DEVICE_ITEM_ID).select(
+        "answer_id", "response_id", "answer_text", "changed"), f"{out}/device_answers")
     run.complete()
-    written = spark.read.parquet(f"{out}/response_answers")
-    return written.filter(F.col("item_id") == SC.DEVICE_ITEM_ID).select(
-        "answer_id", "response_id", "answer_text", "changed")
+    return spark.read.parquet(f"{out}/device_answers")
 
 
 BACKFILL_DEVICE_INFO_SQL = """

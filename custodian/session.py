@@ -71,13 +71,11 @@ def cluster_conf(input_bytes: int, total_cores: int,
     """Settings for a cluster run over ``input_bytes`` of tables.
 
     The initial shuffle width gives every partition about ``partition_bytes``
-    of the input, between three and ten tasks per core (more would only grow
-    the shuffle bookkeeping, since shuffles carry projected columns, not whole
-    rows); adaptive execution then coalesces small partitions and splits
+    of the input, and at least three tasks per core; adaptive execution then coalesces small partitions and splits
     skewed ones at run time, so the width only has to be large enough, not
     exact.  Scan splits use the same size.
     """
-    width = max(3 * total_cores, min(-(-input_bytes // partition_bytes), 10 * total_cores))
+    width = max(3 * total_cores, -(-input_bytes // partition_bytes))
     size = f"{partition_bytes // (1024 * 1024)}m"
     return {
         **DEFAULT_CONF,

@@ -71,13 +71,20 @@ def write_id_lists(df: DataFrame, id_col: str, flag_col: str,
     return flagged_path, other_path
 
 
-def write_outbox(requests: DataFrame, path: str, order_by: tuple[str, ...] = ()) -> str:
-    """Write change requests ``(step, method, resource, body, ...)`` as JSON, one
-    file set per step.  Nothing is sent; a sender reads the outbox later."""
-    out = requests
-    if order_by:
-        out = out.sortWithinPartitions(*order_by)
-    out.write.mode("errorifexists").partitionBy("step").json(path)
+def write_outbox(requests: DataFrame, path: str, order_by: tuple[str, ...] = (),
+                 together: str | None = None) -> str:
+    """Write change requests ``(step, method, resource, body, ...)`` as JSON.
+
+    One folder for each step, each file ordered by ``order_by``; or, with a column as ``together``, all requests
+    of one value in one file in order of their steps.  Nothing is sent; a
+    sender reads the outbox later.
+    """
+    if together:
+        ordered = requests.repartition(together).sortWithinPartitions(together, "step")
+        ordered.write.mode("errorifexists").json(path)
+    else:
+        ordered = requests.sortWithinPartitions(*order_by) if order_by else requests
+        ordered.write.mode("errorifexists").partitionBy("step").json(path)
     return path
 
 

@@ -206,7 +206,7 @@ def test_writing_job_reruns_after_a_stop_and_refuses_a_finished_output(spark, sc
     assert marker.affected_responses == "0"
 
 
-def test_sender_retries_and_logs_every_attempt(spark):
+def test_sender_retries_and_logs_every_attempt(spark, scratch):
     from custodian.operators.requests import reconcile_outcomes
     from custodian.operators.sender import send_requests
 
@@ -215,9 +215,11 @@ def test_sender_retries_and_logs_every_attempt(spark):
         seen = {}
 
         def send(method, resource, body):
+            with open(f"{scratch}/sent", "a") as sent:
+                sent.write(resource + "\n")
             seen[resource] = seen.get(resource, 0) + 1
             if resource.startswith("/api/v1/reports/"):
-                return (500, "boom") if seen[resource] == 1 else (204, None)
+                return (500, "boom" * 5000) if seen[resource] == 1 else (204, None)
             if resource.startswith("/api/v1/contacts/"):
                 return None, "timeout"
             return 200, None
@@ -227,7 +229,9 @@ def test_sender_retries_and_logs_every_attempt(spark):
         [("DELETE", "/api/v1/reports/1", None), ("DELETE", "/api/v1/surveys/2", None),
          ("PUT", "/api/v1/contacts/bo/roles", '["Respondent"]')],
         "method string, resource string, body string").repartition(1)
-    log = send_requests(reqs, make_transport, max_attempts=3).cache()
+    log = send_requests(reqs, make_transport, f"{scratch}/replies", max_attempts=3)
+    assert log.count() == log.count() == len(open(f"{scratch}/sent").readlines()) == 6
+    assert log.filter("http_status = 500").first().error == "boom" * 5000
     attempts = {r[0]: r[1] for r in log.groupBy("request_key").count().collect()}
     assert attempts == {"DELETE /api/v1/reports/1": 2, "DELETE /api/v1/surveys/2": 1,
                         "PUT /api/v1/contacts/bo/roles": 3}

@@ -207,9 +207,9 @@ def test_send_outbox_requests_retry_queue(spark):
         .withColumn("attempted_at", F.col("attempted_at").cast("timestamp_ntz"))
     from custodian.operators.requests import retry_queue
     got = {r.request_key: (r.attempts, r.status, r.next_action, r.last_error, r.step, r.resource)
-           for r in retry_queue(df, 3).collect()}
+           for r in retry_queue(df).collect()}
     assert got["DELETE /api/v1/reports/1"][:3] == (2, "succeeded", "done")
     assert got["DELETE /api/v1/reports/2"][:4] == (1, "failed", "retry", "e1")
     assert got["PUT /api/v1/contacts/CORP\\bo/roles"] == (
-        3, "failed", "give_up", "e3", "replace_roles", "/api/v1/contacts/CORP\\bo/roles")
+        3, "failed", "retry", "e3", "replace_roles", "/api/v1/contacts/CORP\\bo/roles")
     assert RQ.send_outbox_requests(spark, f"{data_root()}/sf0.01").count() > 0
