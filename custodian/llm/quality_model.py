@@ -35,7 +35,8 @@ def _features(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     bucket = lambda x: (x >> spread).astype(np.int32)
     yield bucket(keys), np.stack((first[:-1], first[1:]))
     # A pair is known by the difference of its keys, so all immediate repeats are one feature.
-    yield bucket(mix(keys[1:] - keys[:-1])), np.stack((first[:-1], np.maximum(first[1:] - 1, first[:-1])))
+    low = np.minimum(first[:-1], max(len(keys) - 1, 0))
+    yield bucket(mix(keys[1:] - keys[:-1])), np.stack((low, np.maximum(first[1:] - 1, low)))
     runs = window_keys(block.data.astype(np.uint64) + np.uint64(1), 4)
     low = np.minimum(block.bounds[:-1], len(runs))
     yield bucket(runs), np.stack((low, np.clip(block.bounds[1:] - 3, low, len(runs))))
