@@ -42,6 +42,13 @@ class MergeCounter(dict):
         self.rules = Tokenizer.from_file(path)
         special = sorted((t["content"] for t in described["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self.marks = [t.lower().encode() for t in special]
+        self.folds_case = self._pieces("AZaz") == self._pieces("azaz")
+        self.parts_signs = all(self._pieces(f"ab{sign}") == ["ab", sign] for sign in ".,")
+
+    def _pieces(self, text: str) -> list[str]:
+        normal = self.rules.normalizer.normalize_str(text)
+        return [piece for piece, _ in self.rules.pre_tokenizer.pre_tokenize_str(normal)]
 
     def count_piece(self, piece: str) -> int:
         """Tokens of one run of letters, digits or signs, given as byte-level symbols."""
@@ -74,18 +81,24 @@ class MergeCounter(dict):
     def __missing__(self, word: bytes) -> int:
         if word.isalpha() and word.islower():
             count = self.count_piece(word.decode())
+        elif self.parts_signs and word[-1:] in (b".", b",") and word[:-1].isalpha() and word.islower():
+            count = self[word[:-1]] + self.count_piece(chr(word[-1]))
         else:
             text = word.decode("utf-8", "replace")
             count = len(self.special.findall(text))
             for part in self.special.split(text):
-                pieces = self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(part))
-                count += sum(self.count_piece(piece) for piece, _ in pieces)
+                count += sum(map(self.count_piece, self._pieces(part)))
         if len(self) >= KNOWN_WORDS:
             self.clear()
         self[word] = count
         return count
 
     def count(self, text: bytes) -> int:
+        if self.folds_case:
+            folded = text.lower()
+            # The strings of special tokens are told from others by their case.
+            if not any(mark in folded for mark in self.marks):
+                text = folded
         return sum(map(self.__getitem__, text.split()))
 
 
