@@ -23,8 +23,16 @@ def token_claim(token: Column | str, claim: str = "contactId") -> Column:
         F.concat(payload, F.repeat(F.lit("="), (4 - F.length(payload) % 4) % 4)))
     raw = F.try_to_binary(padded, F.lit("base64"))
     text = _utf8_or_null(raw)
-    json_text = F.when(F.ltrim(text).startswith("{"), text)
-    return F.get_json_object(json_text, f"$.{claim}")
+    parsed, path = F.try_parse_json(text), f"$.{claim}"
+    is_text = F.schema_of_variant(F.try_variant_get(parsed, path, "variant")) == "STRING"
+    return F.when(_nothing_follows(text) & is_text, F.try_variant_get(parsed, path, "string"))
+
+
+def _nothing_follows(text: Column) -> Column:
+    # Parsers stop after the first value.  A checksum set behind the text is the
+    # next one in a list only if the text holds nothing else.
+    seal = F.md5(text)
+    return F.get_json_object(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "$[1]") == seal
 
 
 def _utf8_or_null(raw: Column) -> Column:

@@ -35,22 +35,23 @@ def survey_ids(content: DataFrame) -> DataFrame:
 def with_purge_step(content: DataFrame, cutoff: Instant) -> DataFrame:
     """``content`` plus ``purge_step`` (1-4, NULL when not planned) and ``purge_mode``.
 
-    One join only: invitations are matched to the survey list to know whether
-    their parent survey is listed; every other rule is row-local.
+    Only old invitations of some survey are joined, to know whether that
+    survey is listed; every other row is decided by itself.
     """
     c = ts(cutoff)
-    parents = survey_ids(content).withColumn("_parent_listed", F.lit(True))
-    df = content.join(parents, content["survey_id"] == parents["_parent_id"], "left").drop("_parent_id")
-    step = (
-        F.when(_kind("invitation") & _true(F.col("last_sent") < c) & _true(F.col("_parent_listed")), 1)
-        .when(_kind("report") & _true(F.lower("report_type") == "dashboard")
-              & _true(F.col("modified_at") < c), 2)
+    old_invitation = _true(_kind("invitation") & (F.col("last_sent") < c) & F.col("survey_id").isNotNull())
+    parents = survey_ids(content).withColumn("_step", F.lit(1))
+    invitations = content.filter(old_invitation).join(
+        parents, F.col("survey_id") == F.col("_parent_id"), "left").drop("_parent_id")
+    others = content.filter(~old_invitation).withColumn("_step", (
+        F.when(_kind("report") & _true(F.lower("report_type") == "dashboard")
+               & _true(F.col("modified_at") < c), 2)
         .when(_kind("survey") & _true(F.col("created_at") < c), 3)
         .when(_kind("styletemplate") & _true(F.col("created_at") < c) & _true(F.col("is_editable"))
               & _true(~F.col("in_use")) & ~_true(F.lower("name") == "default"), 4)
-    )
-    mode = F.when(step == 3, F.lit("soft")).when(step.isNotNull(), F.lit("hard"))
-    return df.withColumns({"purge_step": step.cast("int"), "purge_mode": mode}).drop("_parent_listed")
+    ))
+    mode = F.when(F.col("purge_step") == 3, F.lit("soft")).when(F.col("purge_step").isNotNull(), F.lit("hard"))
+    return invitations.unionByName(others).withColumnRenamed("_step", "purge_step").withColumn("purge_mode", mode)
 
 
 def _planned(content: DataFrame, cutoff: Instant, step: int) -> DataFrame:

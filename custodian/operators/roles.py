@@ -51,19 +51,6 @@ def role_members(identity_roles: DataFrame, catalog: DataFrame, role_names: Iter
             .filter(F.col("identity_key").isNotNull()).distinct())
 
 
-def current_admins(identity_roles: DataFrame, catalog: DataFrame,
-                   admin_roles: Iterable[str] = ADMIN_ROLES) -> DataFrame:
-    return role_members(identity_roles, catalog, admin_roles)
-
-
-def current_respondents(identity_roles: DataFrame, catalog: DataFrame,
-                        admin_roles: Iterable[str] = ADMIN_ROLES,
-                        basic_roles: Iterable[str] = BASIC_ROLES) -> DataFrame:
-    """Holders of a basic role who hold no admin role."""
-    return role_members(identity_roles, catalog, basic_roles).join(
-        current_admins(identity_roles, catalog, admin_roles), "identity_key", "left_anti")
-
-
 def recent_logins(logins: DataFrame, ids: DataFrame, cutoff: Instant) -> DataFrame:
     """Sign-in rows after the cutoff of the given identities, not deduplicated."""
     keys = ids.select(identity_key("unique_identifier").alias("_key")).distinct()
@@ -72,38 +59,15 @@ def recent_logins(logins: DataFrame, ids: DataFrame, cutoff: Instant) -> DataFra
             .join(keys, "_key", "left_semi").drop("_key"))
 
 
-def recent_login_keys(logins: DataFrame, cutoff: Instant) -> DataFrame:
-    return (logins.filter(F.col("last_login") > ts(cutoff))
-            .select(identity_key("unique_identifier").alias("identity_key"))
-            .filter(F.col("identity_key").isNotNull()).distinct())
-
-
-def target_admins(logins: DataFrame, all_time_actor_keys: DataFrame, keep: DataFrame,
-                  cutoff: Instant) -> DataFrame:
-    """Keys with a recent sign-in and some past admin-like action, not kept."""
-    return (recent_login_keys(logins, cutoff)
-            .join(all_time_actor_keys, "identity_key", "left_semi")
-            .join(keep, "identity_key", "left_anti"))
-
-
-def target_respondents(accounts: DataFrame, admins_after: DataFrame, keep: DataFrame) -> DataFrame:
-    """Account keys that are neither target admins nor kept."""
-    return (accounts.select(identity_key("unique_identifier").alias("identity_key"))
-            .filter(F.col("identity_key").isNotNull()).distinct()
-            .join(admins_after, "identity_key", "left_anti")
-            .join(keep, "identity_key", "left_anti"))
-
-
 class RoleChange:
     """The id sets of a role reassignment, computed once and shared by the
     preview, the new role table and the grant and revoke lists.
 
-    Every identity source (role rows, accounts, sign-ins, all-time actors,
-    the keep list) is reduced to tagged keys and combined in **one**
-    aggregation into a per-key status table that also holds each key's role
-    ids (bounded by the catalog) and last sign-in.  Each of the five sets is
-    a filter of that table, and the new, granted and revoked role rows are
-    array differences on it, so no join on identities is needed at all.
+    Accounts, sign-ins, all-time actors and the keep list are reduced to
+    tagged keys in one aggregation and joined, key by key, with the role ids
+    each key holds (bounded by the catalog).  Each of the five sets is a
+    filter of that status table, and the new, granted and revoked role rows
+    are array differences on it.
     """
 
     def __init__(self, spark: SparkSession, identity_roles: DataFrame, catalog: DataFrame,
@@ -142,10 +106,6 @@ class RoleChange:
         return self.status.filter(f"has_admin_role AND ({_RESPONDENT_AFTER})").select(
             "identity_key", F.array_sort(F.array_intersect("role_ids", ids)).alias("admin_role_ids"))
 
-    def protected(self, protect_admins: bool = True) -> DataFrame:
-        cond = "kept OR has_admin_role" if protect_admins else "kept"
-        return self.status.filter(cond).select("identity_key")
-
     def _with_new_ids(self, protect_admins: bool, admin_grant: Iterable[str],
                       basic_grant: Iterable[str]) -> DataFrame:
         empty = F.array().cast("array<int>")
@@ -184,15 +144,24 @@ class RoleChange:
 
 _ADMIN_AFTER = "recent_login AND is_actor AND NOT kept"
 _RESPONDENT_AFTER = "has_account AND NOT (recent_login AND is_actor) AND NOT kept"
-_FLAGS = ("has_admin_role", "has_basic_role", "has_account", "recent_login", "is_actor", "kept")
+_FLAGS = ("has_account", "recent_login", "is_actor", "kept")
 
 
-def _tagged(df: DataFrame, key: F.Column, role_id: F.Column | None = None,
-            last_login: F.Column | None = None, **flags: F.Column) -> DataFrame:
+def _tagged(df: DataFrame, key: F.Column, last_login: F.Column | None = None, **flags: F.Column) -> DataFrame:
     cols = [F.coalesce(flags[f], F.lit(False)).alias(f) if f in flags else F.lit(False).alias(f) for f in _FLAGS]
-    role = role_id if role_id is not None else F.lit(None).cast("int")
     login = last_login if last_login is not None else F.lit(None).cast("timestamp_ntz")
-    return df.select(key.alias("identity_key"), *cols, role.alias("role_id"), login.alias("last_login"))
+    return df.select(key.alias("identity_key"), *cols, login.alias("last_login"))
+
+
+def _with_held_roles(activity: DataFrame, held: DataFrame) -> DataFrame:
+    """One row per key of either side; keys without role rows have an empty ``role_ids``.
+
+    Both sides hold one row per key and are already dealt out by it, so the
+    join moves nothing.  Only role rows are ever collected into sets; sign-ins
+    and actions, of which one key may have very many, are plain maxima.
+    """
+    return activity.join(held, "identity_key", "full_outer").withColumn(
+        "role_ids", F.coalesce("role_ids", F.array().cast("array<int>")))
 
 
 def role_status(identity_roles: DataFrame, catalog: DataFrame, logins: DataFrame, accounts: DataFrame,
@@ -201,11 +170,11 @@ def role_status(identity_roles: DataFrame, catalog: DataFrame, logins: DataFrame
     """One row per identity key with the flags the reassignment needs, the
     role ids the key holds and its last sign-in."""
     names = catalog.select("role_id", F.lower("role_name").alias("_name"))
-    ir = identity_roles.join(names, "role_id", "left")
+    named = {"has_admin_role": admin_roles, "has_basic_role": basic_roles}
+    held = (_key_roles(identity_roles).join(names, "role_id", "left").groupBy("identity_key").agg(
+        *[F.max(F.col("_name").isin(*_lower_names(roles))).alias(flag) for flag, roles in named.items()],
+        F.sort_array(F.collect_set("role_id")).alias("role_ids")))
     parts = [
-        _tagged(ir, identity_key("unique_identifier"), role_id=F.col("role_id"),
-                has_admin_role=F.col("_name").isin(*_lower_names(admin_roles)),
-                has_basic_role=F.col("_name").isin(*_lower_names(basic_roles))),
         _tagged(accounts, identity_key("unique_identifier"), has_account=F.lit(True)),
         _tagged(logins, identity_key("unique_identifier"), last_login=F.col("last_login"),
                 recent_login=F.col("last_login") > ts(cutoff)),
@@ -215,10 +184,11 @@ def role_status(identity_roles: DataFrame, catalog: DataFrame, logins: DataFrame
     tagged = parts[0]
     for p in parts[1:]:
         tagged = tagged.unionByName(p)
-    return (tagged.filter(F.col("identity_key").isNotNull())
-            .groupBy("identity_key").agg(*[F.max(f).alias(f) for f in _FLAGS],
-                                         F.sort_array(F.collect_set("role_id")).alias("role_ids"),
-                                         F.max("last_login").alias("last_login")))
+    activity = (tagged.filter(F.col("identity_key").isNotNull())
+                .groupBy("identity_key").agg(*[F.max(f).alias(f) for f in _FLAGS],
+                                             F.max("last_login").alias("last_login")))
+    status = _with_held_roles(activity, held)
+    return status.withColumns({f: F.coalesce(f, F.lit(False)) for f in (*named, *_FLAGS)})
 
 
 def _role_id_array(catalog: DataFrame, role_names: Iterable[str]) -> F.Column:
@@ -238,13 +208,6 @@ def grant_roles(keys: DataFrame, catalog: DataFrame, role_names: Iterable[str])
     return keys.select("identity_key", F.explode(_role_id_array(catalog, role_names)).alias("role_id"))
 
 
-def revoke_roles(identity_roles: DataFrame, protected: DataFrame) -> DataFrame:
-    """Role rows of protected keys, plus rows with a NULL identity."""
-    ir = identity_roles.withColumn("identity_key", identity_key("unique_identifier"))
-    kept = ir.join(protected, "identity_key", "left_semi")
-    return kept.unionByName(ir.filter(F.col("identity_key").isNull())).drop("identity_key")
-
-
 # Demotion --------------------------------------------------------------------
 
 def demotion_candidates(accounts: DataFrame, content: DataFrame, cutoff: Instant,
@@ -304,19 +267,17 @@ def _key_roles(identity_roles: DataFrame) -> DataFrame:
 
 def identity_facts(identity_roles: DataFrame, logins: DataFrame, content: DataFrame, accounts: DataFrame,
                    cutoff: Instant, recent_sources=None) -> DataFrame:
-    """Per identity key, in one aggregation over a tagged union of all sources:
-    held role ids, last sign-in, whether one is after the cutoff, last
-    admin-like action of any date, and whether one is recent.
+    """Per identity key: held role ids, last sign-in, whether one is after the
+    cutoff, last admin-like action of any date, and whether one is recent.
 
-    Role id sets are bounded by the catalog; every other fact is a max, so a
-    key that holds a large share of the sign-ins is reduced map-side.
+    Sign-ins and actions are reduced to maxima in one aggregation, map-side
+    first, so a key that holds a large share of them is no burden.
     """
     c = ts(cutoff)
-    null_int, null_ts = F.lit(None).cast("int"), F.lit(None).cast("timestamp_ntz")
-    no = F.lit(False)
+    null_ts, no = F.lit(None).cast("timestamp_ntz"), F.lit(False)
 
-    def part(df, key, role=null_int, login=null_ts, recent_login=no, action=null_ts, recent_action=no):
-        return df.select(key.alias("identity_key"), role.alias("role_id"), login.alias("last_login"),
+    def part(df, key, login=null_ts, recent_login=no, action=null_ts, recent_action=no):
+        return df.select(key.alias("identity_key"), login.alias("last_login"),
                          recent_login.alias("recent_login"), action.alias("last_action_at"),
                          recent_action.alias("recent_actor"))
 
@@ -324,15 +285,16 @@ def identity_facts(identity_roles: DataFrame, logins: DataFrame, content: DataFr
     acts = admin_actions(content, accounts, tag_sources(
         all=ALL_TIME_ACTION_SOURCES, recent=recent_sources or RECENT_ACTION_SOURCES))
     is_all, is_recent = F.col("action_set") == "all", F.col("action_set") == "recent"
-    tagged = (part(identity_roles, identity_key("unique_identifier"), role=F.col("role_id"))
-              .unionByName(part(logins, identity_key("unique_identifier"), login=F.col("last_login"),
-                                recent_login=F.coalesce(F.col("last_login") > c, no)))
+    tagged = (part(logins, identity_key("unique_identifier"), login=F.col("last_login"),
+                   recent_login=F.coalesce(F.col("last_login") > c, no))
               .unionByName(part(acts, F.col("actor_key"), action=F.when(is_all, F.col("at")),
                                 recent_action=F.coalesce(is_recent & (F.col("at") > c), no))))
-    return tagged.filter(F.col("identity_key").isNotNull()).groupBy("identity_key").agg(
-        F.sort_array(F.collect_set("role_id")).alias("role_ids"),
+    activity = tagged.filter(F.col("identity_key").isNotNull()).groupBy("identity_key").agg(
         F.max("last_login").alias("last_login"), F.max("recent_login").alias("recent_login"),
         F.max("last_action_at").alias("last_action_at"), F.max("recent_actor").alias("recent_actor"))
+    held = _key_roles(identity_roles).groupBy("identity_key").agg(
+        F.sort_array(F.collect_set("role_id")).alias("role_ids"))
+    return _with_held_roles(activity, held)
 
 
 def _accounts_with_facts(accounts: DataFrame, facts: DataFrame) -> DataFrame:

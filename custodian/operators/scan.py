@@ -66,10 +66,8 @@ def survey_pii_exposure(content: DataFrame, exports: DataFrame, responses: DataF
          .otherwise(F.array().cast("array<string>"))).alias("email"))
         .select("survey_id", "email", F.lit(True).alias("_export")))
     found = extract_emails(answers, "response_id", "answer_text", pattern)
-    # Addresses in answers are rare: reduce the responses to those holding a
-    # match before deduplicating them, so the response table is not shuffled.
-    owners = (responses.select("response_id", "survey_id")
-              .join(found.select("response_id").distinct(), "response_id", "left_semi").distinct())
+    # Two numbers a response; the answers, the largest table, are read once.
+    owners = responses.select("response_id", "survey_id").distinct()
     answer_matches = (found.join(owners, "response_id")
                       .select("survey_id", "email", F.lit(False).alias("_export")))
     per_survey = export_matches.unionByName(answer_matches).groupBy("survey_id").agg(

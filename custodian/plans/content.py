@@ -67,11 +67,11 @@ def purge_content(spark: SparkSession, tables_dir: str, cutoff: Instant = PURGE_
     sizes = {r["kind"]: r["n"] for r in plan.groupBy("kind").agg(F.count("*").alias("n")).collect()}
     approved = tuple(k for k in C.STEPS.values() if approve(k, sizes.get(k, 0)))
     log.info("purge plan %s; approved %s", sizes, approved)
-    write_snapshot(C.purge_content(content, cutoff, approved), f"{out}/content_items")
+    write_snapshot(C.purge_content(content, cutoff, approved), f"{out}/content_items.parquet")
     hard = plan.filter(F.col("kind").isin(*approved) & (F.col("mode") == "hard"))
     write_outbox(C.purge_requests(hard), f"{out}/outbox", order_by=("item_id",))
     run.complete(approved=",".join(approved))
-    return spark.read.schema(TABLE_SCHEMAS["content_items"]).parquet(f"{out}/content_items")
+    return spark.read.schema(TABLE_SCHEMAS["content_items"]).parquet(f"{out}/content_items.parquet")
 
 
 PURGE_CONTENT_SQL = _PLAN_SQL_BODY + """

@@ -27,7 +27,7 @@ def migrate_identities(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = run.path
     for name, df in tables.items():
         specs = tuple(c for c in ID.MIGRATED_COLUMNS if c.table == name)
-        write_snapshot(ID.migrate_table(df, specs), f"{out}/tables/{name}")
+        write_snapshot(ID.migrate_table(df, specs), f"{out}/{name}.parquet")
     write_snapshot(ID.rewritten_values(tables), f"{out}/rewritten_values")
     report = spark.read.parquet(f"{out}/rewritten_values")
     write_lines(ID.converted_usernames(report), "username", f"{out}/usernames")

@@ -112,8 +112,8 @@ def expire_responses(spark: SparkSession, tables_dir: str, cutoff: Instant = RET
                      now: Instant = NOW, out_dir: str | None = None) -> DataFrame:
     """Soft-delete stale live responses and cascade the flag to their answers.
 
-    Writes ``responses`` and ``answers`` under a new version folder (an
-    existing one is refused), counts the affected responses while writing,
+    Writes both tables, under the names that jobs read, to a new version
+    folder (an existing one is refused), counts the affected responses while writing,
     and writes the completion marker last; returns the new response table.
     """
     t = Tables(spark, tables_dir)
@@ -124,12 +124,12 @@ def expire_responses(spark: SparkSession, tables_dir: str, cutoff: Instant = RET
     # and they are taken before the soft delete, which would hide them.
     write_snapshot(ret.stale_responses(responses, cutoff).select("response_id").distinct(), f"{out}/stale_ids")
     stale_ids = spark.read.parquet(f"{out}/stale_ids")
-    write_snapshot(ret.cascade_soft_delete(answers, stale_ids), f"{out}/answers")
-    write_snapshot(ret.soft_delete_responses(responses, cutoff, now), f"{out}/responses")
+    write_snapshot(ret.cascade_soft_delete(answers, stale_ids), f"{out}/response_answers.parquet")
+    write_snapshot(ret.soft_delete_responses(responses, cutoff, now), f"{out}/survey_responses.parquet")
     affected = stale_ids.count()
     log.info("expire_responses: %d responses soft-deleted", affected)
     run.complete(affected_responses=affected, cutoff=cutoff, now=now)
-    return spark.read.parquet(f"{out}/responses")
+    return spark.read.parquet(f"{out}/survey_responses.parquet")
 
 
 EXPIRE_RESPONSES_SQL = """

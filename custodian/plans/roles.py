@@ -103,6 +103,13 @@ def approve_all(*_facts) -> bool:
     return True
 
 
+def _written_roles(roles: DataFrame, out: str) -> DataFrame:
+    """Write ``(identity_key, role_id)`` as a role table that jobs can read; returns it as written."""
+    key = "unique_identifier"
+    path = write_snapshot(roles.withColumnRenamed("identity_key", key), f"{out}/identity_roles.parquet")
+    return roles.sparkSession.read.parquet(path).withColumnRenamed(key, "identity_key")
+
+
 def reassign_roles(spark: SparkSession, tables_dir: str, cutoff: Instant = ROLE_LOGIN_CUTOFF,
                    keep=KEEP, protect_admins: bool = True, out_dir: str | None = None,
                    approve: Callable[[dict[str, int]], bool] = approve_all) -> DataFrame:
@@ -125,9 +132,9 @@ def reassign_roles(spark: SparkSession, tables_dir: str, cutoff: Instant = ROLE_
     log.info("role change preview: %s", sizes)
     if not approve(sizes):
         return preview
-    write_snapshot(rc.new_roles(protect_admins), f"{out}/identity_roles")
+    roles = _written_roles(rc.new_roles(protect_admins), out)
     run.complete(cutoff=cutoff, protect_admins=protect_admins)
-    return spark.read.parquet(f"{out}/identity_roles")
+    return roles
 
 
 REASSIGN_ROLES_SQL = ROLE_SETS_SQL + "SELECT k AS identity_key, role_id FROM new_roles"
@@ -204,10 +211,9 @@ def demote_inactive(spark: SparkSession, tables_dir: str, cutoff: Instant = ADMI
     if not approve(candidates.count()):
         return candidates
     write_outbox(RO.role_replacement_requests(candidates, new_roles), f"{out}/outbox")
-    write_snapshot(RO.replace_roles(t.identity_roles, candidates, t.role_catalog, new_roles),
-                   f"{out}/identity_roles")
+    roles = _written_roles(RO.replace_roles(t.identity_roles, candidates, t.role_catalog, new_roles), out)
     run.complete(cutoff=cutoff)
-    return spark.read.parquet(f"{out}/identity_roles")
+    return roles
 
 
 DEMOTE_INACTIVE_SQL = DEMOTION_SQL + """

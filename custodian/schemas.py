@@ -63,6 +63,3 @@ GRANTED_ADMIN_ROLES = ADMIN_ROLES[1:]
 
 # Accounts that role changes never touch.
 KEEP = ("admin",)
-
-# The platform's own account for bulk imports.
-IMPORTER_ACCOUNT = "CORP\\svc.importer"

@@ -3,10 +3,10 @@ exports, and the sinks that write snapshots, id lists and request outboxes."""
 
 from custodian.sources.tables import Tables, read_table
 from custodian.sources.sinks import (
-    mark_complete, path_exists, write_id_lists, write_lines, write_outbox, write_snapshot,
+    path_exists, write_id_lists, write_lines, write_outbox, write_snapshot,
 )
 
 __all__ = [
-    "Tables", "read_table", "mark_complete", "path_exists", "write_id_lists", "write_lines",
+    "Tables", "read_table", "path_exists", "write_id_lists", "write_lines",
     "write_outbox", "write_snapshot",
 ]

@@ -2,12 +2,14 @@
 
 Parquet has no MERGE, so the table is versioned: each merge writes a new
 summary version and the batch's newly seen distinct rows (a ledger part)
-into folders named by a fresh attempt id, then commits by writing
-``_commits/<version>`` holding that id, last.  Readers use committed attempts
-only, so a merge that stopped half-way is invisible and is simply redone in
-a new attempt; nothing is ever overwritten or deleted.  The ledger makes merges idempotent: rows already seen
-are removed by an anti-join before counting, so replaying a batch changes
-nothing, and exact repeats across batches count once.
+into folders named by a fresh attempt id, then commits by creating
+``_commits/<version>``, which lists the attempts the version consists of.
+Readers use committed attempts only, so a merge that stopped half-way is
+invisible and is simply redone in a new attempt; no table is ever overwritten
+or deleted.  Of merges that overlap one commits, and the others start again
+from its result.  The ledger makes merges idempotent: rows already seen are
+removed by an anti-join before counting, so replaying a batch changes nothing,
+and exact repeats across batches count once.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from custodian.functions.identity import identity_key
-from custodian.sources.sinks import list_names, one_row
+from custodian.sources.sinks import list_names, publish, read_text
 
 ROW_COLUMNS = ("unique_identifier", "last_login", "token")
 SUMMARY_SCHEMA = T.StructType([
@@ -35,58 +37,53 @@ class LastLoginTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self) -> list[tuple[int, str]]:
-        """``(version, attempt)`` of every committed merge, in version order.
-
-        A commit is a folder ``_commits/<version>=<attempt>``; listing the
-        folder needs no Spark job, and a version has at most one commit
-        because the marker is written with ``errorifexists`` under the
-        version's own name."""
-        pairs = []
-        for name in list_names(self.spark, f"{self.root}/_commits"):
-            version, _, attempt = name.partition("=")
-            if version.isdigit() and attempt:
-                pairs.append((int(version), attempt))
-        return sorted(pairs)
+    def _attempts(self) -> list[str]:
+        """The attempts that make up the newest version, oldest first."""
+        versions = [int(n) for n in list_names(self.spark, f"{self.root}/_commits") if n.isdigit()]
+        return read_text(self.spark, f"{self.root}/_commits/{max(versions)}").split() if versions else []
 
     def version(self) -> int:
-        done = self._commits()
-        return done[-1][0] if done else 0
+        return len(self._attempts())
 
     def read(self) -> DataFrame:
-        done = self._commits()
-        if not done:
+        return self._summary(self._attempts())
+
+    def _summary(self, attempts: list[str]) -> DataFrame:
+        if not attempts:
             return self.spark.createDataFrame([], SUMMARY_SCHEMA)
-        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.root}/summary/{done[-1][1]}")
+        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.root}/summary/{attempts[-1]}")
 
-    def _ledger(self) -> DataFrame:
-        parts = [f"{self.root}/ledger/{a}" for _, a in self._commits()]
-        if not parts:
+    def _ledger(self, attempts: list[str]) -> DataFrame:
+        if not attempts:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*parts)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*[f"{self.root}/ledger/{a}" for a in attempts])
 
     def merge(self, batch: DataFrame) -> int:
         """Upsert one batch of raw sign-in rows; returns the new version."""
-        new = self.version() + 1
+        while True:
+            before = self._attempts()
+            new = len(before) + 1
+            attempts = [*before, self._write(batch, before, new)]
+            if publish(self.spark, f"{self.root}/_commits/{new}", "\n".join(attempts)):
+                return new
+
+    def _write(self, batch: DataFrame, before: list[str], new: int) -> str:
+        """Write the summary and ledger part that follow the attempts in ``before``."""
         attempt = f"v{new}-{uuid.uuid4().hex[:12]}"
         rows = (batch.select(*ROW_COLUMNS).distinct()
                 .withColumn("identity_key", identity_key("unique_identifier"))
                 .filter(F.col("identity_key").isNotNull()))
-        seen = self._ledger()
+        seen = self._ledger(before)
         cond = [rows[c].eqNullSafe(seen[c]) for c in ("identity_key",) + ROW_COLUMNS]
         fresh = rows.join(seen, cond, "left_anti").select(*LEDGER_SCHEMA.names)
         fresh.write.mode("errorifexists").parquet(f"{self.root}/ledger/{attempt}")
         fresh = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/ledger/{attempt}")
         delta = fresh.groupBy("identity_key").agg(
             F.max("last_login").alias("_last"), F.count("*").alias("_n"))
-        merged = (self.read().join(delta, "identity_key", "full_outer")
+        merged = (self._summary(before).join(delta, "identity_key", "full_outer")
                   .select("identity_key",
                           F.greatest("last_login", "_last").alias("last_login"),
                           (F.coalesce("n_logins", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("long")
                           .alias("n_logins")))
         merged.write.mode("errorifexists").parquet(f"{self.root}/summary/{attempt}")
-        if any(v == new for v, _ in self._commits()):
-            raise RuntimeError(f"version {new} was committed by a concurrent merge")
-        one_row(self.spark, {"value": attempt}).write.mode("errorifexists").text(
-            f"{self.root}/_commits/{new}={attempt}")
-        return new
+        return attempt

@@ -9,8 +9,8 @@ accepted rows and rejects with a reason:
 * ``key_conflict``  - for tables with a unique first column, the key also
                       occurs in a row with other values.
 
-Accepted rows are written as clean tables and rejects to a quarantine folder,
-with one report row per table.  Everything is aggregation: repeats are
+Accepted rows are written as clean tables, which jobs read like the raw ones,
+and rejects to a quarantine folder, with one report row per table.  Everything is aggregation: repeats are
 counted per distinct row and conflicts per key, both pre-aggregated
 map-side, so a hot key never gathers its rows in one task.
 """
@@ -85,7 +85,7 @@ def load_table(spark: SparkSession, tables_dir: str, out_dir: str, name: str) ->
     classified = spark.read.parquet(classified_path)
     cols = raw.columns
     classified.filter(F.col("_reason").isNull()).select(*cols).write.mode("errorifexists").parquet(
-        f"{out_dir}/clean/{name}")
+        f"{out_dir}/{name}.parquet")
     rejects = classified.filter(F.col("_reason").isNotNull()).select(
         *cols, F.col("_reason").alias("reason"), F.col("_copies").alias("copies"))
     repeats = classified.filter(F.col("_copies") > 1).select(

@@ -23,15 +23,18 @@ def _page_schema(item_schema: T.StructType, *partitions: str) -> T.StructType:
 
 
 def _read_pages(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    # Whole-file JSON documents; a malformed page fails the read.
-    return (spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST")
-            .option("basePath", path).json(path))
+    # Whole-file JSON documents.  A malformed page fails the read, and so does one
+    # without items: a saved error reply must not pass for the empty last page.
+    pages = (spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST")
+             .option("basePath", path).json(path))
+    missing = F.raise_error(F.concat(F.lit("no items in page "), F.col("page").cast("string")))
+    return pages.withColumn("items", F.when(F.col("items").isNull(), missing).otherwise(F.col("items")))
 
 
 def read_paged_items(spark: SparkSession, path: str, item_schema: T.StructType) -> DataFrame:
     """Items of the pages numbered below the first empty page, with ``page``."""
     pages = _read_pages(spark, path, _page_schema(item_schema, "page"))
-    stop = pages.filter(F.size(F.coalesce("items", F.array())) == 0).select(F.min("page")).scalar()
+    stop = pages.filter(F.size("items") == 0).select(F.min("page")).scalar()
     kept = pages.filter(F.col("page") < F.coalesce(stop, F.lit(2**31 - 1)))
     return kept.select(F.inline("items"), "page")
 
@@ -45,7 +48,7 @@ def read_child_items(spark: SparkSession, path: str, parents: DataFrame,
     """
     pages = _read_pages(spark, path, _page_schema(item_schema, "survey_id", "page"))
     pages = pages.join(parents.select("survey_id").distinct(), "survey_id", "left_semi")
-    stops = (pages.filter(F.size(F.coalesce("items", F.array())) == 0)
+    stops = (pages.filter(F.size("items") == 0)
              .groupBy("survey_id").agg(F.min("page").alias("_stop")))
     kept = pages.join(stops, "survey_id", "left").filter(
         F.col("page") < F.coalesce("_stop", F.lit(2**31 - 1)))

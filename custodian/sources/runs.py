@@ -1,7 +1,7 @@
 """Output folders of writing jobs.
 
 A job writes into a fresh attempt folder ``<out_dir>/attempt-<id>/`` and, as
-its last step, a marker ``<out_dir>/_complete=<attempt>``.  A stopped run
+its last step, a marker ``<out_dir>/_complete`` that names it.  A stopped run
 leaves an attempt without a marker; running the job again with the same
 ``out_dir`` simply starts a new attempt, and readers only ever follow the
 marker.  Once an ``out_dir`` holds a completed run it is refused, so a
@@ -10,20 +10,22 @@ finished output is never overwritten.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import SparkSession
 
 from custodian.session import new_run_folder
-from custodian.sources.sinks import COMPLETE_MARKER, list_names, mark_complete
+from custodian.sources.sinks import path_exists, publish, read_text
+
+COMPLETE_MARKER = "_complete"
 
 
 def completed_attempt(spark: SparkSession, out_dir: str) -> str | None:
     """The attempt folder name that completed under ``out_dir``, if any."""
-    for name in list_names(spark, out_dir):
-        if name.startswith(COMPLETE_MARKER + "="):
-            return name.split("=", 1)[1]
-    return None
+    marker = f"{out_dir.rstrip('/')}/{COMPLETE_MARKER}"
+    return json.loads(read_text(spark, marker))["attempt"] if path_exists(spark, marker) else None
 
 
 def completed_path(spark: SparkSession, out_dir: str) -> str:
@@ -46,9 +48,9 @@ class Run:
         self.attempt = f"attempt-{uuid.uuid4().hex[:12]}"
         self.path = f"{self.root}/{self.attempt}"
 
-    def complete(self, **facts) -> str:
-        """Write the marker; refuses when another attempt completed meanwhile."""
-        done = completed_attempt(self.spark, self.root)
-        if done is not None:
-            raise FileExistsError(f"{self.root} was completed by {done} meanwhile")
-        return mark_complete(self.spark, self.root, marker=f"{COMPLETE_MARKER}={self.attempt}", **facts)
+    def complete(self, **facts) -> None:
+        """Write the marker with a few facts; refuses when another attempt completed meanwhile."""
+        known = {"attempt": self.attempt, "completed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+        known |= {k: None if v is None else str(v) for k, v in facts.items()}
+        if not publish(self.spark, f"{self.root}/{COMPLETE_MARKER}", json.dumps(known)):
+            raise FileExistsError(f"{self.root} was completed by {completed_attempt(self.spark, self.root)} meanwhile")

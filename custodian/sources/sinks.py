@@ -9,13 +9,12 @@ marked.
 
 from __future__ import annotations
 
-import datetime as _dt
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMPLETE_MARKER = "_complete"
-
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -88,19 +87,40 @@ def write_outbox(requests: DataFrame, path: str, order_by: tuple[str, ...] = (),
     return path
 
 
-def mark_complete(spark: SparkSession, folder: str, marker: str = COMPLETE_MARKER, **facts) -> str:
-    """Write the completion marker of a version folder, with a few facts about the run."""
-    row = {"completed_at": _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat()}
-    row.update({k: (None if v is None else str(v)) for k, v in facts.items()})
-    marker = f"{folder.rstrip('/')}/{marker}"
-    one_row(spark, row).write.mode("errorifexists").json(marker)
-    return marker
+def publish(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file in one step; false if ``path`` exists already.
+
+    Of several writers of one path only one succeeds, on file systems that
+    rename in one step, such as HDFS.
+    """
+    fs, target = _fs_path(spark, path)
+    context = spark.sparkContext
+    hadoop = context._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(f"{path}.{uuid.uuid4().hex}.draft")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    files = hadoop.FileContext.getFileContext(fs.getUri(), context._jsc.hadoopConfiguration())
+    try:
+        files.rename(draft, target, context._gateway.new_array(hadoop.Options.Rename, 0))
+    except Py4JJavaError:
+        fs.delete(draft, False)
+        if fs.exists(target):
+            return False
+        raise
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file, read without a Spark job."""
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def one_row(spark: SparkSession, values: dict[str, str | None]) -> DataFrame:
     """A one-row frame of text literals, built on the JVM side."""
     return spark.range(1).select(*[F.lit(v).cast("string").alias(k) for k, v in values.items()])
-
-
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    return path_exists(spark, f"{folder.rstrip('/')}/{COMPLETE_MARKER}")

@@ -6,7 +6,8 @@ commit marker per batch is written last, and a batch whose marker exists is
 skipped when replayed after a restart.  The current table is the newest
 committed row per key (merge-on-read, one aggregation).  ``compact`` folds
 the committed deltas into a base snapshot, so reads of a long-running stream
-touch the base plus the deltas committed after it.
+touch the base plus the deltas committed after it; it runs by itself after
+every ``PARTS`` batches.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from custodian.sources.sinks import list_names, one_row
 
+PARTS = 50
+
 
 class UpsertLog:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
@@ -71,6 +74,8 @@ class UpsertLog:
             f"{self.root}/deltas/{attempt}")
         one_row(self.spark, {"value": attempt}).write.mode("errorifexists").text(
             f"{self.root}/_commits/{batch_id}={attempt}")
+        if len(self._parts()) > PARTS:
+            self.compact()
 
     def read(self, schema: str | None = None) -> DataFrame:
         parts = self._parts()

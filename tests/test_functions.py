@@ -87,10 +87,7 @@ def expected_claim(token, claim="contactId"):
         return None
     if not isinstance(obj, dict) or claim not in obj:
         return None
-    v = obj[claim]
-    if isinstance(v, str):
-        return v
-    return None if v is None else json.dumps(v)
+    return obj[claim] if isinstance(obj[claim], str) else None
 
 
 # Made-up tokens for the test; none is a real credential.
@@ -103,6 +100,13 @@ TOKENS = [
     "e30.%zz.x",
     "e30." + _b64url(b"\xff\xfe{}") + ".x",
     "e30." + _b64url({"contactId": "élève"}) + ".x",
+    "e30." + _b64url(b'\r\n\t {"contactId": "di"} \n') + ".x",
+    "e30." + _b64url(b'{"contactId": "ed"} more') + ".x",
+    "e30." + _b64url(b'{"contactId": "ed"}] more') + ".x",
+    "e30." + _b64url({"contactId": {"name": "flo"}}) + ".x",
+    "e30." + _b64url({"contactId": 5}) + ".x",
+    "e30." + _b64url({"contactId": "5"}) + ".x",
+    "e30." + _b64url(["contactId"]) + ".x",
 ]
 
 

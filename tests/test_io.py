@@ -13,6 +13,7 @@ from custodian.sources import write_snapshot
 from custodian.sources.exports import read_exports
 from custodian.sources.loader import SchemaMismatch, check_schema, load_governance_tables
 from custodian.sources.pages import read_child_items, read_paged_items
+from custodian.sources.sinks import read_text
 from custodian.streaming import jobs as J
 from custodian.streaming.sinks import UpsertLog
 
@@ -56,6 +57,17 @@ def test_malformed_page_fails(spark, scratch):
         read_paged_items(spark, root, ITEM).collect()
 
 
+def test_saved_error_reply_does_not_end_the_pages(spark, scratch):
+    root = f"{scratch}/pages"
+    _page(root, 1, [1])
+    os.makedirs(f"{root}/page=2")
+    with open(f"{root}/page=2/part.json", "w") as fh:
+        json.dump({"message": "made-up error"}, fh)
+    _page(root, 3, [3])
+    with pytest.raises(Exception, match="no items in page 2"):
+        read_paged_items(spark, root, ITEM).collect()
+
+
 def test_child_items_stop_per_survey(spark, scratch):
     root = f"{scratch}/children"
     _page(root, 1, [1, 2], survey=10)
@@ -94,7 +106,7 @@ def test_loader_counts_and_schema_check(spark, scratch):
     report = load_governance_tables(spark, src, f"{scratch}/out", ["role_catalog"]).first()
     assert (report.n_rows, report.n_repeated, report.n_null_key, report.n_key_conflicts, report.n_accepted) == \
         (7, 2, 2, 2, 2)
-    assert spark.read.parquet(f"{scratch}/out/clean/role_catalog").count() == 2
+    assert spark.read.parquet(f"{scratch}/out/role_catalog.parquet").count() == 2
     reasons = {r.reason for r in spark.read.parquet(f"{scratch}/out/quarantine/role_catalog").collect()}
     assert reasons == {"repeated", "null_key", "key_conflict"}
     spark.createDataFrame([(1, "a")], "role_id long, role_name string").write.parquet(f"{src}/bad.parquet")
@@ -170,6 +182,15 @@ def test_upsert_log_skips_committed_batches(spark, scratch):
     assert len(log._parts()) == 2
 
 
+def test_long_streams_keep_few_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr("custodian.streaming.sinks.PARTS", 3)
+    log = UpsertLog(spark, f"{scratch}/log", ["k"])
+    for batch in range(9):
+        log.write_batch(spark.createDataFrame([("a", batch), (f"b{batch}", batch)], "k string, v int"), batch)
+        assert len(log._parts()) <= 3
+    assert {r.k: r.v for r in log.read().collect()} == {"a": 8} | {f"b{i}": i for i in range(9)}
+
+
 def test_stream_latest_login_never_lowers(spark, scratch):
     incoming = f"{scratch}/logins"
     schema = TABLE_SCHEMAS["login_activity"]
@@ -189,21 +210,34 @@ def test_writing_job_reruns_after_a_stop_and_refuses_a_finished_output(spark, sc
     tables = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     out = f"{scratch}/expiry"
     # A stopped earlier attempt: outputs without a completion marker.
-    spark.range(1).write.parquet(f"{out}/attempt-stopped/responses")
+    spark.range(1).write.parquet(f"{out}/attempt-stopped/survey_responses.parquet")
     first = expire_responses(spark, tables, out_dir=out)
     assert first.count() == spark.read.parquet(f"{tables}/survey_responses.parquet").count()
     assert completed_path(spark, out) != f"{out}/attempt-stopped"
     with pytest.raises(FileExistsError):
         expire_responses(spark, tables, out_dir=out)
     # Expiring the output again changes nothing and affects no response.
-    done = completed_path(spark, out)
-    os.makedirs(f"{scratch}/again_in")
-    os.symlink(f"{done.removeprefix('file:')}/responses", f"{scratch}/again_in/survey_responses.parquet")
-    os.symlink(f"{done.removeprefix('file:')}/answers", f"{scratch}/again_in/response_answers.parquet")
-    second = expire_responses(spark, f"{scratch}/again_in", out_dir=f"{scratch}/again_out")
+    second = expire_responses(spark, completed_path(spark, out), out_dir=f"{scratch}/again_out")
     assert sorted(map(tuple, second.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
-    marker = spark.read.json(f"{scratch}/again_out/_complete=*").first()
-    assert marker.affected_responses == "0"
+    marker = json.loads(read_text(spark, f"{scratch}/again_out/_complete"))
+    assert marker["affected_responses"] == "0"
+
+
+def test_jobs_run_on_the_tables_of_earlier_jobs(spark, scratch):
+    from custodian.plans import content, loading, retention, roles
+    from custodian.sources.runs import completed_path
+    tables = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    loading.load_governance_tables(spark, tables, out_dir=f"{scratch}/loaded")
+    loaded = completed_path(spark, f"{scratch}/loaded")
+    content.purge_content(spark, loaded, out_dir=f"{scratch}/purged")
+    purged = [completed_path(spark, f"{scratch}/purged"), loaded]
+    retention.expire_responses(spark, purged, out_dir=f"{scratch}/expired")
+    latest = [completed_path(spark, f"{scratch}/expired"), *purged]
+    assert retention.answers_of_stale_responses(spark, latest).count() == 0
+    assert content.content_purge_plan(spark, latest).filter("mode = 'hard'").count() == 0
+    first = roles.reassign_roles(spark, latest, out_dir=f"{scratch}/roles")
+    again = roles.reassign_roles(spark, [completed_path(spark, f"{scratch}/roles"), *latest])
+    assert first.count() > 0 and first.exceptAll(again).count() == again.exceptAll(first).count() == 0
 
 
 def test_sender_retries_and_logs_every_attempt(spark, scratch):

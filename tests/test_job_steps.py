@@ -9,6 +9,7 @@ from custodian.__main__ import main as cli
 from custodian.plans import access, campaigns, content, roles
 from custodian.sources import Tables
 from custodian.sources.runs import completed_attempt, completed_path
+from custodian.sources.sinks import read_text
 from tests.conftest import data_root
 
 
@@ -68,8 +69,8 @@ def test_campaign_outbox_and_warnings(spark, scratch):
     done = completed_path(spark, f"{scratch}/camp")
     warned = spark.read.parquet(f"{done}/warnings/invalid_recipients").count()
     assert warned == t.invitation_recipients.filter(~F.col("status").eqNullSafe("Valid")).count()
-    marker = spark.read.json(f"{scratch}/camp/_complete=*").first()
-    assert int(marker.invalid_recipients) == warned
+    marker = json.loads(read_text(spark, f"{scratch}/camp/_complete"))
+    assert int(marker["invalid_recipients"]) == warned
 
 
 def test_command_line_writes_a_result(spark, scratch):

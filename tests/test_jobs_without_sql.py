@@ -1,5 +1,6 @@
 """Jobs whose results are checked against brute-force Python or exact counts."""
 
+import datetime as dt
 from collections import defaultdict
 
 import pytest
@@ -99,6 +100,23 @@ def test_merge_replay_and_stopped_merge(spark, scratch):
     assert got["bo"] == (None, 1) and None not in got
 
 
+def test_overlapping_merges_lose_no_row(spark, scratch):
+    schema = "unique_identifier string, last_login timestamp_ntz, token string"
+    ann, bo = (spark.createDataFrame([(name, dt.datetime(2024, 1, day), None)], schema) for name, day in (("ann", 1), ("bo", 2)))
+    table, other = LastLoginTable(spark, f"{scratch}/logins"), LastLoginTable(spark, f"{scratch}/logins")
+    write, started = table._write, []
+
+    def write_while_another_merges(*args):
+        attempt = write(*args)
+        if not started:
+            started.append(other.merge(bo))
+        return attempt
+
+    table._write = write_while_another_merges
+    assert table.merge(ann) == 2 and started == [1]
+    assert {r.identity_key: r.n_logins for r in table.read().collect()} == {"ann": 1, "bo": 1}
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_login_token_mismatches_brute_force(spark, folder):
     tables = f"{data_root()}/{folder}"

@@ -64,3 +64,11 @@ def test_scans_read_only_needed_columns(spark):
     plan = _plan(retention.stale_responses_by_survey(spark, f"{data_root()}/sf0.01"))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("user_agent" not in s and "unique_identifier" not in s for s in schemas)
+
+
+def test_answers_are_read_once_and_sign_ins_are_plain_maxima(spark):
+    tables = f"{data_root()}/sf0.01"
+    assert len(re.findall(r"Location: .*response_answers", _plan(scan.survey_pii_exposure(spark, tables)))) == 1
+    for job in (access.access_review, roles.role_rows_to_revoke):
+        collecting = [step for step in _plan(job(spark, tables)).split("\n\n") if "collect_set(role_id" in step]
+        assert collecting and not any("max(last_login" in step for step in collecting)
