@@ -7,12 +7,14 @@ whether its characters are evenly used, whether their order has the runs of a
 random one and whether neighbours are unrelated.
 
 Ordinary strings may pass as random when they are short.  So the level a
-string must reach is set for each alphabet and length from all strings of the
-corpus: of the strings that pass, only a small share may be ordinary ones.
+string must reach is set for each alphabet and length from all distinct
+strings of the corpus: of those that pass, only a small share may be ordinary
+ones.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections.abc import Iterator
@@ -104,25 +106,26 @@ def random_levels(docs: DataFrame, false_share: float = FALSE_SHARE) -> Levels:
     Random strings fill the upper half of the scale evenly, so their number is
     known from there; what is above a level and not explained by them are
     ordinary strings.  The level is the lowest that keeps these below
-    ``false_share``.  All texts are counted; only the counts are gathered.
+    ``false_share``.  All texts are read, and a string counts once however often
+    it occurs; only the counts are gathered.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[tuple[str, int, int], int] = {}
+            found: dict[bytes, tuple[str, int, int]] = {}
             for text in batch.column(0).to_pylist():
                 for start, end, name, p in candidates(text):
-                    key = name, length_class(end - start), min(int(p * BUCKETS), BUCKETS - 1)
-                    found[key] = found.get(key, 0) + 1
-            names, lengths, buckets = zip(*found, strict=True) if found else ((), (), ())
+                    value = hashlib.blake2b(text[start:end].encode(), digest_size=16).digest()
+                    found[value] = name, length_class(end - start), min(int(p * BUCKETS), BUCKETS - 1)
+            names, lengths, buckets = zip(*found.values(), strict=True) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.string()), pa.array(lengths, pa.int32()), pa.array(buckets, pa.int32()),
-                 pa.array(found.values(), pa.int64())], names=["alphabet", "length", "bucket", "n"])
+                 pa.array(found, pa.binary())], names=["alphabet", "length", "bucket", "value"])
 
     counts: dict[tuple[str, int], list[int]] = {}
     for row in (docs.filter("text is not null").select("text")
-                .mapInArrow(count, "alphabet string, length int, bucket int, n long")
-                .groupBy("alphabet", "length", "bucket").agg(F.sum("n").alias("n")).collect()):
+                .mapInArrow(strings, "alphabet string, length int, bucket int, value binary").distinct()
+                .groupBy("alphabet", "length", "bucket").agg(F.count("*").alias("n")).collect()):
         counts.setdefault((row.alphabet, row.length), [0] * BUCKETS)[row.bucket] = row.n
     levels = {}
     for key, by_bucket in counts.items():
