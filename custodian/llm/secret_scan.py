@@ -9,7 +9,7 @@ random one and whether neighbours are unrelated.
 Ordinary strings may pass as random when they are short.  So the level a
 string must reach is set for each alphabet and length from all distinct
 strings of the corpus: of those that pass, only a small share may be ordinary
-ones.
+ones, as far as their number can tell.
 """
 
 from __future__ import annotations
@@ -45,6 +45,8 @@ ALPHABETS = {
 _PLACES = {name: {c: i for i, c in enumerate(letters)} for name, letters in ALPHABETS.items()}
 BUCKETS = 50  # of the battery's probability, from 0 to 1
 FALSE_SHARE = 0.05
+FEW = 20  # strings that reach FEW_LEVEL; fewer cannot tell a level, and FEW_LEVEL holds
+FEW_LEVEL = 0.1  # reached by nine of ten random strings, and by one of twenty identifiers in program code
 
 Levels = dict[tuple[str, int], float]
 
@@ -100,14 +102,37 @@ def candidates(text: str) -> Iterator[tuple[int, int, str, float]]:
             yield found.start(), found.end(), *randomness(value)
 
 
-def random_levels(docs: DataFrame, false_share: float = FALSE_SHARE) -> Levels:
-    """For each alphabet and length class the least probability that counts as random.
+def least_level(by_bucket: list[int], false_share: float = FALSE_SHARE) -> float:
+    """The least probability that counts as random, from the number of distinct strings in each bucket.
 
     Random strings fill the upper half of the scale evenly, so their number is
     known from there; what is above a level and not explained by them are
     ordinary strings.  The level is the lowest that keeps these below
-    ``false_share``.  All texts are read, and a string counts once however often
-    it occurs; only the counts are gathered.
+    ``false_share``, give or take the standard error of the explained number.
+    Where ordinary strings reach into the upper half, only what lies above
+    them tells the number of random ones, and the level may be as high.
+    """
+    if sum(by_bucket[round(FEW_LEVEL * BUCKETS):]) < FEW:
+        return FEW_LEVEL
+    top = BUCKETS // 2
+    while top < BUCKETS * 9 // 10:
+        middle = (top + BUCKETS) // 2
+        if sum(by_bucket[top:middle]) <= 2 * sum(by_bucket[middle:]) + 10:
+            break
+        top += 1
+    above = sum(by_bucket[top:])
+    for bucket in range(1, top):
+        passed, scale = sum(by_bucket[bucket:]), (BUCKETS - bucket) / (BUCKETS - top)
+        if passed - above * scale <= false_share * passed + math.sqrt((above + 1) * scale * (scale - 1)):
+            return bucket / BUCKETS
+    return top / BUCKETS
+
+
+def random_levels(docs: DataFrame, false_share: float = FALSE_SHARE) -> Levels:
+    """The ``least_level`` of each alphabet and length class.
+
+    All texts are read, and a string counts once however often it occurs; only
+    the counts are gathered.
     """
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,29 +152,22 @@ def random_levels(docs: DataFrame, false_share: float = FALSE_SHARE) -> Levels:
                 .mapInArrow(strings, "alphabet string, length int, bucket int, value binary").distinct()
                 .groupBy("alphabet", "length", "bucket").agg(F.count("*").alias("n")).collect()):
         counts.setdefault((row.alphabet, row.length), [0] * BUCKETS)[row.bucket] = row.n
-    levels = {}
-    for key, by_bucket in counts.items():
-        each = sum(by_bucket[BUCKETS // 2:]) / (BUCKETS - BUCKETS // 2)
-        for bucket in range(1, BUCKETS // 2):
-            passed = sum(by_bucket[bucket:])
-            if each and passed - each * (BUCKETS - bucket) <= false_share * passed:
-                levels[key] = bucket / BUCKETS
-                break
-    return levels
+    return {key: least_level(by_bucket, false_share) for key, by_bucket in counts.items()}
 
 
 def secret_spans(text: str, levels: Levels) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of every secret in order, in code points; ``kind`` is a place in ``KINDS``.
 
     Matches of one known form do not overlap; random strings are added where
-    no known form lies.
+    no known form lies.  Alphabets and lengths without a level have ``FEW_LEVEL``.
     """
     found = [(m.start(), 0, m.end()) for m in ASSIGNMENT.finditer(text) if m.end(2) - m.start(2) >= 12]
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = list(found)
     for start, end, name, p in candidates(text):
-        if p >= levels.get((name, length_class(end - start)), 2) and not any(a < end and start < b for a, _, b in known):
+        if p >= levels.get((name, length_class(end - start)), FEW_LEVEL) and not any(
+                a < end and start < b for a, _, b in known):
             found.append((start, 3, end))
     return sorted(found)
 
