@@ -107,8 +107,6 @@ class PieceEncoder(dict):
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode words that are not known yet."""
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
         held, size = [], 0
         for word in words:
             held.append(word)
@@ -215,6 +213,8 @@ class PieceEncoder(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the library gives them."""
+        if len(self) >= KNOWN_WORDS:
+            self.clear()  # before looking for unknown words, so that all words of these texts are learnt
         split = [_split(self.normalize(t)) for t in texts]
         self.learn({word for words in split for word in words} - self.keys())
         return [b"".join(map(self.__getitem__, words)) for words in split]

@@ -86,3 +86,11 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark, odd_docs, no_doc
     assert pieces.encode_pieces(no_docs, path).count() == 0
     odd = ["a  b", "   ", " x ", "\0a", "a" * 900 + "  " + "b" * 300]
     assert [np.frombuffer(i, "<u4").tolist() for i in pieces.PieceEncoder(path).encode(odd)] == model.encode(odd)
+
+
+def test_words_seen_before_are_encoded_after_the_table_was_cleared(monkeypatch):
+    monkeypatch.setattr(pieces, "KNOWN_WORDS", 3)
+    path = tokenizer_path("piece_bpe_32k.model")
+    encoder, model = pieces.PieceEncoder(path), SentencePieceProcessor(model_file=path)
+    for text in ("one two three four", "three four five", "five one", "one six"):
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == model.encode(text)
