@@ -10,6 +10,7 @@ reach the threshold is multiplied in full.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -149,23 +150,26 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     Vectors are linked when their cosine is ``threshold`` or more.
     ``component_id`` is the least id that links reach, and ``kept`` is true
     for one vector of each component.  A vector that is NULL, empty or zero
-    or has a NULL or infinite component or NaN is linked with nothing, and so
-    is one of another length than most.  Repeated rows count as one vector
-    and each get its result; a row without an id has none.  Other columns are
-    ignored.
+    or has a NULL or infinite component or NaN is linked with nothing; the
+    others are compared with all of their own length.  Repeated rows count as
+    one vector and each get its result; a row without an id has none.  Other
+    columns are ignored.
     """
     units = staged(_unit_vectors(vectors), "near-vectors")
-    sizes = units.groupBy(F.size("unit").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    sizes = units.groupBy(F.size("unit").alias("size")).agg(F.count("*").alias("n")).filter("n > 1").collect()
     ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"))
-    if sizes is None:
+    if not sizes:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                           F.col("vec_id").isNotNull().alias("kept"))
-    units = units.filter(F.size("unit") == sizes["size"])
-    axes = _principal_axes(units, sizes["size"])
-    tiles = staged(_into_tiles(units, axes[:, 0], sizes["count"]), "near-vectors")
     # Unit vectors of this cosine lie so far apart at most, on any axis.
     reach = math.sqrt(max(2 - 2 * threshold, 0)) + 1e-6
-    found = staged(_compare(tiles, _tile_pairs(tiles, reach), axes, threshold), "near-vectors")
+    parts = []
+    for size, n in sizes:
+        alike = units.filter(F.size("unit") == size)
+        axes = _principal_axes(alike, size)
+        tiles = staged(_into_tiles(alike, axes[:, 0], n), "near-vectors")
+        parts.append(staged(_compare(tiles, _tile_pairs(tiles, reach), axes, threshold), "near-vectors"))
+    found = functools.reduce(DataFrame.union, parts)
     counts = found.filter("v is null").groupBy(F.col("u").alias("vec_id")).agg(F.sum("n").alias("n_links"))
     components = connected_components(found.filter("v is not null")).withColumnRenamed("id", "vec_id")
     component = F.coalesce("component", "vec_id")

@@ -32,3 +32,10 @@ def test_odd_vectors_link_with_nothing(spark):
     assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in got if (r.vec_id or 0) >= 20) == [
         (20, 1, 20, True), (20, 1, 20, True), (21, 1, 20, False)]
     assert near_vectors.near_vectors(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_vectors_are_compared_with_all_of_their_length(spark):
+    rows = [(i, v) for i, v in enumerate([[1.0, 2.0]] * 3 + [[2.0, 1.0, 0.0]] * 2 + [[0.0, 1.0, 0.0], [1.0, 2.0, 0.0, 0.0]])]
+    got = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [
+        (0, 2, 0), (1, 2, 0), (2, 2, 0), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6)]
