@@ -7,14 +7,13 @@ each other, each distinct word is encoded once per worker and looked up after.
 
 from __future__ import annotations
 
-import functools
 import os
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 1_000_000  # remembered per worker, about 200 MB
+from custodian.llm.memory import WordTable, resident
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -30,7 +29,7 @@ def utf8_texts(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return texts.cast(pa.binary() if texts.type == pa.string() else pa.large_binary()).fill_null(b"").to_pylist()
 
 
-class Encoder(dict):
+class Encoder(WordTable):
     """Maps a word to its token ids, as bytes of little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
@@ -48,12 +47,8 @@ class Encoder(dict):
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._ids(word.decode("utf-8", "replace"))
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+    def find(self, word: bytes) -> bytes:
+        return self._ids(word.decode("utf-8", "replace"))
 
     def encode(self, text: bytes) -> bytes:
         """The ids the library gives for the whole text, without added special tokens."""
@@ -67,7 +62,6 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-@functools.lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
-    """One encoder per worker process; it stays while the worker is reused."""
-    return Encoder(path)
+    """One encoder per worker process; it stays while the worker encodes."""
+    return resident(("encoder", path), lambda: Encoder(path))

@@ -10,7 +10,6 @@ not encoded again.
 
 from __future__ import annotations
 
-import functools
 import heapq
 import re
 import zlib
@@ -22,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from custodian.llm.encoding import KNOWN_WORDS, tokenizer_path
+from custodian.llm.encoding import tokenizer_path
+from custodian.llm.memory import KNOWN_WORDS, resident
 
 SPACE = "▁"  # stands for a blank in pieces
 BATCH_CHARACTERS = 250_000  # indexed at once, about 100 MB with all edges
@@ -213,7 +213,7 @@ class PieceEncoder(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the library gives them."""
-        if len(self) >= KNOWN_WORDS:
+        if len(self) >= 2 * KNOWN_WORDS:
             self.clear()  # before looking for unknown words, so that all words of these texts are learnt
         split = [_split(self.normalize(t)) for t in texts]
         self.learn({word for words in split for word in words} - self.keys())
@@ -224,10 +224,9 @@ class PieceEncoder(dict):
         return b"".join(map(self.text_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))[1:]
 
 
-@functools.lru_cache(maxsize=1)
 def piece_encoder(path: str) -> PieceEncoder:
     """One encoder per worker process."""
-    return PieceEncoder(path)
+    return resident(("pieces", path), lambda: PieceEncoder(path))
 
 
 def encode_pieces(docs: DataFrame, path: str) -> DataFrame:

@@ -18,11 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custodian.llm.words import blocks, span_keys, window_keys
+from custodian.llm.memory import release
+from custodian.llm.staging import new_column
+from custodian.llm.words import IS_SPACE, blocks, span_keys, window_keys
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters")
 SYMBOLS = b"#*$%&|<>"
+_IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _LINE_BREAK = 10
+_BLOCK_BYTES = 1 << 19  # of text measured at once; a longer text is measured alone
+_KEYS = 1 << 16  # looked up at once
 
 
 @dataclass(frozen=True)
@@ -64,41 +69,47 @@ DEFAULT_POLICY = Policy("default", 1, tuple(r.name for r in RULES))
 
 
 def _repeated(keys: np.ndarray) -> np.ndarray:
-    """Which keys occur twice or more."""
-    _, place, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    return counts[place] > 1
+    """The places of keys that occur twice or more."""
+    ordered = np.sort(keys)
+    often = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(often):
+        return np.zeros(0, np.int64)
+    found = [low + np.flatnonzero(often[np.minimum(np.searchsorted(often, part), len(often) - 1)] == part)
+             for low in range(0, len(keys), _KEYS) for part in (keys[low:low + _KEYS],)]
+    return np.concatenate(found)
 
 
 def _measure(texts: pa.Array | pa.ChunkedArray) -> dict[str, np.ndarray]:
     found: list[np.ndarray] = []
-    for block in blocks(texts):
+    for block in blocks(texts, _BLOCK_BYTES):
         data, bounds = block.data, block.bounds
         out = np.zeros((len(MEASURES), len(block)), np.int64)
-        sums = np.zeros((4, len(data) + 1), np.int64)
+
+        def count(row: int, marked: np.ndarray, out: np.ndarray = out, bounds: np.ndarray = bounds) -> None:
+            for i, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+                out[row, i] += np.count_nonzero(marked[low:high])
+
+        count(1, ~IS_SPACE[data] & ((data & 0xC0) != 0x80))
+        count(2, _IS_SYMBOL[data])
+        count(6, (data >= 65) & (data <= 90))
+        count(7, (data >= 97) & (data <= 122))
+        out[7] += out[6]
         starts, ends = block.words()
-        in_word = np.zeros(len(data) + 1, np.int8)
-        in_word[starts] += 1
-        np.add.at(in_word, ends, -1)
-        in_word = np.cumsum(in_word[:-1]).astype(bool)
-        upper = (data >= 65) & (data <= 90)
-        for row, marked in enumerate((in_word & ((data & 0xC0) != 0x80), np.isin(data, list(SYMBOLS)), upper,
-                                      upper | ((data >= 97) & (data <= 122)))):
-            np.cumsum(marked, out=sums[row, 1:])
-        out[1], out[2], out[6], out[7] = np.diff(sums[:, bounds], axis=1)
         first = block.first_in(starts)
         out[0] = np.diff(first)
-        keys = span_keys(data, starts, ends)
         line_starts, line_ends = block.spans(data != _LINE_BREAK)
         full = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
         line_starts, line_ends = line_starts[full], line_ends[full]
         line_keys, first_line = span_keys(data, line_starts, line_ends), block.first_in(line_starts)
         out[5] = np.diff(first_line)
+        keys = span_keys(data, starts, ends)
+        del starts, ends, line_starts, line_ends, full
         for i in range(len(block)):
             lines = line_keys[first_line[i]:first_line[i + 1]]
             if len(lines) > 1:
                 out[3, i] = len(lines) - len(np.unique(lines))
             windows = window_keys(keys[first[i]:first[i + 1]], 3)
-            if len(windows) > 1 and (again := np.flatnonzero(_repeated(windows))).size:
+            if len(windows) > 1 and (again := _repeated(windows)).size:
                 covered = np.zeros(len(windows) + 2, bool)
                 for step in range(3):
                     covered[again + step] = True
@@ -114,12 +125,13 @@ def passing_documents(docs: DataFrame, policy: Policy, rules: tuple[Rule, ...] =
 
     @F.arrow_udf(f"struct<{fields}>")
     def measured(texts: pa.Array) -> pa.Array:
+        release()
         found = _measure(texts)
         return pa.StructArray.from_arrays([pa.array(v) for v in found.values()], names=list(found))
 
-    # The marker column keeps the measurements apart from columns of the same names.
-    measures = docs.withColumn("_measured", measured("text"))
-    return measures.filter(_failed_bits(rules, "_measured.").bitwiseAND(F.lit(policy.mask)) == 0).select(docs.columns)
+    own = new_column(docs, "measured")
+    return (docs.withColumn(own, measured("text"))
+            .filter(_failed_bits(rules, f"{own}.").bitwiseAND(F.lit(policy.mask)) == 0).drop(own))
 
 
 def _failed_bits(rules: tuple[Rule, ...], prefix: str = "") -> Column:
@@ -149,6 +161,7 @@ def rule_ledger(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     schema = T.StructType(kept + [T.StructField(m, T.LongType()) for m in MEASURES])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             columns = [batch.column(i) for i in range(len(kept))]
             measured = _measure(batch.column(len(kept)))

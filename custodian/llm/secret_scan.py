@@ -14,6 +14,7 @@ ones, as far as their number can tell.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import math
 import re
@@ -164,11 +165,18 @@ def secret_spans(text: str, levels: Levels) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGNMENT.finditer(text) if m.end(2) - m.start(2) >= 12]
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
+    starts, ends = [], []  # of the stretches that known forms cover, in order
+    for start, _, end in sorted(found):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     for start, end, name, p in candidates(text):
-        if p >= levels.get((name, length_class(end - start)), FEW_LEVEL) and not any(
-                a < end and start < b for a, _, b in known):
-            found.append((start, 3, end))
+        if p >= levels.get((name, length_class(end - start)), FEW_LEVEL):
+            before = bisect.bisect_left(starts, end)  # the last of these stretches is the only one that may reach here
+            if not before or ends[before - 1] <= start:
+                found.append((start, 3, end))
     return sorted(found)
 
 

@@ -25,7 +25,7 @@ from custodian.llm.staging import staged
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 _OTHER = re.compile("[^A-Za-zÀ-ÿ]")
 _TEXT_PART = 1 << 20  # characters searched for words at once
-_COUNTED = 500_000  # distinct words counted by a task before it passes the counts on
+_COUNTED = 100_000  # distinct words counted by a task before it passes the counts on
 END = "$"
 LITERAL = 64  # letters; longer patterns are told apart by fingerprints
 _PRIME, _BASE = (1 << 127) - 1, 0x9E3779B97F4A7C15F39CC0605CEDC835

@@ -1,4 +1,4 @@
-"""Intermediate tables of multi-step operators."""
+"""Intermediate tables and columns of multi-step operators."""
 
 from __future__ import annotations
 
@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame
 from custodian.session import new_run_folder
 
 
+def new_column(df: DataFrame, name: str) -> str:
+    """A name like ``name`` that no column of ``df`` has, whatever its case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def staged(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once as Parquet in the shared run folder and read back.
 

@@ -8,7 +8,6 @@ neighbours, so a word of ``n`` characters takes ``n log n`` steps.
 
 from __future__ import annotations
 
-import functools
 import heapq
 import json
 import re
@@ -19,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from custodian.llm.encoding import KNOWN_WORDS, tokenizer_path, utf8_texts
+from custodian.llm.encoding import tokenizer_path, utf8_texts
+from custodian.llm.memory import WordTable, resident
 
 
-class MergeCounter(dict):
+class MergeCounter(WordTable):
     """Maps a word to its number of tokens.
 
     For vocabularies that split texts at white space and drop it.  The file
@@ -78,7 +78,7 @@ class MergeCounter(dict):
                 heapq.heappush(heap, (merged[new][0], k, new))
         return count
 
-    def __missing__(self, word: bytes) -> int:
+    def find(self, word: bytes) -> int:
         if word.isalpha() and word.islower():
             count = self.count_piece(word.decode())
         elif self.parts_signs and word[-1:] in (b".", b",") and word[:-1].isalpha() and word.islower():
@@ -88,9 +88,6 @@ class MergeCounter(dict):
             count = len(self.special.findall(text))
             for part in self.special.split(text):
                 count += sum(map(self.count_piece, self._pieces(part)))
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = count
         return count
 
     def count(self, text: bytes) -> int:
@@ -102,10 +99,9 @@ class MergeCounter(dict):
         return sum(map(self.__getitem__, text.split()))
 
 
-@functools.lru_cache(maxsize=1)
 def merge_counter(path: str) -> MergeCounter:
     """One counter per worker process."""
-    return MergeCounter(path)
+    return resident(("merge counter", path), lambda: MergeCounter(path))
 
 
 def token_counts(docs: DataFrame, path: str) -> DataFrame:

@@ -20,8 +20,9 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodian.llm.encoding import KNOWN_WORDS, utf8_texts
+from custodian.llm.encoding import utf8_texts
 from custodian.llm.labelled import fit_logistic, held_out, logistic, training_texts
+from custodian.llm.memory import WordTable, resident
 
 TRAINING_ROWS = 8000
 ORDINARY_WORDS, TOXIC_WORDS = 8000, 60  # in the dictionaries, the most frequent first
@@ -55,7 +56,7 @@ def train_dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> tuple[bytes
     return framed(common) + filler, framed(common) + marked
 
 
-class WindowDistance(dict):
+class WindowDistance(WordTable):
     """Maps a word to the bytes that the toxic dictionary saves over the ordinary one, if these are many."""
 
     def __init__(self, ordinary: bytes, toxic: bytes, least: int):
@@ -72,13 +73,10 @@ class WindowDistance(dict):
         known.precompute_compress(compression_params=settings)
         return zstandard.ZstdCompressor(dict_data=known, compression_params=settings)
 
-    def __missing__(self, word: bytes) -> int:
+    def find(self, word: bytes) -> int:
         window = FRAME + word.strip(_SIGNS) + FRAME
         saved = len(self.ordinary.compress(window)) - len(self.toxic.compress(window))
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = saved = saved if saved >= self.least else 0
-        return saved
+        return saved if saved >= self.least else 0
 
     def features(self, text: bytes) -> tuple[float, float]:
         """The bytes saved in all windows, and their share, both on scales that level off."""
@@ -112,11 +110,8 @@ class ToxicityModel:
         return lambda text: float(logistic(np.dot(distance.features(text), self.weights[:-1]) + self.weights[-1]))
 
 
-_scorers: dict = {}
-
-
-def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``toxicity``, from 0 to 1; NULL counts as the empty text.
+def toxicity_scores(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """``docs`` with ``column``, from 0 to 1; NULL counts as the empty text.
 
     A column of this name is replaced; all other columns and all rows stay.
     """
@@ -124,13 +119,11 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        if key not in _scorers:
-            _scorers.clear()
-            _scorers[key] = model.scorer()
-        return pd.Series([_scorers[key](t) for t in utf8_texts(pa.array(texts, pa.string(), from_pandas=True))],
+        scorer = resident(("toxicity", key), model.scorer)
+        return pd.Series([scorer(t) for t in utf8_texts(pa.array(texts, pa.string(), from_pandas=True))],
                          dtype="float64")
 
-    return docs.withColumn("toxicity", score("text"))
+    return docs.withColumn(column, score("text"))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:

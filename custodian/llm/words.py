@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 22  # of text handled at once; a longer text is a block of its own
-_HASH_BYTES = 1 << 20  # of text hashed at once; a longer word is hashed alone
+_HASH_BYTES = 1 << 18  # of text hashed at once
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -38,15 +38,22 @@ _powers: dict[int, np.ndarray] = {}
 
 def _powers_of(base: int, n: int) -> np.ndarray:
     known = _powers.get(base)
-    if known is None or len(known) < n:
-        known = np.full(max(n, _HASH_BYTES), base, _U64)
+    if known is None:
+        known = np.full(_HASH_BYTES + 1, base, _U64)
         known[0] = 1
-        known = np.multiply.accumulate(known)
-        if n <= _HASH_BYTES:
-            _powers[base] = known
+        known = _powers[base] = np.multiply.accumulate(known)
     return known[:n]
 
 
+def _long_key(table: np.ndarray, data: np.ndarray) -> np.uint64:
+    """The sum that ``span_keys`` takes of a span, part by part."""
+    total = 0
+    for at in range(0, len(data), _HASH_BYTES):
+        part = table[data[at:at + _HASH_BYTES]]
+        total += int(np.sum(part * _powers_of(_BASE, len(part)), dtype=_U64)) * pow(_BASE, at, 1 << 64)
+    return _U64(total % (1 << 64))
+
+
 def span_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = False) -> np.ndarray:
     """A 64-bit key of the bytes of each span; spans are sorted and do not overlap.
 
@@ -59,6 +66,10 @@ def span_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool
         low = starts[done]
         upto = max(done + 1, int(np.searchsorted(ends, low + _HASH_BYTES, "right")))
         n = int(ends[upto - 1] - low)
+        if n > _HASH_BYTES:
+            keys[done] = _long_key(table, data[low:low + n])
+            done = upto
+            continue
         sums = np.zeros(n + 1, _U64)
         np.cumsum(table[data[low:low + n]] * _powers_of(_BASE, n), out=sums[1:])
         a, b = starts[done:upto] - low, ends[done:upto] - low
@@ -95,7 +106,7 @@ class Block:
         return np.searchsorted(starts, self.bounds)
 
 
-def blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[Block]:
+def blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterator[Block]:
     """The texts in order, NULL as the empty text, in blocks of bounded size."""
     if isinstance(texts, pa.ChunkedArray):
         texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], texts.type)
@@ -105,7 +116,7 @@ def blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[Block]:
     whole = np.frombuffer(texts.buffers()[2], np.uint8) if len(texts) and texts.buffers()[2] else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        upto = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1)
+        upto = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         yield Block(whole[offsets[first]:offsets[upto]], offsets[first:upto + 1] - offsets[first])
         first = upto
 
