@@ -16,7 +16,7 @@ from custodian.llm.overlap_join import near_duplicate_groups
 from custodian.llm.packing import pack_documents
 from custodian.llm.quality_rules import DEFAULT_POLICY, passing_documents
 from custodian.llm.secret_scan import mask_secrets, random_levels
-from custodian.llm.staging import staged
+from custodian.llm.staging import new_column, staged
 from custodian.llm.toxicity import toxicity_scores, train_toxicity
 
 TOXIC_FROM = 0.3
@@ -30,24 +30,31 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not toxic, by a model learnt from the labelled ones among them."""
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity_scores(docs, model).filter(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+    own = new_column(docs, "toxicity")
+    return toxicity_scores(docs, model, own).filter(F.col(own) < TOXIC_FROM).drop(own)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near-duplicates the document with the least id; of repeated rows one.
+    """Of every group of near-duplicates the document that comes first in ``docs``.
 
-    Documents without words, and rows without an id, are alike to nothing and stay.
+    Rows are told apart by their place and not by ``doc_id``, so texts that
+    share an id, or have none, are judged each for itself.  Documents without
+    words are alike to nothing and stay.
     """
-    groups = near_duplicate_groups(docs)
-    dropped = groups.filter("component_id < doc_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    return kept.filter("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.filter("doc_id is null"))
+    # The same rows get the same numbers whenever the table is read again with the same settings.
+    row = new_column(docs, "row")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    groups = near_duplicate_groups(numbered.select(F.col(row).alias("doc_id"), "text"))
+    dropped = groups.filter("component_id < doc_id").select(F.col("doc_id").alias(row))
+    return numbered.join(dropped, row, "left_anti").drop(row)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mark in place of every secret and ``n_chars`` counted anew."""
+    """All documents, with a mark in place of every secret and ``n_chars``, if there, counted anew."""
     masked = mask_secrets(docs, random_levels(docs))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
