@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodian.functions.emails import EMAIL_PATTERN
+from custodian.functions.identity import identity_key
 from custodian.functions.time import Instant, iso_utc_millis, ts
+from custodian.operators.identity import email_key
 
 # Defaults of an invitation created without explicit settings.
 INVITATION_DEFAULTS = {
@@ -123,7 +125,7 @@ def campaign_recipient_summary(campaigns: DataFrame, recipients: DataFrame) -> D
 
 
 # An address is well formed when the whole trimmed value is one address match.
-ADDRESS_SHAPE = "^" + EMAIL_PATTERN + "$"
+ADDRESS_SHAPE = "^" + EMAIL_PATTERN + r"\z"
 
 
 def validate_recipient_addresses(recipients: DataFrame) -> DataFrame:
@@ -150,3 +152,26 @@ def validate_recipient_addresses(recipients: DataFrame) -> DataFrame:
               .when(reason == "duplicate", F.lit("Duplicate")).otherwise(F.lit("Valid")))
     return j.select("campaign_id", "position", "email", "email_key",
                     status.alias("status"), reason.alias("reason"), F.col("status").alias("reported_status"))
+
+
+def campaign_response_reach(campaigns: DataFrame, recipients: DataFrame, accounts: DataFrame,
+                            responses: DataFrame) -> DataFrame:
+    """Per campaign the addresses invited, those of known contacts, and those whose contact answered its survey.
+
+    A funnel of nested sets of addresses: which addresses answered a survey
+    is worked out once for all campaigns, from one row for each respondent
+    and survey.
+    """
+    invited = (campaigns.select("campaign_id", "survey_id").join(
+        recipients.select("campaign_id", email_key("email").alias("address")).filter("address is not null").distinct(),
+        "campaign_id"))
+    contacts = accounts.select(email_key("email").alias("address"), identity_key("unique_identifier").alias("key")).filter(
+        "address is not null").distinct()
+    known = contacts.select("address", F.lit(1).alias("known")).distinct()
+    answered = (responses.select("survey_id", identity_key("unique_identifier").alias("key")).filter("key is not null")
+                .distinct().join(contacts, "key").select("survey_id", "address", F.lit(1).alias("answered")).distinct())
+    reach = (invited.join(known, "address", "left").join(answered, ["survey_id", "address"], "left")
+             .groupBy("campaign_id").agg(F.count("*").alias("n_addresses"), F.count("known").alias("n_known"),
+                                         F.count("answered").alias("n_answered")))
+    return campaigns.select("campaign_id", "survey_id").join(reach, "campaign_id", "left").fillna(
+        0, ["n_addresses", "n_known", "n_answered"])

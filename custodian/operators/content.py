@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custodian.functions.identity import identity_key
+from custodian.functions.identity import has_domain, identity_key
 from custodian.functions.time import Instant, ts
 
 STEPS = {1: "invitation", 2: "report", 3: "survey", 4: "style_template"}
@@ -151,3 +151,31 @@ def orphaned_content_owners(content: DataFrame, accounts: DataFrame) -> DataFram
         F.max("created_at").alias("last_created"))
     keys = accounts.select(identity_key("unique_identifier").alias("owner_key")).distinct()
     return per_owner.join(keys, "owner_key", "left_anti")
+
+
+def content_handover(content: DataFrame, accounts: DataFrame, dormant: DataFrame) -> DataFrame:
+    """``(owner_key, kind, successor_key, reason, n_items)``: who could take over what departing accounts created.
+
+    Accounts in ``dormant(unique_identifier)`` are removed, others with a
+    domain in their name are migrated.  An invitation would go to the owner
+    of its survey, any other item to its last editor - if that is another
+    account that stays active and owns a survey; if not, the successor is
+    NULL.  Items are counted by owner and candidate before anybody is looked
+    up, so an owner of very many items makes few rows.
+    """
+    account = identity_key("unique_identifier").alias("key")
+    leaving = dormant.select(account).distinct().withColumn("dormant", F.lit(True))
+    known = (accounts.select(account, has_domain("unique_identifier").alias("domain")).groupBy("key")
+             .agg(F.max("domain").alias("domain")).join(leaving, "key", "left"))
+    departing = known.select(F.col("key").alias("owner_key"), F.when(F.col("dormant"), "remove").when(
+        F.col("domain"), "migrate").alias("reason")).filter("reason is not null")
+    surveys = content.filter(_kind("survey")).select(F.col("item_id").alias("_parent"), identity_key("created_by").alias("_parent_owner"))
+    able = (known.filter("dormant is null").join(surveys.select(F.col("_parent_owner").alias("key")), "key", "left_semi")
+            .select(F.col("key").alias("successor_key")))
+    candidate = F.when(_kind("invitation"), F.col("_parent_owner")).otherwise(identity_key("modified_by"))
+    items = (content.join(surveys, _kind("invitation") & (F.col("survey_id") == F.col("_parent")), "left")
+             .groupBy(identity_key("created_by").alias("owner_key"), F.lower("kind").alias("kind"), candidate.alias("candidate"))
+             .agg(F.count("*").alias("n")))
+    return (items.join(departing, "owner_key")
+            .join(able, (F.col("candidate") == F.col("successor_key")) & (F.col("candidate") != F.col("owner_key")), "left")
+            .groupBy("owner_key", "kind", "successor_key", "reason").agg(F.sum("n").alias("n_items")))

@@ -102,3 +102,72 @@ def identity_merge_groups(accounts: DataFrame) -> DataFrame:
               .select("unique_identifier", F.coalesce("component", "unique_identifier").alias("group_id")))
     sizes = labels.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return labels.join(sizes, "group_id").select("unique_identifier", "group_id", "group_size")
+
+
+# Every column that holds an identity in the tables that a merge of accounts moves.
+IDENTITY_COLUMNS = {
+    "accounts": ("unique_identifier", "created_by", "modified_by"),
+    "identity_roles": ("unique_identifier",),
+    "login_activity": ("unique_identifier",),
+    "survey_responses": ("unique_identifier",),
+    "content_items": ("created_by", "modified_by"),
+}
+
+
+def moved_identities(tables: dict[str, DataFrame], groups: DataFrame) -> DataFrame:
+    """``(value, survivor)``: every spelling found in the tables that has to become another one.
+
+    ``groups(unique_identifier, group_id)`` names the survivor of each
+    account.  Each table is first reduced to its distinct values, so an
+    identity with very many rows counts once, and what is left are the few
+    values that change.
+    """
+    survivors = groups.groupBy(identity_key("unique_identifier").alias("key")).agg(F.min("group_id").alias("survivor"))
+    values = None
+    for name, columns in IDENTITY_COLUMNS.items():
+        found = tables[name].select(F.explode(F.array(*columns)).alias("value")).filter("value is not null").distinct()
+        values = found if values is None else values.union(found)
+    return (values.distinct().withColumn("key", identity_key("value")).join(survivors, "key")
+            .filter("value <> survivor").select("value", "survivor"))
+
+
+def move_identities(df: DataFrame, columns: tuple[str, ...], moves: DataFrame) -> DataFrame:
+    """``df`` with the values of ``columns`` replaced as ``moves(value, survivor)`` says."""
+    for i, column in enumerate(columns):
+        own = moves.select(F.col("value").alias(f"_value{i}"), F.col("survivor").alias(f"_survivor{i}"))
+        df = df.join(own, F.col(column) == F.col(f"_value{i}"), "left").withColumn(
+            column, F.coalesce(f"_survivor{i}", column)).drop(f"_value{i}", f"_survivor{i}")
+    return df
+
+
+def merged_accounts(groups: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per survivor what it holds in ``tables``, in which all identities have moved.
+
+    Tables are reduced to a row for each identity before they are joined.
+    """
+    name = F.col("unique_identifier").alias("group_id")
+    per_group = groups.groupBy("group_id").agg(F.count("*").alias("n_accounts"))
+    roles = tables["identity_roles"].groupBy(name).agg(F.array_sort(F.collect_set("role_id")).alias("role_ids"))
+    logins = tables["login_activity"].groupBy(name).agg(F.max("last_login").alias("last_login"))
+    responses = (tables["survey_responses"].select(name, "response_id").distinct()
+                 .groupBy("group_id").agg(F.count("response_id").alias("n_responses")))
+    items = tables["content_items"].groupBy(F.col("created_by").alias("group_id")).agg(F.count("*").alias("n_items"))
+    for held in (roles, logins, responses, items):
+        per_group = per_group.join(held, "group_id", "left")
+    return per_group.select(
+        "group_id", "n_accounts", F.coalesce("role_ids", F.array().cast("array<int>")).alias("role_ids"), "last_login",
+        F.coalesce("n_responses", F.lit(0)).alias("n_responses"), F.coalesce("n_items", F.lit(0)).alias("n_items"))
+
+
+def converted_contacts(usernames: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each of ``usernames(username_key, username)`` with the address and phone of its former accounts.
+
+    Of several addresses or phones the least is taken; ``n_emails`` above 1
+    calls for a review.
+    """
+    former = accounts.groupBy(person_key("unique_identifier").alias("username_key")).agg(
+        F.min(email_key("email")).alias("email"), F.min("phone_sms").alias("phone_sms"),
+        F.count("*").alias("n_accounts"), F.count_distinct(email_key("email")).alias("n_emails"))
+    return usernames.join(former, "username_key", "left").select(
+        "username_key", "username", "email", "phone_sms",
+        F.coalesce("n_accounts", F.lit(0)).alias("n_accounts"), F.coalesce("n_emails", F.lit(0)).alias("n_emails"))

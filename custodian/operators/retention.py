@@ -53,6 +53,19 @@ def soft_delete_responses(responses: DataFrame, cutoff: Instant, now: Instant) -
     })
 
 
+def expiry_reasons(responses: DataFrame, content: DataFrame, cutoff: Instant) -> DataFrame:
+    """``responses`` with ``reason``: why a live response expires, or NULL if it stays.
+
+    ``stale`` when it was last edited before the cutoff, otherwise
+    ``survey_deleted`` when its survey is flagged deleted in ``content``.
+    """
+    deleted = (content.filter((F.lower("kind") == "survey") & F.col("deleted"))
+               .select(F.col("item_id").alias("survey_id"), F.lit(True).alias("_survey_deleted")).distinct())
+    reason = F.when(stale_predicate(cutoff), "stale").when(is_live() & F.col("_survey_deleted"), "survey_deleted")
+    return (responses.join(deleted, "survey_id", "left").withColumn("reason", reason)
+            .select(*responses.columns, "reason"))
+
+
 def cascade_soft_delete(answers: DataFrame, stale_ids: DataFrame) -> DataFrame:
     """Every answer, flagged deleted when its response is among ``stale_ids``.
 
@@ -106,6 +119,15 @@ def bulk_delete_batches(stale: DataFrame, max_batch: int | None = None) -> DataF
         F.sort_array(F.collect_list("response_id")).alias("response_ids"))
 
 
+def bulk_delete_requests(responses: DataFrame, cutoff: Instant, max_batch: int | None = None) -> DataFrame:
+    """The bulk-delete request of each survey with responses edited before the cutoff, deleted or not."""
+    batches = bulk_delete_batches(stale_responses(responses, cutoff, live_only=False), max_batch)
+    return batches.select(
+        *batches.columns, F.lit("POST").alias("method"),
+        F.format_string("/api/v1/surveys/%d/responses/bulk-delete", "survey_id").alias("resource"),
+        F.to_json(F.struct("survey_id", "response_ids")).alias("body"))
+
+
 def stale_responses_by_survey(responses: DataFrame, cutoff: Instant) -> DataFrame:
     """Per survey with live responses: live and stale counts, stale edit range, share."""
     live = unique_responses(responses, "survey_id", "last_edit", "deleted").filter(is_live())
@@ -175,3 +197,24 @@ def stale_answer_volume(responses: DataFrame, answers: DataFrame, cutoff: Instan
     a = answers.select("response_id", F.length("answer_text").alias("_chars")).join(stale, "response_id")
     return a.groupBy("survey_id").agg(
         F.count("*").alias("n_answers"), F.coalesce(F.sum("_chars"), F.lit(0)).cast("long").alias("n_chars"))
+
+
+def survey_answer_results(responses: DataFrame, answers: DataFrame) -> DataFrame:
+    """``(survey_id, item_id, answer, n_responses, share)``: how live responses answered each question.
+
+    Answers compare without case and surrounding blanks, and empty ones do
+    not count.  What a response said to an item is gathered first, at most a
+    few answers, so both counts are plain sums that every task begins on its
+    own, however many responses a question has.
+    """
+    text = F.lower(F.trim("answer_text"))
+    given = answers.filter(is_live()).select("response_id", "item_id", text.alias("answer")).filter("answer <> ''")
+    live = responses.filter(is_live()).select("response_id", "survey_id").distinct()
+    said = given.join(live, "response_id").groupBy("survey_id", "item_id", "response_id").agg(
+        F.collect_set("answer").alias("answers"))
+    counts = (said.select("survey_id", "item_id", F.explode("answers").alias("answer"))
+              .groupBy("survey_id", "item_id", "answer").agg(F.count("*").alias("n_responses")))
+    # Counted from the same groups, so that Spark reads and joins the answers once.
+    totals = said.groupBy("survey_id", "item_id").agg(F.count_if(F.size("answers") > 0).alias("total"))
+    return counts.join(totals, ["survey_id", "item_id"]).select(
+        "survey_id", "item_id", "answer", "n_responses", (F.col("n_responses") / F.col("total")).alias("share"))

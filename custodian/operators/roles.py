@@ -373,3 +373,27 @@ def role_group_members(identity_roles: DataFrame, catalog: DataFrame, role_name:
     """``(group_name, member_key)`` for every distinct holder of ``role_name``."""
     members = role_members(identity_roles, catalog, [role_name])
     return members.select(F.lit(group_name).alias("group_name"), F.col("identity_key").alias("member_key"))
+
+
+def role_history(versions: list[DataFrame]) -> DataFrame:
+    """``(version, identity_key, roles_before, roles_after)`` from the role tables of successive versions.
+
+    The first table is what the first change began with, version 0.  Each
+    assignment counts as held after its own version and before the next one,
+    so neighbours are compared by one aggregation.  Rows without an identity
+    are left out.
+    """
+    held = None
+    for number, roles in enumerate(versions):
+        own = roles.select(identity_key("unique_identifier").alias("identity_key"), "role_id").distinct()
+        sides = [(number, "after"), (number + 1, "before")]
+        wanted = [F.struct(F.lit(v).alias("version"), F.lit(side).alias("side"))
+                  for v, side in sides if 0 < v < len(versions)]
+        if wanted:
+            own = own.select(F.inline(F.array(*wanted)), "identity_key", "role_id")
+            held = own if held is None else held.unionByName(own)
+    if held is None:
+        raise ValueError("a history has two versions at least")
+    roles_of = lambda side: F.array_sort(F.collect_set(F.when(F.col("side") == side, F.col("role_id"))))
+    return (held.filter("identity_key is not null").groupBy("version", "identity_key")
+            .agg(roles_of("before").alias("roles_before"), roles_of("after").alias("roles_after")))

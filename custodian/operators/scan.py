@@ -7,7 +7,7 @@ regular expression runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custodian.functions.emails import SCAN_PATTERN, email_matches, may_hold_address
@@ -22,6 +22,21 @@ def extract_emails(df: DataFrame, id_col: str, text_col: str, pattern: str = SCA
             .select(id_col, F.posexplode(email_matches(text_col, pattern)).alias("position", "email")))
 
 
+def mask_emails(text: str, placeholder: str, pattern: str = SCAN_PATTERN) -> Column:
+    """``text`` with every address replaced; texts without an '@' are passed on unread."""
+    literal = placeholder.replace("\\", "\\\\").replace("$", "\\$")
+    return F.when(may_hold_address(text), F.regexp_replace(text, F.lit(pattern), F.lit(literal))).otherwise(F.col(text))
+
+
+def masked_texts(df: DataFrame, source: str, id_col: str, text_col: str, placeholder: str) -> DataFrame:
+    """``(source, id, n_masked, text)`` of the texts that hold an address, masked."""
+    return (df.filter(may_hold_address(text_col))
+            .select(F.lit(source).alias("source"), F.col(id_col).alias("id"),
+                    F.size(email_matches(text_col)).cast("long").alias("n_masked"),
+                    mask_emails(text_col, placeholder).alias("text"))
+            .filter("n_masked > 0"))
+
+
 def listed_surveys(content: DataFrame) -> DataFrame:
     return content.filter(F.lower("kind") == "survey").select(F.col("item_id").alias("survey_id"))
 

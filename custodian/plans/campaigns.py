@@ -100,3 +100,22 @@ FROM invitation_campaigns c LEFT JOIN invitation_recipients r USING (campaign_id
 def validate_recipient_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each recipient's address judged Valid, Invalid or Duplicate, with a reason."""
     return CA.validate_recipient_addresses(Tables(spark, tables_dir).invitation_recipients)
+
+
+def campaign_response_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per campaign: invited addresses, those of known contacts and those that answered its survey."""
+    t = Tables(spark, tables_dir)
+    return CA.campaign_response_reach(t.invitation_campaigns, t.invitation_recipients, t.accounts, t.survey_responses)
+
+
+CAMPAIGN_RESPONSE_REACH_SQL = """
+WITH r AS (SELECT DISTINCT campaign_id, survey_id, lower(trim(r.email)) AS address
+           FROM invitation_campaigns JOIN invitation_recipients r USING (campaign_id) WHERE strpos(r.email, '@') > 0),
+c AS (SELECT lower(trim(email)) AS address, lower(rtrim(unique_identifier)) AS k FROM accounts),
+a AS (SELECT DISTINCT survey_id, lower(rtrim(unique_identifier)) AS k FROM survey_responses),
+f AS (SELECT campaign_id, r.address, max(c.k IS NOT NULL) AS known, max(a.k IS NOT NULL) AS answered
+      FROM r LEFT JOIN c USING (address) LEFT JOIN a ON a.k = c.k AND a.survey_id = r.survey_id GROUP BY 1, 2)
+SELECT campaign_id, survey_id, count(address) AS n_addresses, count(*) FILTER (WHERE known) AS n_known,
+       count(*) FILTER (WHERE answered) AS n_answered
+FROM invitation_campaigns LEFT JOIN f USING (campaign_id) GROUP BY 1, 2
+"""

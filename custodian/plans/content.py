@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from custodian.functions.time import Instant
 from custodian.operators import content as C
 from custodian.operators.requests import reconcile_outcomes
-from custodian.plans.policy import PURGE_CUTOFF
+from custodian.plans.access import DORMANT_ACCOUNTS_SQL, dormant_accounts
+from custodian.plans.policy import ADMIN_ACTION_CUTOFF, PURGE_CUTOFF
 from custodian.schemas import TABLE_SCHEMAS
 from custodian.sources import Tables, write_outbox, write_snapshot
 from custodian.sources.runs import Run
@@ -144,3 +145,22 @@ SELECT r.request_key, r.step, r.item_id,
        coalesce(a.attempts, 0) AS attempts, CASE WHEN NOT a.ok THEN a.error END AS last_error
 FROM req r LEFT JOIN agg a USING (request_key)
 """
+
+
+def content_handover(spark: SparkSession, tables_dir: str, cutoff: Instant = ADMIN_ACTION_CUTOFF) -> DataFrame:
+    """Content of accounts about to be removed or migrated, by kind and by who could take it over."""
+    t = Tables(spark, tables_dir)
+    return C.content_handover(t.content_items, t.accounts, dormant_accounts(spark, tables_dir, cutoff))
+
+
+CONTENT_HANDOVER_SQL = f"""
+WITH gone AS (SELECT DISTINCT lower(rtrim(unique_identifier)) AS k FROM ({DORMANT_ACCOUNTS_SQL})),
+acc AS (SELECT lower(rtrim(unique_identifier)) AS k, bool_or(strpos(unique_identifier, chr(92)) > 0) AS domain FROM accounts GROUP BY 1),
+c AS (SELECT item_id, survey_id, lower(kind) AS kind, lower(rtrim(created_by)) AS owner, lower(rtrim(modified_by)) AS editor FROM content_items),
+i AS (SELECT c.owner, c.kind, CASE WHEN c.kind = 'invitation' THEN s.owner ELSE c.editor END AS candidate
+      FROM c LEFT JOIN c s ON s.kind = 'survey' AND s.item_id = c.survey_id),
+able AS (SELECT k FROM acc WHERE k NOT IN (SELECT k FROM gone) AND k IN (SELECT owner FROM c WHERE kind = 'survey'))
+SELECT owner AS owner_key, kind, CASE WHEN candidate IN (SELECT k FROM able) AND candidate <> owner THEN candidate END AS successor_key,
+       CASE WHEN owner IN (SELECT k FROM gone) THEN 'remove' ELSE 'migrate' END AS reason, count(*) AS n_items
+FROM i JOIN acc ON acc.k = owner WHERE domain OR owner IN (SELECT k FROM gone) GROUP BY 1, 2, 3, 4
+"""

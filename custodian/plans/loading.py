@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from custodian.schemas import TABLE_SCHEMAS, UNIQUE_KEY_TABLES
+from custodian.schemas import LOADED_TABLES, TABLE_SCHEMAS, UNIQUE_KEY_TABLES
 from custodian.sources.loader import load_governance_tables as _load
 from custodian.sources.runs import Run
 
 
-def load_governance_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per table: rows read, repeats, NULL keys, key conflicts and accepted rows."""
+def load_governance_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           names: Iterable[str] | None = None) -> DataFrame:
+    """Per table: rows read, repeats, NULL keys, key conflicts and accepted rows; of all tables or those named."""
     run = Run(spark, out_dir, "load_governance_tables")
     out = run.path
-    report = _load(spark, tables_dir, out)
+    report = _load(spark, tables_dir, out, names)
     run.complete()
     return report
 
@@ -30,4 +33,4 @@ FROM (SELECT k, c, {conflict} AS conflict
 
 
 LOAD_GOVERNANCE_TABLES_SQL = "\nUNION ALL\n".join(
-    _table_check_sql(n) for n in TABLE_SCHEMAS if n != "documents")
+    _table_check_sql(n) for n in LOADED_TABLES)

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from custodian.functions.time import Instant
 from custodian.operators import requests as RQ
+from custodian.operators.content import content_purge_plan, purge_requests
+from custodian.operators.retention import bulk_delete_requests
+from custodian.operators.sender import Transport, send_outbox
+from custodian.plans.policy import PURGE_CUTOFF
 from custodian.sources import Tables
 
 
-
 def failed_requests_by_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request kind: succeeded, failed, pending and retried requests."""
     return RQ.failed_requests_by_step(Tables(spark, tables_dir).api_outcomes)
@@ -36,3 +43,21 @@ def send_outbox_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sender's log condensed to one outcome per request, with the next
     action: done, or retry when failed or unanswered."""
     return RQ.retry_queue(Tables(spark, tables_dir).api_outcomes)
+
+
+def deletion_requests(spark: SparkSession, tables_dir: str, cutoff: Instant = PURGE_CUTOFF) -> DataFrame:
+    """Everything the deletion jobs ask of the platform, as ``(step, request_key, method, resource, body)``.
+
+    Steps 1 to 4 delete content, step 5 the responses that are past retention.
+    """
+    t = Tables(spark, tables_dir)
+    columns = ["step", "request_key", "method", "resource", "body"]
+    responses = (bulk_delete_requests(t.survey_responses, cutoff).withColumn("step", F.lit(5))
+                 .withColumn("request_key", F.concat_ws(" ", "method", "resource")))
+    return purge_requests(content_purge_plan(t.content_items, cutoff)).select(columns).unionByName(responses.select(columns))
+
+
+def send_deletion_requests(spark: SparkSession, tables_dir: str, make_transport: Callable[[], Transport],
+                           log: str, cutoff: Instant = PURGE_CUTOFF) -> DataFrame:
+    """Send the deletion requests step by step and return the log of replies; run it again to go on."""
+    return send_outbox(deletion_requests(spark, tables_dir, cutoff), make_transport, log)

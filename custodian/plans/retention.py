@@ -7,11 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodian.functions.time import Instant
+from custodian.functions.time import Instant, ts
 from custodian.operators import retention as ret
+from custodian.plans.content import purge_content
+from custodian.plans.loading import load_governance_tables
 from custodian.plans.policy import NOW, PURGE_CUTOFF, RETENTION_CUTOFF
 from custodian.sources import Tables, write_outbox, write_snapshot
-from custodian.sources.runs import Run
+from custodian.sources.runs import Run, completed_attempt, completed_once, completed_path
 
 log = logging.getLogger(__name__)
 
@@ -151,12 +153,8 @@ def response_retention_requests(spark: SparkSession, tables_dir: str, cutoff: In
     """
     t = Tables(spark, tables_dir)
     responses = t.survey_responses
-    batches = ret.bulk_delete_batches(ret.stale_responses(responses, cutoff, live_only=False), max_batch)
     keys = ["survey_id"] + (["batch"] if max_batch else [])
-    requests = batches.select(
-        *keys, "n_responses", "response_ids", F.lit("POST").alias("method"),
-        F.format_string("/api/v1/surveys/%d/responses/bulk-delete", "survey_id").alias("resource"),
-        F.to_json(F.struct("survey_id", "response_ids")).alias("body"))
+    requests = ret.bulk_delete_requests(responses, cutoff, max_batch)
     run = Run(spark, out_dir, "response_retention_requests")
     out = run.path
     summary = ret.retention_summary(t.content_items, responses, cutoff, live_only=False).first()
@@ -213,3 +211,90 @@ WITH s AS (SELECT DISTINCT response_id, survey_id FROM survey_responses
 SELECT s.survey_id, count(*) AS n_answers, CAST(coalesce(sum(length(a.answer_text)), 0) AS BIGINT) AS n_chars
 FROM response_answers a JOIN s USING (response_id) GROUP BY 1
 """
+
+
+def _expire_with_surveys(spark: SparkSession, tables: list[str], cutoff: Instant, now: Instant, out_dir: str) -> None:
+    """Expire stale responses and those of deleted surveys; writes both tables and a row for each response."""
+    t = Tables(spark, tables)
+    run = Run(spark, out_dir, "retention_cycle")
+    judged = ret.expiry_reasons(t.survey_responses, t.content_items, cutoff)
+    write_snapshot(judged, f"{run.path}/judged")
+    judged = spark.read.parquet(f"{run.path}/judged")
+    gone = F.col("reason").isNotNull()
+    expired = judged.filter(gone).select("response_id").distinct()
+    after = judged.withColumns({
+        "deleted": F.when(gone, F.lit(True)).otherwise(F.col("deleted")),
+        "deleted_date": F.when(gone, ts(now)).otherwise(F.col("deleted_date"))})
+    flagged = (t.response_answers.filter(ret.is_live()).join(expired, "response_id", "left_semi")
+               .groupBy("response_id").agg(F.count("*").alias("n_answers")))
+    write_snapshot(after.join(flagged, "response_id", "left").select(
+        "response_id", "survey_id", "deleted", "deleted_date", "reason",
+        F.coalesce("n_answers", F.lit(0)).alias("n_answers")), f"{run.path}/report")
+    write_snapshot(ret.cascade_soft_delete(t.response_answers, expired), f"{run.path}/response_answers.parquet")
+    write_snapshot(after.drop("reason"), f"{run.path}/survey_responses.parquet")
+    run.complete(cutoff=cutoff, now=now)
+
+
+def retention_cycle(spark: SparkSession, tables_dir: str, purge_cutoff: Instant = PURGE_CUTOFF,
+                    cutoff: Instant = RETENTION_CUTOFF, now: Instant = NOW, out_dir: str | None = None) -> DataFrame:
+    """Load, purge old content, then expire responses, each job on what the one before wrote.
+
+    Besides stale responses, those of surveys that are flagged deleted expire.
+    One row for each accepted response says how the cycle left it, why it
+    expired and how many live answers went with it.  ``out_dir`` holds a
+    folder for each job and, written last, the marker of the whole cycle: a
+    stopped cycle is run again with the same ``out_dir`` and goes on after
+    the last job that completed.  ``cycle_tables`` names the final tables.
+    """
+    run = Run(spark, out_dir, "retention_cycle")
+    loaded = completed_once(spark, f"{run.root}/loaded", lambda out: load_governance_tables(
+        spark, tables_dir, out, ["content_items", "survey_responses", "response_answers"]))
+    purged = completed_once(spark, f"{run.root}/purged", lambda out: purge_content(
+        spark, loaded, purge_cutoff, out_dir=out))
+    expired = completed_once(spark, f"{run.root}/expired", lambda out: _expire_with_surveys(
+        spark, [purged, loaded], cutoff, now, out))
+    run.complete(purge_cutoff=purge_cutoff, cutoff=cutoff, now=now)
+    return spark.read.parquet(f"{expired}/report")
+
+
+def cycle_tables(spark: SparkSession, out_dir: str) -> list[str]:
+    """Folders with the content, response and answer tables of a completed cycle, for jobs to read."""
+    if completed_attempt(spark, out_dir) is None:
+        raise FileNotFoundError(f"{out_dir} holds no completed cycle")
+    return [completed_path(spark, f"{out_dir.rstrip('/')}/{job}") for job in ("expired", "purged")]
+
+
+RETENTION_CYCLE_SQL = """
+WITH content AS (SELECT * FROM (SELECT DISTINCT * FROM content_items) WHERE item_id IS NOT NULL
+                 QUALIFY count(*) OVER (PARTITION BY item_id) = 1),
+responses AS (SELECT * FROM (SELECT DISTINCT * FROM survey_responses) WHERE response_id IS NOT NULL
+              QUALIFY count(*) OVER (PARTITION BY response_id) = 1),
+answers AS (SELECT * FROM (SELECT DISTINCT * FROM response_answers) WHERE answer_id IS NOT NULL
+            QUALIFY count(*) OVER (PARTITION BY answer_id) = 1),
+gone AS (SELECT item_id FROM content WHERE lower(kind) = 'survey'
+         AND (deleted OR created_at < TIMESTAMP '2023-06-24 00:00:00')),
+judged AS (SELECT *, CASE WHEN coalesce(deleted, false) THEN NULL WHEN last_edit < TIMESTAMP '2023-01-01 00:00:00' THEN 'stale'
+                          WHEN survey_id IN (SELECT item_id FROM gone) THEN 'survey_deleted' END AS reason FROM responses),
+live AS (SELECT response_id, count(*) AS n FROM answers WHERE NOT coalesce(deleted, false) GROUP BY 1)
+SELECT response_id, survey_id, CASE WHEN reason IS NULL THEN deleted ELSE true END AS deleted,
+       CASE WHEN reason IS NULL THEN deleted_date ELSE TIMESTAMP '2026-12-15 00:00:00' END AS deleted_date,
+       reason, CASE WHEN reason IS NULL THEN 0 ELSE coalesce(n, 0) END AS n_answers
+FROM judged LEFT JOIN live USING (response_id)
+"""
+
+
+def survey_answer_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per survey, question and answer: the responses that gave it and their share."""
+    t = Tables(spark, tables_dir)
+    return ret.survey_answer_results(t.survey_responses, t.response_answers)
+
+
+SURVEY_ANSWER_RESULTS_SQL = """
+WITH r AS (SELECT DISTINCT response_id, survey_id FROM survey_responses WHERE NOT coalesce(deleted, false)),
+a AS (SELECT DISTINCT survey_id, item_id, response_id, lower(trim(answer_text, ' ')) AS answer
+      FROM response_answers a JOIN r USING (response_id)
+      WHERE NOT coalesce(a.deleted, false) AND trim(answer_text, ' ') <> ''),
+q AS (SELECT survey_id, item_id, count(DISTINCT response_id) AS total FROM a GROUP BY 1, 2)
+SELECT survey_id, item_id, answer, count(*) AS n_responses, count(*) / any_value(total) AS share
+FROM a JOIN q USING (survey_id, item_id) GROUP BY 1, 2, 3
+"""

@@ -15,7 +15,7 @@ from custodian.operators.requests import group_membership
 from custodian.plans.policy import ADMIN_ACTION_CUTOFF, GROUP_NAME, GROUP_ROLE, ROLE_LOGIN_CUTOFF
 from custodian.schemas import KEEP
 from custodian.sources import Tables, write_outbox, write_snapshot
-from custodian.sources.runs import Run
+from custodian.sources.runs import Run, completed_runs
 
 log = logging.getLogger(__name__)
 
@@ -284,3 +284,15 @@ SELECT DISTINCT 'AllContactAdmins' AS group_name, lower(rtrim(unique_identifier)
 FROM identity_roles WHERE unique_identifier IS NOT NULL
   AND role_id IN (SELECT role_id FROM role_catalog WHERE lower(role_name) = 'contact administrator')
 """
+
+
+def role_history(spark: SparkSession, tables_dir: str, history: str) -> DataFrame:
+    """Per past reassignment and person, the roles held before and after.
+
+    ``history`` holds a folder for each run of ``reassign_roles``; runs that
+    never completed are ignored, and the others are numbered from 1 in the
+    order in which they completed.  The first one began with the role table
+    of ``tables_dir``.
+    """
+    folders = [tables_dir, *completed_runs(spark, history)]
+    return RO.role_history([Tables(spark, folder).identity_roles for folder in folders])

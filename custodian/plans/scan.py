@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodian.functions.emails import EMAIL_PATTERN
 from custodian.operators import approx as AP
 from custodian.operators import scan as SC
 from custodian.plans.policy import EDIT_LINK_BASE
@@ -144,3 +147,31 @@ FROM r LEFT JOIN c USING (response_id) GROUP BY 1
 def approx_addresses_by_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct addresses per survey export."""
     return AP.approx_addresses_by_survey(extract_emails(spark, tables_dir))
+
+
+def mask_email_addresses(spark: SparkSession, tables_dir: str, placeholder: str = "[email]",
+                         out_dir: str | None = None) -> DataFrame:
+    """Write the export and answer tables with a placeholder for every address; returns the changed texts.
+
+    ``placeholder`` must not itself read as part of an address.  Scanning the
+    written tables finds no address, and masking them again changes nothing.
+    """
+    if not placeholder or re.search(rf"^[a-zA-Z0-9.@-]|{EMAIL_PATTERN}|[a-zA-Z0-9._%+@-]$", placeholder):
+        raise ValueError("the placeholder could join the text around it to an address")
+    t = Tables(spark, tables_dir)
+    run = Run(spark, out_dir, "mask_email_addresses")
+    texts = (("export", t.survey_exports, "survey_id", "content"), ("answer", t.response_answers, "answer_id", "answer_text"))
+    for (source, df, id_col, text), name in zip(texts, ("survey_exports", "response_answers"), strict=True):
+        write_snapshot(SC.masked_texts(df, source, id_col, text, placeholder), f"{run.path}/masked/{source}")
+        write_snapshot(df.withColumn(text, SC.mask_emails(text, placeholder)), f"{run.path}/{name}.parquet")
+    run.complete(placeholder=placeholder)
+    return spark.read.parquet(f"{run.path}/masked/export", f"{run.path}/masked/answer")
+
+
+MASK_EMAIL_ADDRESSES_SQL = rf"""
+WITH t AS (SELECT 'export' AS source, survey_id AS id, content AS text FROM survey_exports
+           UNION ALL SELECT 'answer', answer_id, answer_text FROM response_answers)
+SELECT source, id, len(regexp_extract_all(text, '{_P}')) AS n_masked,
+       regexp_replace(text, '{_P}', '[email]', 'g') AS text
+FROM t WHERE regexp_matches(text, '{_P}')
+"""

@@ -43,9 +43,13 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         ("campaign_id", L), ("position", L), ("email", S), ("status", S)),
     "api_outcomes": _schema(
         ("request_key", S), ("attempted_at", TS), ("ok", B), ("http_status", I), ("error", S)),
+    "address_opt_outs": _schema(("email", S), ("opted_out_at", TS), ("source", S)),
     "documents": _schema(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L)),
 }
 
+# The raw tables that the loader checks.
+LOADED_TABLES = tuple(n for n in TABLE_SCHEMAS if n not in ("address_opt_outs", "documents"))
+
 # Tables whose first column is an id that must be unique.
 UNIQUE_KEY_TABLES = (
     "role_catalog", "accounts", "content_items", "survey_responses", "response_answers",

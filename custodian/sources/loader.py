@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custodian.schemas import TABLE_SCHEMAS, UNIQUE_KEY_TABLES
+from custodian.schemas import LOADED_TABLES, TABLE_SCHEMAS, UNIQUE_KEY_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -101,7 +101,7 @@ def load_governance_tables(spark: SparkSession, tables_dir: str, out_dir: str,
     Tables are independent, so up to ``parallelism`` of them are loaded at
     once as concurrent Spark jobs of one session.
     """
-    names = list(names or [n for n in TABLE_SCHEMAS if n != "documents"])
+    names = list(names or LOADED_TABLES)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         reports = list(pool.map(lambda n: load_table(spark, tables_dir, out_dir, n), names))
     out = reports[0]

@@ -13,11 +13,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 from custodian.session import new_run_folder
-from custodian.sources.sinks import path_exists, publish, read_text
+from custodian.sources.sinks import list_names, path_exists, publish, read_text
 
 COMPLETE_MARKER = "_complete"
 
@@ -54,3 +55,21 @@ class Run:
         known |= {k: None if v is None else str(v) for k, v in facts.items()}
         if not publish(self.spark, f"{self.root}/{COMPLETE_MARKER}", json.dumps(known)):
             raise FileExistsError(f"{self.root} was completed by {completed_attempt(self.spark, self.root)} meanwhile")
+
+
+def completed_once(spark: SparkSession, folder: str, job: Callable[[str], object]) -> str:
+    """Call ``job(folder)`` unless it has completed there before; the path of what it wrote."""
+    if completed_attempt(spark, folder) is None:
+        job(folder)
+    return completed_path(spark, folder)
+
+
+def completed_runs(spark: SparkSession, history: str) -> list[str]:
+    """The outputs of all runs that completed in folders under ``history``, in order of their completion."""
+    found = []
+    for name in list_names(spark, history):
+        marker = f"{history.rstrip('/')}/{name}/{COMPLETE_MARKER}"
+        if path_exists(spark, marker):
+            known = json.loads(read_text(spark, marker))
+            found.append((known["completed_at"], f"{history.rstrip('/')}/{name}/{known['attempt']}"))
+    return [path for _, path in sorted(found)]

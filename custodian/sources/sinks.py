@@ -33,6 +33,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and what lies above it, where missing."""
+    fs, hpath = _fs_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of ``folder`` (empty when it does not exist), read
     from the file system without a Spark job."""

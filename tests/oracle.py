@@ -12,7 +12,7 @@ import duckdb
 TABLES = (
     "role_catalog", "accounts", "identity_roles", "login_activity", "content_items",
     "survey_responses", "response_answers", "survey_exports", "invitation_campaigns",
-    "invitation_recipients", "api_outcomes", "documents",
+    "invitation_recipients", "api_outcomes", "address_opt_outs", "documents",
 )
 
 

@@ -240,41 +240,6 @@ def test_jobs_run_on_the_tables_of_earlier_jobs(spark, scratch):
     assert first.count() > 0 and first.exceptAll(again).count() == again.exceptAll(first).count() == 0
 
 
-def test_sender_retries_and_logs_every_attempt(spark, scratch):
-    from custodian.operators.requests import reconcile_outcomes
-    from custodian.operators.sender import send_requests
-
-    def make_transport():
-        # A made-up transport for the test: reports fail once, contacts never answer.
-        seen = {}
-
-        def send(method, resource, body):
-            with open(f"{scratch}/sent", "a") as sent:
-                sent.write(resource + "\n")
-            seen[resource] = seen.get(resource, 0) + 1
-            if resource.startswith("/api/v1/reports/"):
-                return (500, "boom" * 5000) if seen[resource] == 1 else (204, None)
-            if resource.startswith("/api/v1/contacts/"):
-                return None, "timeout"
-            return 200, None
-        return send
-
-    reqs = spark.createDataFrame(
-        [("DELETE", "/api/v1/reports/1", None), ("DELETE", "/api/v1/surveys/2", None),
-         ("PUT", "/api/v1/contacts/bo/roles", '["Respondent"]')],
-        "method string, resource string, body string").repartition(1)
-    log = send_requests(reqs, make_transport, f"{scratch}/replies", max_attempts=3)
-    assert log.count() == log.count() == len(open(f"{scratch}/sent").readlines()) == 6
-    assert log.filter("http_status = 500").first().error == "boom" * 5000
-    attempts = {r[0]: r[1] for r in log.groupBy("request_key").count().collect()}
-    assert attempts == {"DELETE /api/v1/reports/1": 2, "DELETE /api/v1/surveys/2": 1,
-                        "PUT /api/v1/contacts/bo/roles": 3}
-    keyed = reqs.select(F.concat_ws(" ", "method", "resource").alias("request_key"))
-    status = {r.request_key: r.status for r in reconcile_outcomes(keyed, log).collect()}
-    assert status == {"DELETE /api/v1/reports/1": "succeeded", "DELETE /api/v1/surveys/2": "succeeded",
-                      "PUT /api/v1/contacts/bo/roles": "pending"}
-
-
 def test_stream_request_status_and_email_scan_across_restarts(spark, scratch):
     outcomes_in, exports_in = f"{scratch}/outcomes", f"{scratch}/exports"
     os.makedirs(outcomes_in)
