@@ -6,6 +6,10 @@ the first few coordinates hold most of a product; what the others can add is
 at most the product of the norms of the rests.  So most rows and columns of a
 tile are done after a quarter of the coordinates, and only what may still
 reach the threshold is multiplied in full.
+
+A vector is sent to as many tasks as there are tiles.  There are therefore no
+more tiles than memory asks for or than it takes to give every core some pairs
+of tiles: their number grows with the root of the number of cores.
 """
 
 from __future__ import annotations
@@ -23,8 +27,10 @@ from custodian.llm.forest import Forest
 from custodian.llm.staging import staged
 from custodian.operators.components import connected_components
 
-TILE = 4096  # vectors in a tile, about
-_ROWS = 512  # of a tile compared at once
+TILE_BYTES = 16 << 20  # of vectors in a tile at most, about
+LEAST_TILE = 1024  # vectors; smaller tiles only cost time
+TASKS_PER_CORE = 4
+_CELLS = 4 << 20  # pairs compared at once
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -57,14 +63,21 @@ def _principal_axes(units: DataFrame, size: int) -> np.ndarray:
             total += x.T @ x
         yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int32()), pa.array(list(total))], names=["i", "row"])
 
+    def summed(rows: pa.Table) -> pa.Table:
+        return pa.table({"i": rows["i"][:1], "row": pa.array([_matrix(rows["row"]).sum(axis=0)])})
+
     sums = (units.select("unit").mapInArrow(products, "i int, row array<double>")
-            .select("i", F.posexplode("row").alias("j", "v")).groupBy("i", "j").agg(F.sum("v").alias("v")).toArrow())
-    moments = np.zeros((size, size))
-    moments[sums["i"].to_numpy(), sums["j"].to_numpy()] = sums["v"].to_numpy()
-    return np.ascontiguousarray(np.linalg.eigh(moments)[1][:, ::-1])
+            .groupBy("i").applyInArrow(summed, "i int, row array<double>").toArrow().sort_by("i"))
+    return np.ascontiguousarray(np.linalg.eigh(_matrix(sums["row"]))[1][:, ::-1])
+
+
+def tile_count(n: int, size: int, cores: int) -> int:
+    """Into how many tiles ``n`` vectors of ``size`` coordinates go."""
+    for_cores = min(math.ceil(math.sqrt(2 * TASKS_PER_CORE * cores)), -(-n // LEAST_TILE))
+    return max(1, -(-n * 8 * size // TILE_BYTES), for_cores)
 
 
-def _into_tiles(units: DataFrame, first_axis: np.ndarray, n: int) -> DataFrame:
+def _into_tiles(units: DataFrame, first_axis: np.ndarray, n_tiles: int) -> DataFrame:
     """Each vector with its place on the first axis, ``at``, and the ``tile`` for that place.
 
     Where many vectors share a place, they are spread over as many tiles as
@@ -72,7 +85,6 @@ def _into_tiles(units: DataFrame, first_axis: np.ndarray, n: int) -> DataFrame:
     """
     axis = F.array(*[F.lit(float(v)) for v in first_axis])
     placed = units.withColumn("at", F.aggregate(F.zip_with("unit", axis, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v))
-    n_tiles = -(-n // TILE)
     if n_tiles == 1:
         return placed.withColumn("tile", F.lit(0))
     cuts = placed.agg(F.percentile_approx("at", [i / n_tiles for i in range(1, n_tiles)], 100 * n_tiles)).first()[0]
@@ -106,8 +118,9 @@ def similar_blocks(left: np.ndarray, right: np.ndarray, axes: np.ndarray,
         # With the norm of its rest as one more coordinate, the product of two vectors is the bound.
         bounds.append([np.column_stack((t[:, :lead], np.linalg.norm(t[:, lead:], axis=1))).astype(np.float32)
                        for t in turned])
-    for begin in range(0, len(left), _ROWS):
-        rows, columns = np.arange(begin, min(begin + _ROWS, len(left))), np.arange(len(right))
+    step = max(1, _CELLS // max(1, len(right)))
+    for begin in range(0, len(left), step):
+        rows, columns = np.arange(begin, min(begin + step, len(left))), np.arange(len(right))
         for a, b in bounds:
             possible = a[rows] @ b[columns].T >= threshold - 1e-4
             rows, columns = rows[possible.any(axis=1)], columns[possible.any(axis=0)]
@@ -167,7 +180,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     for size, n in sizes:
         alike = units.filter(F.size("unit") == size)
         axes = _principal_axes(alike, size)
-        tiles = staged(_into_tiles(alike, axes[:, 0], n), "near-vectors")
+        n_tiles = tile_count(n, size, vectors.sparkSession.sparkContext.defaultParallelism)
+        tiles = staged(_into_tiles(alike, axes[:, 0], n_tiles), "near-vectors")
         parts.append(staged(_compare(tiles, _tile_pairs(tiles, reach), axes, threshold), "near-vectors"))
     found = functools.reduce(DataFrame.union, parts)
     counts = found.filter("v is null").groupBy(F.col("u").alias("vec_id")).agg(F.sum("n").alias("n_links"))

@@ -1,16 +1,20 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary and one on toxic text.
-A window that compresses clearly better with the toxic dictionary counts
-against a document.  Toxic documents are ordinary text with a few words that
-ordinary documents never use, so the windows are single words.  A word alone
-is too short to compress; each is therefore set in a frame of text that both
-dictionaries contain, and both share the ordinary words, so that only what is
-particular to toxic text makes a difference.
+zstandard trains one dictionary on ordinary and one on toxic text.  A window
+that compresses clearly better with the toxic dictionary counts against a
+document.  Toxic documents are ordinary text with some words that ordinary
+documents hardly use, often new compounds of a few toxic stems, so the windows
+are single words, each in a frame that both dictionaries contain.
+
+Dictionaries trained on whole texts would hardly differ.  The toxic one is
+therefore trained on the words of toxic texts whose beginnings are telling,
+and the ordinary one on the words that it would otherwise lose to the toxic
+one, besides those of all ordinary texts.
 """
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -25,43 +29,70 @@ from custodian.llm.labelled import fit_logistic, held_out, logistic, training_te
 from custodian.llm.memory import WordTable, resident
 
 TRAINING_ROWS = 8000
-ORDINARY_WORDS, TOXIC_WORDS = 8000, 60  # in the dictionaries, the most frequent first
-LEAST_SHARE = 0.02  # of toxic documents, that a word of the toxic dictionary is in; three documents at least
+COMMON_BYTES, CONTRAST_BYTES = 60_000, 20_000  # of ordinary words in both dictionaries, and of what sets each apart
+BEGINNINGS = range(4, 13)  # bytes
+TIMES = 20  # as frequent in toxic texts is what a telling beginning is
+LEAST_SHARE = 0.01  # of toxic texts, that have a telling beginning; three texts at least
 FRAME = b"\n-- "
 _SIGNS = b".,;:!?\"'()[]#*$%&|<>"
 
 
-def _words(text: bytes) -> list[bytes]:
-    return [w.strip(_SIGNS) for w in text.lower().split()]
+def _words_by_text(texts: list[bytes]) -> Counter[bytes]:
+    """In how many texts each word is."""
+    counts: Counter[bytes] = Counter()
+    for text in texts:
+        counts.update({w.strip(_SIGNS) for w in text.lower().split()} - {b""})
+    return counts
 
 
-def train_dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> tuple[bytes, bytes]:
-    """An ordinary and a toxic dictionary of equal length.
+def _beginnings(word: bytes) -> set[bytes]:
+    return {word, *(word[:n] for n in BEGINNINGS if n < len(word))}
 
-    Both hold the words most ordinary texts use.  The toxic one ends in words
-    that several toxic texts have and no ordinary one, the other in further
-    ordinary words.
-    """
-    usual, unusual = Counter(), Counter()
-    for text in ordinary:
-        usual.update(set(_words(text)))
-    for text in toxic:
-        unusual.update(w for w in set(_words(text)) if w and w not in usual)
-    ranked = lambda counts: sorted(counts, key=lambda w: (-counts[w], w))
-    framed = lambda words: FRAME + FRAME.join(reversed(words)) + FRAME
-    common = ranked(usual)[:ORDINARY_WORDS]
+
+def _telling_words(toxic: list[bytes], ordinary: list[bytes]) -> set[bytes]:
+    """Words of toxic texts that begin as hardly any word of ordinary texts does."""
+    counts = []
+    for texts in (toxic, ordinary):
+        found: Counter[bytes] = Counter()
+        for text in texts:
+            found.update({b for w in text.lower().split() for b in _beginnings(w.strip(_SIGNS))} - {b""})
+        counts.append(found)
     least = max(3, LEAST_SHARE * len(toxic))
-    marked = framed([w for w in ranked(unusual)[:TOXIC_WORDS] if unusual[w] >= least])
-    filler = framed(common[::2])[-len(marked):].ljust(len(marked))
-    return framed(common) + filler, framed(common) + marked
+    telling = {b for b, n in counts[0].items()
+               if n >= least and n * len(ordinary) >= TIMES * (counts[1][b] + 0.5) * len(toxic)}
+    return {w for w in _words_by_text(toxic) if not telling.isdisjoint(_beginnings(w))}
+
+
+def _trained(counts: Counter[bytes], size: int, segment: int = 16) -> bytes:
+    """A dictionary that zstandard trains on words, each as often as there are texts with it.
+
+    It is put together from pieces of about ``segment`` bytes.
+    """
+    samples = [FRAME + w + FRAME for w, n in sorted(counts.items()) for _ in range(n)]
+    random.Random(1).shuffle(samples)
+    try:
+        return zstandard.train_dictionary(size, samples, k=segment, d=8, steps=1).as_bytes()
+    except zstandard.ZstdError:  # too little text to choose from
+        return b"".join(dict.fromkeys(samples))[-size:]
+
+
+def train_dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> tuple[bytes, bytes]:
+    """An ordinary and a toxic dictionary of equal length, which begin alike."""
+    usual, unusual = _words_by_text(ordinary), _words_by_text(toxic)
+    telling = _telling_words(toxic, ordinary)
+    common = _trained(usual, COMMON_BYTES, 32)
+    against = _trained(Counter({w: unusual[w] for w in telling}), CONTRAST_BYTES)
+    filler = common[:len(against)].ljust(len(against))
+    first = WindowDistance(common + filler, common + against)
+    mistaken = _trained(Counter({w: n for w, n in usual.items() if w not in telling and first[w] >= 2}), CONTRAST_BYTES)
+    return common + (filler + mistaken)[-len(against):] if against else common, common + against
 
 
 class WindowDistance(WordTable):
-    """Maps a word to the bytes that the toxic dictionary saves over the ordinary one, if these are many."""
+    """Maps a word to the bytes that the toxic dictionary saves over the ordinary one."""
 
-    def __init__(self, ordinary: bytes, toxic: bytes, least: int):
+    def __init__(self, ordinary: bytes, toxic: bytes):
         super().__init__()
-        self.least = least
         self.ordinary, self.toxic = self._compressor(ordinary), self._compressor(toxic)
 
     @staticmethod
@@ -75,14 +106,13 @@ class WindowDistance(WordTable):
 
     def find(self, word: bytes) -> int:
         window = FRAME + word.strip(_SIGNS) + FRAME
-        saved = len(self.ordinary.compress(window)) - len(self.toxic.compress(window))
-        return saved if saved >= self.least else 0
+        return len(self.ordinary.compress(window)) - len(self.toxic.compress(window))
 
-    def features(self, text: bytes) -> tuple[float, float]:
-        """The bytes saved in all windows, and their share, both on scales that level off."""
+    def features(self, text: bytes, least: int) -> tuple[float, float]:
+        """How many windows save ``least`` bytes or more, and their share, on scales that level off."""
         words = text.lower().split()
-        saved = sum(map(self.__getitem__, words))
-        return min(saved, 20) / 10, min(saved / (len(words) + 20), 0.1) * 10
+        n = sum(saved >= least for saved in map(self.__getitem__, words))
+        return min(n, 6) / 3, min(n / (len(words) + 20), 0.03) * 40
 
 
 class ToxicityModel:
@@ -95,10 +125,9 @@ class ToxicityModel:
         self.dictionaries = train_dictionaries(*seen)
         rest = toxic[::3] + ordinary[::3]
         truth = np.array([1] * len(toxic[::3]) + [0] * len(ordinary[::3]))
-        tried = []
+        tried, distance = [], WindowDistance(*self.dictionaries)
         for least in (3, 4, 5, 6):
-            distance = WindowDistance(*self.dictionaries, least)
-            features = np.array([distance.features(t) for t in rest]).reshape(-1, 2)
+            features = np.array([distance.features(t, least) for t in rest]).reshape(-1, 2)
             weights = fit_logistic(features, truth)
             p = logistic(features @ weights[:-1] + weights[-1])
             loss = -np.log(np.where(truth == 1, p, 1 - p) + 1e-9).mean() if len(rest) else 0.0
@@ -106,8 +135,8 @@ class ToxicityModel:
         _, self.least, self.weights = min(tried, key=lambda t: t[:2])
 
     def scorer(self):
-        distance = WindowDistance(*self.dictionaries, self.least)
-        return lambda text: float(logistic(np.dot(distance.features(text), self.weights[:-1]) + self.weights[-1]))
+        distance = WindowDistance(*self.dictionaries)
+        return lambda text: float(logistic(np.dot(distance.features(text, self.least), self.weights[:-1]) + self.weights[-1]))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:

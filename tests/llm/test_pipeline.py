@@ -40,7 +40,7 @@ def test_toxicity_stage_drops_toxic_documents(spark, tmp_path):
     labels = spark.createDataFrame([(i, int(i >= 300)) for i in range(500)], "doc_id long, toxic int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     left = {i for i, _ in kept(pipeline.drop_toxic(spark, docs, str(tmp_path)))}
-    assert len(left & set(range(300))) >= 285 and len(left & set(range(300, 500))) <= 4 and 900 in left
+    assert len(left & set(range(300))) >= 297 and len(left & set(range(300, 500))) <= 4 and 900 in left
 
 
 def test_near_duplicate_stage_keeps_one_of_each_group(spark):

@@ -15,8 +15,9 @@ def test_links_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     label = np.arange(len(x))
     while (new := np.minimum(label, np.where(linked, label, len(x)).min(axis=1))).tolist() != label.tolist():
         label = new
-    for tile in (4096, 50):
-        monkeypatch.setattr(near_vectors, "TILE", tile)
+    for least, cells in ((1024, 4 << 20), (50, 3000)):
+        monkeypatch.setattr(near_vectors, "LEAST_TILE", least)
+        monkeypatch.setattr(near_vectors, "_CELLS", cells)
         rows = {r.vec_id: r for r in near_vectors.near_vectors(df).collect()}
         assert [rows[i].n_links for i in range(len(x))] == linked.sum(axis=1).tolist()
         assert [rows[i].component_id for i in range(len(x))] == label.tolist()
@@ -39,3 +40,11 @@ def test_vectors_are_compared_with_all_of_their_length(spark):
     got = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [
         (0, 2, 0), (1, 2, 0), (2, 2, 0), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6)]
+
+
+def test_tiles_grow_with_memory_and_the_root_of_the_cores():
+    assert near_vectors.tile_count(500, 64, 1000) == 1
+    assert near_vectors.tile_count(100_000, 64, 8) == 8 and near_vectors.tile_count(100_000, 64, 32) == 16
+    # A tile of any length of vectors stays within its bytes.
+    for size in (64, 1024):
+        assert 10**7 * 8 * size / near_vectors.tile_count(10**7, size, 8) <= near_vectors.TILE_BYTES
