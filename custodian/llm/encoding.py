@@ -24,11 +24,6 @@ def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def utf8_texts(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
-    """The texts as UTF-8 bytes, NULL as the empty text."""
-    return texts.cast(pa.binary() if texts.type == pa.string() else pa.large_binary()).fill_null(b"").to_pylist()
-
-
 class Encoder(WordTable):
     """Maps a word to its token ids, as bytes of little-endian unsigned 32-bit integers."""
 

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodian.llm.encoding import encoder, tokenizer_path, utf8_texts
+from custodian.llm.encoding import encoder, tokenizer_path
 from custodian.llm.staging import staged
+from custodian.llm.words import utf8_texts
 
 CAPACITY = 4096
 ITEMS_PER_TASK = 200_000  # packed together at most, some 50 MB

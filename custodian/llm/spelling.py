@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from custodian.llm.encoding import utf8_texts
 from custodian.llm.staging import staged
+from custodian.llm.words import utf8_texts
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 _OTHER = re.compile("[^A-Za-zÀ-ÿ]")
 _TEXT_PART = 1 << 20  # characters searched for words at once
+_TEXTS = 500  # unpacked at once
 _COUNTED = 100_000  # distinct words counted by a task before it passes the counts on
 END = "$"
 LITERAL = 64  # letters; longer patterns are told apart by fingerprints
@@ -55,7 +56,7 @@ def word_counts(docs: DataFrame, least_length: int, least_count: int) -> DataFra
                 names=["word", "n"])
 
         for batch in batches:
-            for text in utf8_texts(batch.column(0)):
+            for text in (t for at in range(0, len(batch), _TEXTS) for t in utf8_texts(batch.column(0).slice(at, _TEXTS))):
                 for words in _words(text.lower().decode()):  # of bytes, lower() changes A-Z alone
                     found.update(words)
                 if len(found) > _COUNTED:

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from custodian.llm.encoding import tokenizer_path, utf8_texts
+from custodian.llm.encoding import tokenizer_path
 from custodian.llm.memory import WordTable, resident
+from custodian.llm.words import utf8_texts
 
 
 class MergeCounter(WordTable):

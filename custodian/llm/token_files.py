@@ -20,8 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custodian.llm.encoding import encoder, tokenizer_path, utf8_texts
+from custodian.llm.encoding import encoder, tokenizer_path
 from custodian.llm.staging import staged
+from custodian.llm.words import utf8_texts
 from custodian.session import new_run_folder
 
 SEQUENCE = 2048

@@ -24,9 +24,9 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodian.llm.encoding import utf8_texts
 from custodian.llm.labelled import fit_logistic, held_out, logistic, training_texts
 from custodian.llm.memory import WordTable, resident
+from custodian.llm.words import utf8_texts
 
 TRAINING_ROWS = 8000
 COMMON_BYTES, CONTRAST_BYTES = 60_000, 20_000  # of ordinary words in both dictionaries, and of what sets each apart
