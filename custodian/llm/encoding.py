@@ -28,7 +28,7 @@ class Encoder(WordTable):
     """Maps a word to its token ids, as bytes of little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
-        super().__init__()
+        super().__init__(known_words=500_000)  # encoding a word anew is slow
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         apart = self._ids("Ab") + self._ids("c,")
