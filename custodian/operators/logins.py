@@ -15,12 +15,15 @@ def login_token_claims(logins: DataFrame, claim: str = "contactId") -> DataFrame
 
 
 def login_token_mismatches(logins: DataFrame) -> DataFrame:
-    """Sign-ins whose token names another person than the recorded account."""
+    """Sign-ins whose token names another person than the recorded account.
+
+    The claim passes through ``explode``, past which filters are not pushed:
+    otherwise each token would be decoded for the filter and again for the result.
+    """
     c = login_token_claims(logins).select(
-        person_key("unique_identifier").alias("identity_key"),
-        person_key("contact_id").alias("claim_key"), "last_login")
-    c = c.filter(F.col("identity_key").isNotNull() & F.col("claim_key").isNotNull()
-                 & (F.col("identity_key") != F.col("claim_key")))
+        person_key("unique_identifier").alias("identity_key"), "last_login",
+        F.explode(F.array(person_key("contact_id"))).alias("claim_key"))
+    c = c.filter(F.col("identity_key") != F.col("claim_key"))
     return c.groupBy("identity_key", "claim_key").agg(
         F.count("*").alias("n_logins"), F.max("last_login").alias("last_login"))
 

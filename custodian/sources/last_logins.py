@@ -9,14 +9,15 @@ invisible and is simply redone in a new attempt; no table is ever overwritten
 or deleted.  Of merges that overlap one commits, and the others start again
 from its result.  The ledger makes merges idempotent: rows already seen are
 removed by an anti-join before counting, so replaying a batch changes nothing,
-and exact repeats across batches count once.
+and exact repeats across batches count once.  It is stored by month of sign-in,
+and a merge reads the months of its batch only.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +30,13 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("n_logins", T.LongType())])
 LEDGER_SCHEMA = T.StructType([
     T.StructField("identity_key", T.StringType()), T.StructField("unique_identifier", T.StringType()),
-    T.StructField("last_login", T.TimestampNTZType()), T.StructField("token", T.StringType())])
+    T.StructField("last_login", T.TimestampNTZType()), T.StructField("token", T.StringType()),
+    T.StructField("month", T.StringType())])
+
+
+def login_month() -> Column:
+    """The month by which the ledger is stored; sign-ins without a date have one of their own."""
+    return F.coalesce(F.date_format("last_login", "yyyy-MM"), F.lit("none"))
 
 
 class LastLoginTable:
@@ -56,7 +63,8 @@ class LastLoginTable:
     def _ledger(self, attempts: list[str]) -> DataFrame:
         if not attempts:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*[f"{self.root}/ledger/{a}" for a in attempts])
+        parts = [f"{self.root}/ledger/attempt={a}" for a in attempts]
+        return self.spark.read.schema(LEDGER_SCHEMA).option("basePath", f"{self.root}/ledger").parquet(*parts)
 
     def merge(self, batch: DataFrame) -> int:
         """Upsert one batch of raw sign-in rows; returns the new version."""
@@ -71,13 +79,16 @@ class LastLoginTable:
         """Write the summary and ledger part that follow the attempts in ``before``."""
         attempt = f"v{new}-{uuid.uuid4().hex[:12]}"
         rows = (batch.select(*ROW_COLUMNS).distinct()
-                .withColumn("identity_key", identity_key("unique_identifier"))
+                .withColumns({"identity_key": identity_key("unique_identifier"), "month": login_month()})
                 .filter(F.col("identity_key").isNotNull()))
-        seen = self._ledger(before)
+        months = [r.month for r in batch.select(login_month().alias("month")).distinct().collect()]
+        seen = self._ledger(before).filter(F.col("month").isin(months))
         cond = [rows[c].eqNullSafe(seen[c]) for c in ("identity_key",) + ROW_COLUMNS]
         fresh = rows.join(seen, cond, "left_anti").select(*LEDGER_SCHEMA.names)
-        fresh.write.mode("errorifexists").parquet(f"{self.root}/ledger/{attempt}")
-        fresh = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/ledger/{attempt}")
+        # Rebalancing puts a month into few files and splits one that holds most rows.
+        fresh.hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(
+            f"{self.root}/ledger/attempt={attempt}")
+        fresh = self._ledger([attempt])
         delta = fresh.groupBy("identity_key").agg(
             F.max("last_login").alias("_last"), F.count("*").alias("_n"))
         merged = (self._summary(before).join(delta, "identity_key", "full_outer")

@@ -10,9 +10,13 @@ accepted rows and rejects with a reason:
                       occurs in a row with other values.
 
 Accepted rows are written as clean tables, which jobs read like the raw ones,
-and rejects to a quarantine folder, with one report row per table.  Everything is aggregation: repeats are
-counted per distinct row and conflicts per key, both pre-aggregated
-map-side, so a hot key never gathers its rows in one task.
+and rejects to a quarantine folder, with one report row per table.
+
+Only rows that may have a double are compared in full.  They are found by
+counting a 64-bit hash of each row's key, or of the whole row where keys may
+repeat; all other rows go from the input to the output without a shuffle.
+Repeats are then counted per distinct row and conflicts per key, both
+pre-aggregated map-side, so a hot key never gathers its rows in one task.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,6 +64,26 @@ def classify_rows(df: DataFrame, unique_key: bool) -> DataFrame:
     return distinct.withColumn("_reason", reason).drop("_conflict")
 
 
+def _row_mark(df: DataFrame, unique_key: bool) -> Column:
+    """Equal for rows that could be copies or in conflict; seldom equal for others."""
+    return F.xxhash64(*(df.columns[:1] if unique_key else df.columns))
+
+
+def shared_marks(df: DataFrame, unique_key: bool) -> DataFrame:
+    """The marks that two or more rows have."""
+    return (df.select(_row_mark(df, unique_key).alias("_mark")).groupBy("_mark").agg(F.count("*").alias("_n"))
+            .filter(F.col("_n") > 1).select("_mark"))
+
+
+def classify_table(df: DataFrame, unique_key: bool, shared: DataFrame) -> DataFrame:
+    """``classify_rows`` of a large table; ``shared`` holds its shared marks."""
+    marked = df.withColumn("_mark", _row_mark(df, unique_key))
+    alone = marked.join(shared, "_mark", "left_anti").select(
+        *df.columns, F.lit(1).cast("long").alias("_copies"),
+        F.when(F.col(df.columns[0]).isNull(), F.lit("null_key")).alias("_reason"))
+    return alone.unionByName(classify_rows(marked.join(shared, "_mark", "left_semi").select(*df.columns), unique_key))
+
+
 def table_report(name: str, classified: DataFrame) -> DataFrame:
     c = F.col("_copies")
     return classified.agg(
@@ -79,9 +103,11 @@ def load_table(spark: SparkSession, tables_dir: str, out_dir: str, name: str) ->
     declared = TABLE_SCHEMAS[name]
     check_schema(spark, path, declared)
     raw = spark.read.schema(declared).parquet(path)
-    # The classification is written once and every output is read from it.
-    classified_path = f"{out_dir}/_classified/{name}"
-    classify_rows(raw, name in UNIQUE_KEY_TABLES).write.mode("errorifexists").parquet(classified_path)
+    unique_key = name in UNIQUE_KEY_TABLES
+    # Marks and classification are written once: what follows reads them, and knows the size of the marks.
+    shared_path, classified_path = f"{out_dir}/_shared_marks/{name}", f"{out_dir}/_classified/{name}"
+    shared_marks(raw, unique_key).write.mode("errorifexists").parquet(shared_path)
+    classify_table(raw, unique_key, spark.read.parquet(shared_path)).write.mode("errorifexists").parquet(classified_path)
     classified = spark.read.parquet(classified_path)
     cols = raw.columns
     classified.filter(F.col("_reason").isNull()).select(*cols).write.mode("errorifexists").parquet(

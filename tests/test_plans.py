@@ -6,8 +6,11 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from custodian.plans import access, approx, campaigns, content, identity, logins, requests, retention, roles, scan
+from custodian.sources import Tables, loader
+from custodian.sources.last_logins import LastLoginTable, login_month
 from tests.conftest import data_root
 
 READ_ONLY_JOBS = [
@@ -72,3 +75,26 @@ def test_answers_are_read_once_and_sign_ins_are_plain_maxima(spark):
     for job in (access.access_review, roles.role_rows_to_revoke):
         collecting = [step for step in _plan(job(spark, tables)).split("\n\n") if "collect_set(role_id" in step]
         assert collecting and not any("max(last_login" in step for step in collecting)
+
+
+def test_tokens_are_decoded_once(spark):
+    plan = _plan(logins.login_token_mismatches(spark, f"{data_root()}/sf0.01"))
+    assert sum("UrlCodec.decode" in step for step in plan.split("\n\n")) == 1
+
+
+def test_loader_sends_rows_without_a_double_straight_through(spark, scratch):
+    raw = Tables(spark, f"{data_root()}/sf0.01").survey_exports
+    loader.shared_marks(raw, True).write.parquet(f"{scratch}/marks")
+    plan = _plan(loader.classify_table(raw, True, spark.read.parquet(f"{scratch}/marks")))
+    assert "BroadcastHashJoin LeftAnti" in plan and "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin LeftAnti" not in plan
+
+
+def test_merges_read_the_months_of_their_batch(spark, scratch):
+    table, rows = LastLoginTable(spark, f"{scratch}/logins"), Tables(spark, f"{data_root()}/sf0.01").login_activity
+    table.merge(rows)
+    whole = table._ledger(table._attempts())
+    month = whole.filter("month is not null").first().month
+    some = whole.filter(F.col("month") == month)
+    assert 0 < len(some.inputFiles()) and "PartitionFilters: [isnotnull(month" in _plan(some)
+    assert table.merge(rows.filter(login_month() == month)) == 2
+    assert table._ledger(table._attempts()[1:]).isEmpty()
