@@ -218,3 +218,37 @@ def survey_answer_results(responses: DataFrame, answers: DataFrame) -> DataFrame
     totals = said.groupBy("survey_id", "item_id").agg(F.count_if(F.size("answers") > 0).alias("total"))
     return counts.join(totals, ["survey_id", "item_id"]).select(
         "survey_id", "item_id", "answer", "n_responses", (F.col("n_responses") / F.col("total")).alias("share"))
+
+
+def outdated_deletions(responses: DataFrame, cutoff: Instant) -> DataFrame:
+    """``(response_id, survey_id, deleted_date)`` of the responses soft-deleted before the cutoff."""
+    old = F.col("deleted") & (F.col("deleted_date") < ts(cutoff))
+    return unique_responses(responses.filter(old), "survey_id", "deleted_date")
+
+
+def restorable_responses(before: DataFrame, current: DataFrame, expired_ids: DataFrame, cutoff: Instant,
+                         expired_at: Instant) -> DataFrame:
+    """Responses that an expiry run took too early, with the deletion values they had ``before`` it.
+
+    ``expired_ids`` are those the run expired at ``expired_at``.  A response
+    that was since restored, or deleted anew, has another date and is left out.
+    """
+    as_left = F.col("deleted") & (F.col("deleted_date") == ts(expired_at)) & (F.col("last_edit") >= ts(cutoff))
+    was = before.groupBy("response_id").agg(F.min(F.struct("deleted", "deleted_date")).alias("_was"))
+    return (unique_responses(current.filter(as_left), "survey_id").join(expired_ids, "response_id", "left_semi")
+            .join(was, "response_id").select("response_id", "survey_id", "_was.deleted", "_was.deleted_date"))
+
+
+def revivable_answers(before: DataFrame, current: DataFrame, restored: DataFrame) -> DataFrame:
+    """``(answer_id, response_id, was)``: deleted answers of ``restored`` responses that were live ``before``."""
+    keys = ["answer_id", "response_id"]
+    was = (before.filter(is_live()).join(restored, "response_id", "left_semi")
+           .groupBy(*keys).agg(F.min(F.struct("deleted")).alias("_was")))
+    return current.filter("deleted").select(*keys).distinct().join(was, keys).select(*keys, F.col("_was.deleted").alias("was"))
+
+
+def with_values_of(df: DataFrame, values: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
+    """``df`` whose rows found in ``values`` take the named columns from there; the others stay."""
+    renamed = values.select(*keys, F.lit(True).alias("_found"), *[F.col(v).alias(f"_new_{c}") for c, v in columns.items()])
+    return df.join(renamed, keys, "left").select(*[
+        F.when(F.col("_found"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in columns else c for c in df.columns])

@@ -2,6 +2,8 @@
 
 # Responses last edited before this are past retention.
 RETENTION_CUTOFF = "2023-01-01 00:00:00"
+# Responses soft-deleted before this are removed for good.
+CLEAN_UP_CUTOFF = "2026-09-01 00:00:00"
 # Content and REST response deletion use this cutoff.
 PURGE_CUTOFF = "2023-06-24 00:00:00"
 # Admin-like actions after this count as recent.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from custodian.functions.time import Instant, ts
 from custodian.operators import retention as ret
 from custodian.plans.content import purge_content
 from custodian.plans.loading import load_governance_tables
-from custodian.plans.policy import NOW, PURGE_CUTOFF, RETENTION_CUTOFF
+from custodian.plans.policy import CLEAN_UP_CUTOFF, NOW, PURGE_CUTOFF, RETENTION_CUTOFF
 from custodian.sources import Tables, write_outbox, write_snapshot
-from custodian.sources.runs import Run, completed_attempt, completed_once, completed_path
+from custodian.sources.runs import Run, completed_attempt, completed_once, completed_path, run_facts
 
 log = logging.getLogger(__name__)
 
@@ -298,3 +299,70 @@ q AS (SELECT survey_id, item_id, count(DISTINCT response_id) AS total FROM a GRO
 SELECT survey_id, item_id, answer, count(*) AS n_responses, count(*) / any_value(total) AS share
 FROM a JOIN q USING (survey_id, item_id) GROUP BY 1, 2, 3
 """
+
+
+def approve_any(n_responses: int, n_answers: int) -> bool:
+    return True
+
+
+def clean_up_deleted_responses(spark: SparkSession, tables_dir: str, cutoff: Instant = CLEAN_UP_CUTOFF,
+                               approve: Callable[[int, int], bool] = approve_any,
+                               out_dir: str | None = None) -> DataFrame:
+    """Remove for good the responses soft-deleted before the cutoff, and all their answers.
+
+    The list of what goes is written first, and its size is shown to
+    ``approve``.  With its consent both tables are written without those rows
+    and the run is marked complete; otherwise it stops with PermissionError
+    and leaves only the list.  Returns the list.
+    """
+    t = Tables(spark, tables_dir)
+    run = Run(spark, out_dir, "clean_up_deleted_responses")
+    gone = ret.outdated_deletions(t.survey_responses, cutoff)
+    answers = (t.response_answers.join(gone, "response_id", "left_semi")
+               .groupBy("response_id").agg(F.count("*").alias("n_answers")))
+    write_snapshot(gone.join(answers, "response_id", "left").fillna(0, ["n_answers"]), f"{run.path}/removed")
+    removed = spark.read.parquet(f"{run.path}/removed")
+    n_responses, n_answers = removed.agg(F.count("*"), F.coalesce(F.sum("n_answers"), F.lit(0))).first()
+    if not approve(n_responses, n_answers):
+        raise PermissionError(f"removal of {n_responses} responses was not approved; they are listed in {run.path}/removed")
+    for name in ("survey_responses", "response_answers"):
+        write_snapshot(getattr(t, name).join(removed, "response_id", "left_anti"), f"{run.path}/{name}.parquet")
+    run.complete(cutoff=cutoff, removed_responses=n_responses, removed_answers=n_answers)
+    return removed
+
+
+CLEAN_UP_DELETED_RESPONSES_SQL = """
+WITH gone AS (SELECT DISTINCT response_id, survey_id, deleted_date FROM survey_responses
+              WHERE deleted AND deleted_date < TIMESTAMP '2026-09-01 00:00:00')
+SELECT response_id, survey_id, deleted_date, count(answer_id) AS n_answers
+FROM gone LEFT JOIN response_answers USING (response_id) GROUP BY 1, 2, 3
+"""
+
+
+def restore_expired_responses(spark: SparkSession, before_dir: str, expiry_dir: str, cutoff: Instant = RETENTION_CUTOFF,
+                              current_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Undo what ``expire_responses`` took too early, as if it had run with ``cutoff``.
+
+    ``before_dir`` holds the tables from before that run, ``expiry_dir`` is
+    the folder it was given, and ``current_dir`` the tables in use now, by
+    default those it wrote.  Only deletion values go back, and only where the
+    run's own are still in place: rows added or changed since are kept.
+    Returns the restored responses, each with the answers that came back.
+    """
+    expired = completed_path(spark, expiry_dir)
+    expired_at = run_facts(spark, expiry_dir)["now"]
+    before, current = Tables(spark, before_dir), Tables(spark, current_dir or expired)
+    run = Run(spark, out_dir, "restore_expired_responses")
+    write_snapshot(ret.restorable_responses(
+        before.survey_responses, current.survey_responses, spark.read.parquet(f"{expired}/stale_ids"), cutoff, expired_at),
+        f"{run.path}/responses")
+    responses = spark.read.parquet(f"{run.path}/responses")
+    write_snapshot(ret.revivable_answers(before.response_answers, current.response_answers, responses), f"{run.path}/answers")
+    answers = spark.read.parquet(f"{run.path}/answers")
+    write_snapshot(ret.with_values_of(current.survey_responses, responses, ["response_id"], {
+        "deleted": "deleted", "deleted_date": "deleted_date"}), f"{run.path}/survey_responses.parquet")
+    write_snapshot(ret.with_values_of(current.response_answers, answers, ["answer_id", "response_id"], {
+        "deleted": "was"}), f"{run.path}/response_answers.parquet")
+    run.complete(cutoff=cutoff, expired_at=expired_at)
+    counts = answers.groupBy("response_id").agg(F.count("*").alias("n_answers"))
+    return responses.join(counts, "response_id", "left").fillna(0, ["n_answers"])

@@ -23,10 +23,15 @@ from custodian.sources.sinks import list_names, path_exists, publish, read_text
 COMPLETE_MARKER = "_complete"
 
 
+def run_facts(spark: SparkSession, out_dir: str) -> dict[str, str | None]:
+    """What the marker under ``out_dir`` says of the completed run; empty without one."""
+    marker = f"{out_dir.rstrip('/')}/{COMPLETE_MARKER}"
+    return json.loads(read_text(spark, marker)) if path_exists(spark, marker) else {}
+
+
 def completed_attempt(spark: SparkSession, out_dir: str) -> str | None:
     """The attempt folder name that completed under ``out_dir``, if any."""
-    marker = f"{out_dir.rstrip('/')}/{COMPLETE_MARKER}"
-    return json.loads(read_text(spark, marker))["attempt"] if path_exists(spark, marker) else None
+    return run_facts(spark, out_dir).get("attempt")
 
 
 def completed_path(spark: SparkSession, out_dir: str) -> str:

@@ -17,6 +17,7 @@ CASES = [
     (R.response_retention_requests, R.RESPONSE_RETENTION_REQUESTS_SQL, ("body",)),
     (R.retention_forecast, R.RETENTION_FORECAST_SQL, ()),
     (R.stale_answer_volume, R.STALE_ANSWER_VOLUME_SQL, ()),
+    (R.clean_up_deleted_responses, R.CLEAN_UP_DELETED_RESPONSES_SQL, ()),
 ]
 
 

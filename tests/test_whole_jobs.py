@@ -151,3 +151,59 @@ def test_masked_tables_hold_no_address(spark, scratch):
     assert scan.mask_email_addresses(spark, out).collect() == []
     with pytest.raises(ValueError):
         scan.mask_email_addresses(spark, tables, "hidden")
+
+
+def test_clean_up_removes_old_deletions_with_their_answers(spark, scratch):
+    old, late = dt.datetime(2026, 8, 31), dt.datetime(2026, 9, 1)
+    tables = write(
+        spark, f"{scratch}/in",
+        survey_responses=[{"response_id": i, "survey_id": 7, "deleted": d, "deleted_date": t} for i, d, t in [
+            (1, True, old), (1, True, old), (2, True, late), (3, True, None), (4, False, old), (5, None, old), (6, True, old)]],
+        response_answers=[{"answer_id": i, "response_id": r, "item_id": 1, "deleted": d} for i, (r, d) in enumerate(
+            [(1, True), (1, None), (2, True), (4, False), (99, None), (99, None)])])
+    with pytest.raises(PermissionError):
+        retention.clean_up_deleted_responses(spark, tables, approve=lambda *sizes: sizes != (2, 2), out_dir=f"{scratch}/clean")
+    got = retention.clean_up_deleted_responses(spark, tables, out_dir=f"{scratch}/clean")
+    assert sorted(map(tuple, got.collect())) == [(1, 7, old, 2), (6, 7, old, 0)]
+    out = completed_path(spark, f"{scratch}/clean")
+    assert sorted(r.response_id for r in Tables(spark, out).survey_responses.collect()) == [2, 3, 4, 5]
+    assert sorted(r.answer_id for r in Tables(spark, out).response_answers.collect()) == [2, 3, 4, 5]
+    assert retention.clean_up_deleted_responses(spark, out).isEmpty()
+    with pytest.raises(FileExistsError):
+        retention.clean_up_deleted_responses(spark, tables, out_dir=f"{scratch}/clean")
+
+
+def test_restored_tables_equal_an_expiry_with_the_right_cutoff(spark, sf001, scratch):
+    retention.expire_responses(spark, sf001, "2023-06-24", out_dir=f"{scratch}/late")
+    retention.expire_responses(spark, sf001, "2023-01-01", out_dir=f"{scratch}/right")
+    got = retention.restore_expired_responses(spark, sf001, f"{scratch}/late", "2023-01-01", out_dir=f"{scratch}/restored")
+    assert not got.isEmpty()
+    restored, right = (Tables(spark, completed_path(spark, f"{scratch}/{run}")) for run in ("restored", "right"))
+    for name in ("survey_responses", "response_answers"):
+        assert same(getattr(restored, name), getattr(right, name))
+    assert retention.restore_expired_responses(
+        spark, sf001, f"{scratch}/late", "2023-01-01", completed_path(spark, f"{scratch}/restored")).isEmpty()
+
+
+def test_restoring_keeps_what_changed_since_the_expiry(spark, scratch):
+    edited, again = dt.datetime(2023, 3, 1), dt.datetime(2026, 12, 20)
+    responses = [{"response_id": i, "survey_id": 1, "last_edit": edited, "deleted": d} for i, d in [(1, None), (2, False), (3, None)]]
+    answers = [{"answer_id": i, "response_id": r, "item_id": 1, "answer_text": "a", "deleted": d} for i, r, d in [
+        (10, 1, False), (11, 1, True), (20, 2, None), (30, 3, None)]]
+    tables = write(spark, f"{scratch}/in", survey_responses=responses, response_answers=answers)
+    retention.expire_responses(spark, tables, "2023-06-24", out_dir=f"{scratch}/late")
+    # Since then response 3 was deleted anew, response 4 and answer 12 came in, and answer 10 got another text.
+    now = dt.datetime(2026, 12, 15)
+    current = write(
+        spark, f"{scratch}/current",
+        survey_responses=[r | {"deleted": True, "deleted_date": again if r["response_id"] == 3 else now} for r in responses]
+        + [{"response_id": 4, "survey_id": 1, "last_edit": edited, "deleted": True, "deleted_date": now}],
+        response_answers=[a | {"deleted": True, "answer_text": "b" if a["answer_id"] == 10 else "a"} for a in answers]
+        + [{"answer_id": 12, "response_id": 1, "item_id": 2, "deleted": True}])
+    got = retention.restore_expired_responses(spark, tables, f"{scratch}/late", current_dir=current, out_dir=f"{scratch}/restored")
+    assert sorted(map(tuple, got.collect())) == [(1, 1, None, None, 1), (2, 1, False, None, 1)]
+    restored = Tables(spark, completed_path(spark, f"{scratch}/restored"))
+    assert {r.response_id: (r.deleted, r.deleted_date) for r in restored.survey_responses.collect()} == {
+        1: (None, None), 2: (False, None), 3: (True, again), 4: (True, now)}
+    assert {r.answer_id: (r.answer_text, r.deleted) for r in restored.response_answers.collect()} == {
+        10: ("b", False), 11: ("a", True), 12: (None, True), 20: ("a", None), 30: ("a", True)}
