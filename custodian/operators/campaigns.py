@@ -154,6 +154,49 @@ def validate_recipient_addresses(recipients: DataFrame) -> DataFrame:
                     status.alias("status"), reason.alias("reason"), F.col("status").alias("reported_status"))
 
 
+def recipient_verdicts(recipients: DataFrame, opt_outs: DataFrame) -> DataFrame:
+    """Whether an invitation may go to each recipient: ``(campaign_id, position, email, status)``.
+
+    ``Invalid`` is a missing or malformed address, ``Unsubscribed`` one that
+    opted out, ``Duplicate`` one that a lower position of the campaign has,
+    and ``Valid`` any other.  Addresses are judged once for each campaign, so
+    one that very many campaigns or positions share is counted, not gathered.
+    """
+    address = recipient_email_key()
+    posted = recipients.select("campaign_id", "position", "email", address.alias("address"))
+    gone = opt_outs.select(address.alias("address"), F.lit(True).alias("_gone")).filter("address is not null").distinct()
+    judged = (posted.filter(F.col("address").rlike(ADDRESS_SHAPE)).groupBy("campaign_id", "address")
+              .agg(F.min("position").alias("_first")).join(gone, "address", "left"))
+    status = (F.when(F.col("_first").isNull(), "Invalid").when(F.col("_gone"), "Unsubscribed")
+              .when(F.col("position") > F.col("_first"), "Duplicate").otherwise("Valid"))
+    return posted.join(judged, ["campaign_id", "address"], "left").select(
+        "campaign_id", "position", "email", status.alias("status"))
+
+
+def _contacts(accounts: DataFrame) -> DataFrame:
+    return accounts.select(email_key("email").alias("address"), identity_key("unique_identifier").alias("key")).filter(
+        "address is not null").distinct()
+
+
+def _answered_surveys(contacts: DataFrame, responses: DataFrame) -> DataFrame:
+    """``(survey_id, address)`` of the surveys that a contact with the address answered."""
+    return (responses.select("survey_id", identity_key("unique_identifier").alias("key")).filter("key is not null")
+            .distinct().join(contacts, "key").select("survey_id", "address").distinct())
+
+
+def invitation_reminders(campaigns: DataFrame, recipients: DataFrame, opt_outs: DataFrame, accounts: DataFrame,
+                         responses: DataFrame) -> DataFrame:
+    """Valid recipients without an answer to their campaign's survey: ``(campaign_id, position, survey_id, email)``.
+
+    Addresses without a contact are reminded, as anonymous answers cannot be told apart.
+    """
+    return (recipient_verdicts(recipients, opt_outs).filter("status = 'Valid'")
+            .join(campaigns.select("campaign_id", "survey_id"), "campaign_id")
+            .withColumn("address", email_key("email"))
+            .join(_answered_surveys(_contacts(accounts), responses), ["survey_id", "address"], "left_anti")
+            .select("campaign_id", "position", "survey_id", F.trim("email").alias("email")))
+
+
 def campaign_response_reach(campaigns: DataFrame, recipients: DataFrame, accounts: DataFrame,
                             responses: DataFrame) -> DataFrame:
     """Per campaign the addresses invited, those of known contacts, and those whose contact answered its survey.
@@ -165,11 +208,9 @@ def campaign_response_reach(campaigns: DataFrame, recipients: DataFrame, account
     invited = (campaigns.select("campaign_id", "survey_id").join(
         recipients.select("campaign_id", email_key("email").alias("address")).filter("address is not null").distinct(),
         "campaign_id"))
-    contacts = accounts.select(email_key("email").alias("address"), identity_key("unique_identifier").alias("key")).filter(
-        "address is not null").distinct()
+    contacts = _contacts(accounts)
     known = contacts.select("address", F.lit(1).alias("known")).distinct()
-    answered = (responses.select("survey_id", identity_key("unique_identifier").alias("key")).filter("key is not null")
-                .distinct().join(contacts, "key").select("survey_id", "address", F.lit(1).alias("answered")).distinct())
+    answered = _answered_surveys(contacts, responses).withColumn("answered", F.lit(1))
     reach = (invited.join(known, "address", "left").join(answered, ["survey_id", "address"], "left")
              .groupBy("campaign_id").agg(F.count("*").alias("n_addresses"), F.count("known").alias("n_known"),
                                          F.count("answered").alias("n_answered")))

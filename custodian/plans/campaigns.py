@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from custodian.functions.emails import EMAIL_PATTERN
 from custodian.functions.time import Instant
 from custodian.operators import campaigns as CA
 from custodian.plans.policy import NOW
@@ -15,6 +16,13 @@ from custodian.sources.runs import Run
 log = logging.getLogger(__name__)
 
 
+def read_campaign_requests(spark: SparkSession, run_path: str) -> DataFrame:
+    """The requests that an invitation or reminder run wrote to its outbox."""
+    return spark.read.schema(
+        "campaign_id bigint, method string, resource string, body string, step int").json(
+        f"{run_path}/outbox").select("campaign_id", "step", "method", "resource", "body")
+
+
 def invitation_campaign_requests(spark: SparkSession, tables_dir: str, now: Instant = NOW,
                                  out_dir: str | None = None) -> DataFrame:
     """The four ordered requests of every campaign, written to an outbox.
@@ -32,9 +40,7 @@ def invitation_campaign_requests(spark: SparkSession, tables_dir: str, now: Inst
     requests = CA.invitation_campaign_requests(t.invitation_campaigns, t.invitation_recipients, now)
     write_outbox(requests, f"{out}/outbox", together="campaign_id")
     run.complete(invalid_recipients=n_invalid)
-    return spark.read.schema(
-        "campaign_id bigint, method string, resource string, body string, step int").json(
-        f"{out}/outbox").select("campaign_id", "step", "method", "resource", "body")
+    return read_campaign_requests(spark, out)
 
 
 INVITATION_CAMPAIGN_REQUESTS_SQL = """
@@ -119,3 +125,45 @@ SELECT campaign_id, survey_id, count(address) AS n_addresses, count(*) FILTER (W
        count(*) FILTER (WHERE answered) AS n_answered
 FROM invitation_campaigns LEFT JOIN f USING (campaign_id) GROUP BY 1, 2
 """
+
+
+def recipient_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each recipient judged Valid, Invalid, Unsubscribed or Duplicate before invitations are sent."""
+    t = Tables(spark, tables_dir)
+    return CA.recipient_verdicts(t.invitation_recipients, t.address_opt_outs)
+
+
+RECIPIENT_VERDICTS_SQL = rf"""
+WITH r AS (SELECT campaign_id, position, email, lower(trim(email, ' ')) AS address FROM invitation_recipients)
+SELECT campaign_id, position, email,
+       CASE WHEN address IS NULL OR NOT regexp_full_match(address, '{EMAIL_PATTERN}') THEN 'Invalid'
+            WHEN address IN (SELECT lower(trim(email, ' ')) FROM address_opt_outs WHERE email IS NOT NULL) THEN 'Unsubscribed'
+            WHEN position > min(position) OVER (PARTITION BY campaign_id, address) THEN 'Duplicate' ELSE 'Valid' END AS status
+FROM r
+"""
+
+
+def invitation_reminders(spark: SparkSession, tables_dir: str, now: Instant = NOW, out_dir: str | None = None) -> DataFrame:
+    """Whom each campaign should remind, with the requests of the reminder invitations in an outbox.
+
+    A campaign with nobody to remind gets no request, and nothing is sent.
+    """
+    t = Tables(spark, tables_dir)
+    run = Run(spark, out_dir, "invitation_reminders")
+    write_snapshot(CA.invitation_reminders(
+        t.invitation_campaigns, t.invitation_recipients, t.address_opt_outs, t.accounts, t.survey_responses),
+        f"{run.path}/reminders")
+    reminders = spark.read.parquet(f"{run.path}/reminders")
+    campaigns = t.invitation_campaigns.join(reminders, "campaign_id", "left_semi")
+    write_outbox(CA.invitation_campaign_requests(campaigns, reminders, now), f"{run.path}/outbox", together="campaign_id")
+    run.complete(now=now)
+    return reminders
+
+
+INVITATION_REMINDERS_SQL = f"""
+SELECT campaign_id, position, survey_id, trim(email, ' ') AS email
+FROM ({RECIPIENT_VERDICTS_SQL}) v JOIN invitation_campaigns c USING (campaign_id)
+WHERE v.status = 'Valid' AND NOT EXISTS (
+  FROM accounts a JOIN survey_responses s ON lower(rtrim(a.unique_identifier)) = lower(rtrim(s.unique_identifier))
+  WHERE s.survey_id = c.survey_id AND lower(trim(a.email)) = lower(trim(v.email)))
+"""

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodian.functions.emails import EMAIL_PATTERN
+from custodian.functions.identity import strip_domain
 from custodian.operators import approx as AP
 from custodian.operators import scan as SC
+from custodian.operators.text_values import comparable_values, texts_with_values
 from custodian.plans.policy import EDIT_LINK_BASE
 from custodian.sources import Tables, write_snapshot
 from custodian.sources.runs import Run
@@ -175,3 +177,27 @@ SELECT source, id, len(regexp_extract_all(text, '{_P}')) AS n_masked,
        regexp_replace(text, '{_P}', '[email]', 'g') AS text
 FROM t WHERE regexp_matches(text, '{_P}')
 """
+
+
+def find_text_values(spark: SparkSession, tables_dir: str, values: DataFrame | None = None) -> DataFrame:
+    """The survey exports and answers that hold a value of a list, by default the user name of an account.
+
+    ``values`` is another list, in its first column.
+    """
+    t = Tables(spark, tables_dir)
+    if values is None:
+        values = t.accounts.select(strip_domain("unique_identifier").alias("value"))
+    texts = t.survey_exports.select(F.lit("export").alias("source"), F.col("survey_id").alias("id"), F.col("content").alias("text"))
+    texts = texts.unionByName(t.response_answers.select(
+        F.lit("answer").alias("source"), F.col("answer_id").alias("id"), F.col("answer_text").alias("text")))
+    return texts_with_values(comparable_values(values, values.columns[0]), texts)
+
+
+FIND_TEXT_VALUES_SQL = r"""
+WITH v AS (SELECT DISTINCT trim(lower(regexp_extract(unique_identifier, '[^\\]*$')), ' ') AS value FROM accounts),
+t AS (SELECT 'export' AS source, survey_id AS id, lower(content) AS text FROM survey_exports
+      UNION ALL SELECT 'answer', answer_id, lower(answer_text) FROM response_answers)
+SELECT DISTINCT value, source, id FROM v JOIN t ON contains(text, value)
+WHERE regexp_matches(value, '[\p{L}\p{Nd}]')
+  AND regexp_matches(text, '(^|[^\p{L}\p{Nd}])' || regexp_escape(value) || '($|[^\p{L}\p{Nd}])')
+"""

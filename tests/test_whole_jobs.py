@@ -18,6 +18,9 @@ JOBS = [(retention.retention_cycle, retention.RETENTION_CYCLE_SQL),
         (scan.mask_email_addresses, scan.MASK_EMAIL_ADDRESSES_SQL),
         (content.content_handover, content.CONTENT_HANDOVER_SQL),
         (retention.survey_answer_results, retention.SURVEY_ANSWER_RESULTS_SQL),
+        (campaigns.recipient_verdicts, campaigns.RECIPIENT_VERDICTS_SQL),
+        (campaigns.invitation_reminders, campaigns.INVITATION_REMINDERS_SQL),
+        (scan.find_text_values, scan.FIND_TEXT_VALUES_SQL),
         (campaigns.campaign_response_reach, campaigns.CAMPAIGN_RESPONSE_REACH_SQL),
         (identity.import_converted_contacts, identity.IMPORT_CONVERTED_CONTACTS_SQL)]
 
@@ -207,3 +210,39 @@ def test_restoring_keeps_what_changed_since_the_expiry(spark, scratch):
         1: (None, None), 2: (False, None), 3: (True, again), 4: (True, now)}
     assert {r.answer_id: (r.answer_text, r.deleted) for r in restored.response_answers.collect()} == {
         10: ("b", False), 11: ("a", True), 12: (None, True), 20: ("a", None), 30: ("a", True)}
+
+
+def test_reminders_go_to_valid_addresses_without_an_answer(spark, scratch):
+    emails = ["Bo@x.io ", "bo@X.io", "cy@x.io", "x at y", None, "di@x.io", "DI@x.io", "ed@x.io", "ed@x.io\n"]
+    tables = write(
+        spark, f"{scratch}/in",
+        invitation_campaigns=[{"campaign_id": c, "survey_id": s, "name": "n"} for c, s in [(1, 10), (2, 20), (3, 10)]],
+        invitation_recipients=[{"campaign_id": 1, "position": i, "email": e} for i, e in enumerate(emails)]
+        + [{"campaign_id": 2, "position": 5, "email": "cy@x.io"}, {"campaign_id": 3, "position": 0, "email": "cy@x.io"},
+           {"campaign_id": 9, "position": 0, "email": "bo@x.io"}],
+        address_opt_outs=[{"email": e} for e in [" Di@X.io", " di@x.io", None]],
+        accounts=[{"unique_identifier": u, "email": e} for u, e in [("A\\cy", "CY@x.io"), ("cy2", "cy@x.io"), ("bo", "bo@x.io"), (None, "ed@x.io")]],
+        survey_responses=[{"response_id": i, "survey_id": s, "unique_identifier": u} for i, (s, u) in enumerate(
+            [(10, "a\\CY "), (20, "bo"), (10, None)])])
+    verdicts = {(r.campaign_id, r.position): r.status for r in campaigns.recipient_verdicts(spark, tables).collect()}
+    assert [verdicts[1, i] for i in range(9)] == [
+        "Valid", "Duplicate", "Valid", "Invalid", "Invalid", "Unsubscribed", "Unsubscribed", "Valid", "Invalid"]
+    got = campaigns.invitation_reminders(spark, tables, out_dir=f"{scratch}/reminders")
+    assert sorted(map(tuple, got.collect())) == [(1, 0, 10, "Bo@x.io"), (1, 7, 10, "ed@x.io"), (2, 5, 20, "cy@x.io")]
+    requests = campaigns.read_campaign_requests(spark, completed_path(spark, f"{scratch}/reminders")).collect()
+    assert sorted((r.campaign_id, r.step) for r in requests) == [(c, step) for c in (1, 2) for step in (1, 2, 3, 4)]
+    assert {r.body for r in requests if r.step == 3 and r.campaign_id == 1} == {
+        '[{"value":"Bo@x.io","type":"Email"},{"value":"ed@x.io","type":"Email"}]'}
+
+
+def test_text_values_are_found_where_they_stand_free(spark, scratch):
+    names = ["CORP\\Bo", "bo ", "bo.li", "-x-", "\u00e9va", "...", None, "a+b*", "\U00010400q"]
+    texts = ["ask Bo.", "book bo1", "BO.LI@x", "bo.lin", "a-x-", " -x-", "\u00c9VA!", "a+b*", "aa+b*", None, "", "abo.li", "\U00010428Q"]
+    tables = write(spark, f"{scratch}/in", accounts=[{"unique_identifier": n} for n in names],
+                   response_answers=[{"answer_id": i, "response_id": 1, "item_id": 1, "answer_text": t} for i, t in enumerate(texts)],
+                   survey_exports=[{"survey_id": 3, "content": "x;bo\nbo;y"}])
+    assert sorted(map(tuple, scan.find_text_values(spark, tables).collect())) == sorted([
+        ("bo", "answer", 0), ("bo", "answer", 2), ("bo", "answer", 3), ("bo", "export", 3), ("bo.li", "answer", 2),
+        ("-x-", "answer", 5), ("\u00e9va", "answer", 6), ("a+b*", "answer", 7), ("\U00010428q", "answer", 12)])
+    odd = spark.createDataFrame([("q\\E.*r",), ("LI",)], "wanted string")
+    assert {tuple(r) for r in scan.find_text_values(spark, tables, odd).collect()} == {("li", "answer", 2), ("li", "answer", 11)}
