@@ -6,7 +6,7 @@ import pytest
 
 from custodian.operators import roles as RO
 from custodian.operators.retention import cascade_soft_delete
-from custodian.plans import campaigns, content, identity, retention, roles, scan
+from custodian.plans import campaigns, content, erasure, identity, retention, roles, scan
 from custodian.schemas import TABLE_SCHEMAS
 from custodian.sources import Tables
 from custodian.sources.runs import Run, completed_path, completed_runs
@@ -18,6 +18,7 @@ JOBS = [(retention.retention_cycle, retention.RETENTION_CYCLE_SQL),
         (scan.mask_email_addresses, scan.MASK_EMAIL_ADDRESSES_SQL),
         (content.content_handover, content.CONTENT_HANDOVER_SQL),
         (retention.survey_answer_results, retention.SURVEY_ANSWER_RESULTS_SQL),
+        (erasure.erase_accounts, erasure.ERASE_ACCOUNTS_SQL),
         (campaigns.recipient_verdicts, campaigns.RECIPIENT_VERDICTS_SQL),
         (campaigns.invitation_reminders, campaigns.INVITATION_REMINDERS_SQL),
         (scan.find_text_values, scan.FIND_TEXT_VALUES_SQL),
@@ -246,3 +247,34 @@ def test_text_values_are_found_where_they_stand_free(spark, scratch):
         ("-x-", "answer", 5), ("\u00e9va", "answer", 6), ("a+b*", "answer", 7), ("\U00010428q", "answer", 12)])
     odd = spark.createDataFrame([("q\\E.*r",), ("LI",)], "wanted string")
     assert {tuple(r) for r in scan.find_text_values(spark, tables, odd).collect()} == {("li", "answer", 2), ("li", "answer", 11)}
+
+
+def test_erased_people_leave_only_anonymous_results(spark, scratch):
+    tables = write(
+        spark, f"{scratch}/in",
+        accounts=[{"unique_identifier": u, "email": e, "created_by": c} for u, e, c in [
+            ("Bo", "bo@x.io", "bo"), ("cy", "Team@x.io", "BO "), ("di", "team@x.io", None), ("admin", "admin@x.io", "cy")]],
+        identity_roles=[{"unique_identifier": u, "role_id": 1} for u in ("bo", "BO ", "di", None)],
+        login_activity=[{"unique_identifier": "bo"}, {"unique_identifier": "A\\bo"}],
+        content_items=[{"item_id": 1, "kind": "Survey", "created_by": "bo", "modified_by": "bo"}],
+        survey_responses=[{"response_id": i, "survey_id": 1, "unique_identifier": u} for i, u in enumerate(["bo", "bo", "di", None])],
+        invitation_campaigns=[{"campaign_id": 1, "survey_id": 1, "created_by": "cy"}],
+        invitation_recipients=[{"campaign_id": 1, "position": i, "email": e} for i, e in enumerate([" BO@x.io", "team@x.io", None])],
+        address_opt_outs=[{"email": "bo@x.io"}],
+        survey_exports=[{"survey_id": 1, "content": "bo@x.io;$1\nxbo@x.io,BO@X.io@x.io team@x.io"}, {"survey_id": 2, "content": "none"}],
+        response_answers=[{"answer_id": i, "response_id": 1, "item_id": 1, "answer_text": a} for i, a in enumerate(["bo@x.io", None, "@", ""])])
+    people = spark.createDataFrame([("bo",), ("CY",), ("Admin",), ("nobody",), (None,)], "unique_identifier string")
+    with pytest.raises(PermissionError):
+        erasure.erase_accounts(spark, tables, people, approve=lambda n: n != 2, out_dir=f"{scratch}/erased")
+    got = erasure.erase_accounts(spark, tables, people, out_dir=f"{scratch}/erased")
+    assert sorted(map(tuple, got.collect())) == [("Bo", 4, 4, 3), ("cy", 0, 2, 0)]
+    left = Tables(spark, completed_path(spark, f"{scratch}/erased"))
+    assert sorted((r.unique_identifier, r.created_by) for r in left.accounts.collect()) == [("admin", None), ("di", None)]
+    assert {r.unique_identifier for r in left.identity_roles.collect()} == {"di", None}
+    assert [r.unique_identifier for r in left.login_activity.collect()] == ["A\\bo"]
+    assert left.content_items.filter("created_by is null and modified_by is null").count() == 1
+    assert {r.response_id: r.unique_identifier for r in left.survey_responses.collect()} == {0: None, 1: None, 2: "di", 3: None}
+    assert {r.position for r in left.invitation_recipients.collect()} == {1, 2}
+    assert {r.survey_id: r.content for r in left.survey_exports.collect()} == {
+        1: "[email];$1\nxbo@x.io,[email]@x.io team@x.io", 2: "none"}
+    assert {r.answer_id: r.answer_text for r in left.response_answers.collect()} == {0: "[email]", 1: None, 2: "@", 3: ""}
