@@ -81,6 +81,31 @@ def test_child_items_stop_per_survey(spark, scratch):
     assert got == [(10, 1), (10, 2)]
 
 
+def test_page_numbers_come_from_the_innermost_folders(spark, scratch):
+    root = f"{scratch}/survey_id=5/page=9"
+    _page(root, 1, [1], survey=-3)
+    _page(root, 2, [], survey=-3)
+    _page(root, 1, [2], survey="__HIVE_DEFAULT_PARTITION__")
+    parents = spark.createDataFrame([(-3,), (5,)], "survey_id long")
+    assert [tuple(r)[:2] for r in read_child_items(spark, root, parents, ITEM).collect()] == [(-3, 1)]
+
+
+def test_files_beside_the_page_folders_are_not_read(spark, scratch):
+    _page(scratch, 1, [1])
+    _page(scratch, 2, [])
+    with open(f"{scratch}/index.txt", "w") as fh:
+        fh.write("not a page")
+    assert [r.id for r in read_paged_items(spark, scratch, ITEM).collect()] == [1]
+
+
+def test_page_file_outside_its_page_folder_fails(spark, scratch):
+    _page(scratch, 1, [1], survey=10)
+    with open(f"{scratch}/survey_id=10/part.json", "w") as fh:
+        json.dump({"items": []}, fh)
+    with pytest.raises(Exception):
+        read_child_items(spark, scratch, spark.createDataFrame([(10,)], "survey_id long"), ITEM).collect()
+
+
 def test_exports_read_whole_files(spark, scratch):
     # Made-up export texts with CRLF line ends, quotes, escapes and Unicode.
     texts = {7: 'a,b\r\n"x@y.io","{\\"k\\":\\"v\\n\\"}"\r\nÉlan,✓\r\n', 12: "only one line"}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from custodian.plans import access, approx, campaigns, content, identity, logins, requests, retention, roles, scan
 from custodian.sources import Tables, loader
 from custodian.sources.last_logins import LastLoginTable, login_month
+from custodian.sources.pages import read_child_items, read_paged_items
 from tests.conftest import data_root
 
 READ_ONLY_JOBS = [
@@ -98,3 +99,15 @@ def test_merges_read_the_months_of_their_batch(spark, scratch):
     assert 0 < len(some.inputFiles()) and "PartitionFilters: [isnotnull(month" in _plan(some)
     assert table.merge(rows.filter(login_month() == month)) == 2
     assert table._ledger(table._attempts()[1:]).isEmpty()
+
+
+def test_page_folders_are_no_partitions(spark, scratch):
+    for folder in ("pages/page=1", "children/survey_id=7/page=1"):
+        spark.createDataFrame([([(1,)],)], "items array<struct<id long>>").write.json(f"{scratch}/{folder}")
+    item = spark.range(0).schema
+    parents = spark.createDataFrame([(7,)], "survey_id long")
+    for got in (read_paged_items(spark, f"{scratch}/pages", item),
+                read_child_items(spark, f"{scratch}/children", parents, item)):
+        scans = re.findall(r"Scan json.*\nOutput \[\d+\]: \[(.*)\]", _plan(got))
+        assert scans and not any(re.search("page#|survey_id#", columns) for columns in scans)
+        assert got.count() == 1
